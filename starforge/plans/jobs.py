@@ -338,3 +338,192 @@ def hourly_load_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     from starforge.operators.loads import hourly_volume
 
     return hourly_volume(read_source(spark, source_dir, retail.RAW_SALES))
+
+
+# Synthetic, approximate and modelled reports ------------------------------------
+
+SYNTHETIC_ROWS = 1_000_000
+SYNTHETIC_SEED = 42
+SYNTHETIC_START = dt.date(2026, 1, 1)
+
+
+def synthetic_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A million reproducible sales drawn from the cleaned entities; stored and returned."""
+    from starforge.operators.synth import synthesize_sales
+
+    wh = _warehouse(spark, source_dir)
+    sales = synthesize_sales(
+        spark, wh.silver_customers, wh.silver_products, wh.silver_stores,
+        SYNTHETIC_ROWS, SYNTHETIC_SEED, SYNTHETIC_START,
+    )
+    return _store(spark, "synthetic-sales").publish(sales, "silver", "synthetic_sales")
+
+
+def approx_unique_customers_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starforge.operators.approx import approx_distinct_by
+
+    return approx_distinct_by(_view(spark, source_dir), ["store_state"], "customer_id", "approx_customers")
+
+
+def approx_sale_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starforge.operators.approx import approx_quantiles_by
+
+    return approx_quantiles_by(
+        _view(spark, source_dir), ["category"], "sales_amount", {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    )
+
+
+def approx_heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starforge.operators.approx import heavy_hitters
+
+    return heavy_hitters(_view(spark, source_dir), "product_id", "quantity", support=0.01)
+
+
+def customer_rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starforge.operators.segments import rfm_segments
+
+    return rfm_segments(_view(spark, source_dir))
+
+
+def monthly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    from starforge.operators.forecast import forecast_next_quarter
+
+    return forecast_next_quarter(_view(spark, source_dir))
+
+
+# Sources and sinks --------------------------------------------------------------
+
+
+def bronze_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create the layers and copy each raw table unchanged into bronze; count the copies."""
+    sources = Sources.load(spark, source_dir)
+    store = _store(spark, "bronze")
+    store.create_layers(("bronze", "silver", "gold"))
+    parts = []
+    for name, df in sources.by_raw_name().items():
+        copy = store.publish(df, "bronze", name)
+        parts.append(copy.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def raw_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write raw customers as headered CSV and read it back as declared text."""
+    from starforge.sources.tables import read_table, write_table
+
+    raw = read_source(spark, source_dir, retail.RAW_CUSTOMERS)
+    path = new_work_dir(spark, "customers-csv")
+    write_table(raw, path, "csv", "errorifexists")
+    schema = ", ".join(f"{c} string" for c in raw.columns)
+    return read_table(spark, path, "csv", schema=schema)
+
+
+def table_overwrite_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overwrite with one category, overwrite with another, then append a third."""
+    from starforge.sources.tables import write_table
+
+    products = model.silver_products(read_source(spark, source_dir, retail.RAW_PRODUCTS))
+    path = new_work_dir(spark, "products-modes")
+    write_table(products.where(F.col("category") == "Audio & Video"), path, "parquet", "overwrite")
+    write_table(products.where(F.col("category") == "Kitchen"), path, "parquet", "overwrite")
+    write_table(products.where(F.col("category") == "Garden"), path, "parquet", "append")
+    return spark.read.parquet(path)
+
+
+def gold_parquet_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the gold tables as Snappy Parquet and verify each copy against its source."""
+    from starforge.sources.tables import content_checksum, write_table
+
+    wh = _warehouse(spark, source_dir)
+    gold = {
+        "dim_customer": wh.dim_customer,
+        "dim_product": wh.dim_product,
+        "dim_store": wh.dim_store,
+        "fact_sales": _store(spark, "fact").publish(wh.fact_sales(), "gold", "fact_sales"),
+    }
+    out_dir = new_work_dir(spark, "gold-export")
+    parts = []
+    for name, df in gold.items():
+        write_table(df, f"{out_dir}/{name}", "parquet", "errorifexists")
+        back = spark.read.parquet(f"{out_dir}/{name}")
+        if back.dtypes != df.dtypes:
+            raise ValueError(f"export of {name} changed its types: {back.dtypes} != {df.dtypes}")
+        if content_checksum(back).first() != content_checksum(df).first():
+            raise ValueError(f"export of {name} differs from the gold table")
+        parts.append(back.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def fact_sales_partitioned_write(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the versioned fact partitioned by sale month; count the rows of each partition."""
+    fact = _warehouse(spark, source_dir).fact_sales().withColumn("month", F.trunc("sale_date", "month"))
+    path = new_work_dir(spark, "fact-by-month")
+    fact.write.mode("errorifexists").partitionBy("month").parquet(path)
+    stored = spark.read.schema(fact.schema).parquet(path)
+    return stored.groupBy("month").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+# Stored warehouse runs ------------------------------------------------------------
+
+INCREMENTAL_CUTOFF = dt.datetime(2026, 7, 1)
+
+
+def _run(spark: SparkSession, label: str):
+    from starforge.plans.warehouse import WarehouseRun
+
+    return WarehouseRun(spark, new_work_dir(spark, label))
+
+
+def warehouse_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run every layer from the raw tables; return the audit of stored row counts."""
+    return _run(spark, "warehouse").run(Sources.load(spark, source_dir), full_refresh=True)
+
+
+def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _run(spark, "warehouse-audit")
+    wh.run(Sources.load(spark, source_dir), full_refresh=True)
+    return wh.row_counts()
+
+
+def warehouse_incremental_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load everything received before the cutoff, then everything since; return the fact."""
+    sources = Sources.load(spark, source_dir)
+    wh = _run(spark, "warehouse-incremental")
+    wh.run(sources, loaded_before=INCREMENTAL_CUTOFF)
+    wh.run(sources)
+    return wh.fact()
+
+
+def warehouse_restart_after_failure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stop a run after the dimension step, restart it, and return the finished fact."""
+    from starforge.plans.warehouse import StopRun
+
+    sources = Sources.load(spark, source_dir)
+    wh = _run(spark, "warehouse-restart")
+    try:
+        wh.run(sources, run_id="restart", until="dimensions")
+    except StopRun:
+        pass
+    wh.run(sources, run_id="restart")
+    return wh.fact()
+
+
+def fact_sales_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge sales loaded after the cutoff into the fact built from earlier loads."""
+    from starforge.plans.warehouse import upsert_by_key
+
+    wh = _warehouse(spark, source_dir)
+    cutoff = F.lit(INCREMENTAL_CUTOFF)
+    raw = wh.sources.sales
+    early = model.silver_sales(raw.where(F.col("loaded_at") < cutoff))
+    late = model.silver_sales(raw.where(F.col("loaded_at") >= cutoff))
+    dims = (wh.dim_customer, wh.dim_product, wh.dim_store)
+    store = _store(spark, "fact-upsert")
+    f1 = store.publish(model.fact_sales(early, *dims), "gold", "fact_sales")
+    merged = upsert_by_key(f1, model.fact_sales(late, *dims), "sale_id")
+    return store.publish(merged, "gold", "fact_sales")

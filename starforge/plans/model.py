@@ -9,6 +9,7 @@ finished dimensions so that each is computed once per build.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -207,10 +208,27 @@ class Warehouse:
     def build(cls, sources: Sources) -> Warehouse:
         return cls(sources)
 
+    def prepare_dimensions(self) -> None:
+        """Materialise the three dimensions as concurrent Spark jobs.
+
+        The customer chain (initial load, then history) and the product and
+        store dimensions do not depend on each other, so their small jobs
+        share the cluster instead of queueing behind one another.
+        """
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            for future in [
+                pool.submit(lambda: self.dim_customer),
+                pool.submit(lambda: self.dim_product),
+                pool.submit(lambda: self.dim_store),
+            ]:
+                future.result()
+
     def fact_sales(self) -> DataFrame:
+        self.prepare_dimensions()
         return fact_sales(self.silver_sales, self.dim_customer, self.dim_product, self.dim_store)
 
     def sales_view(self) -> DataFrame:
+        self.prepare_dimensions()
         return sales_view_from_silver(self.silver_sales, self.dim_customer, self.dim_product, self.dim_store)
 
 
