@@ -411,13 +411,14 @@ def bronze_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def raw_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write raw customers as headered CSV and read it back as declared text."""
-    from starforge.sources.tables import read_table, write_table
+    from starforge.sources.tables import read_table, safe_null_token, write_table
 
     raw = read_source(spark, source_dir, retail.RAW_CUSTOMERS)
     path = new_work_dir(spark, "customers-csv")
-    write_table(raw, path, "csv", "errorifexists")
+    token = safe_null_token(raw)
+    write_table(raw, path, "csv", "errorifexists", null_token=token)
     schema = ", ".join(f"{c} string" for c in raw.columns)
-    return read_table(spark, path, "csv", schema=schema)
+    return read_table(spark, path, "csv", schema=schema, null_token=token)
 
 
 def table_overwrite_append(spark: SparkSession, source_dir: str) -> DataFrame:

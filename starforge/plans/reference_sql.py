@@ -536,3 +536,19 @@ WAREHOUSE_FULL_REFRESH = LAYER_ROW_COUNTS
 WAREHOUSE_INCREMENTAL_RUN = FACT_SALES_VERSIONED
 WAREHOUSE_RESTART_AFTER_FAILURE = FACT_SALES_VERSIONED
 FACT_SALES_UPSERT = FACT_SALES_VERSIONED
+
+SALES_STREAM_TO_SILVER = _SILVER_SALES
+STREAMING_DAILY_SALES_LATE_CUTOFF = (
+    f"SELECT sale_date, CAST(count(*) AS BIGINT) AS sales, {_SUM} AS total_sales FROM ({_SILVER_SALES}) "
+    f"WHERE sale_date IS NOT NULL AND {_utc('loaded_at')} < CAST(sale_date + 8 AS TIMESTAMP) GROUP BY sale_date"
+)
+STREAMING_STORE_STATE_TOTALS = (
+    f"SELECT st.state AS store_state, CAST(count(*) AS BIGINT) AS transactions, "
+    f"CAST(sum(s.sales_amount) AS DECIMAL(38,2)) AS total_sales FROM ({_SILVER_SALES}) s "
+    f"LEFT JOIN ({_SILVER_STORES}) st ON st.store_id = s.store_id GROUP BY 1"
+)
+LATE_SALES_RESTATEMENT = (
+    f"SELECT {_month('sale_date')} AS month, CAST(count(*) AS BIGINT) AS transactions, {_SUM} AS total_sales "
+    f"FROM ({_SILVER_SALES}) GROUP BY 1"
+)
+CHANGE_FEED_STREAM_SCD2 = SCD2_APPLY_CHANGES

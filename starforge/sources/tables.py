@@ -1,8 +1,10 @@
 """Reading and writing tables: CSV, Parquet and catalog tables.
 
 CSV is written and read so that text survives byte for byte: no trimming on
-either side, quotes doubled as in RFC 4180, records may span lines, null is
-an empty unquoted field and empty text a quoted ``""``.
+either side, quotes doubled as in RFC 4180, records may span lines and empty
+text is a quoted ``""``. Null is written as a token that no value of the
+table equals (checked before writing), because Spark reads a quoted empty
+field as null when the null token is the empty string.
 """
 
 from __future__ import annotations
@@ -20,8 +22,6 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
@@ -34,6 +34,7 @@ def read_table(
     format: str = "parquet",
     schema: StructType | str | None = None,
     null_values: Sequence[str] = (),
+    null_token: str = "",
 ) -> DataFrame:
     """A headered CSV folder, a Parquet folder or a catalog table as a DataFrame.
 
@@ -47,8 +48,7 @@ def read_table(
         return reader.parquet(source)
     if format != "csv":
         raise ValueError(f"unknown format {format!r}")
-    reader = spark.read.options(**{k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"})
-    reader = reader.option("emptyValue", "")
+    reader = spark.read.options(**CSV_OPTIONS).option("nullValue", null_token)
     reader = reader.schema(schema).option("enforceSchema", "false") if schema is not None else reader.option(
         "inferSchema", "true"
     )
@@ -65,7 +65,12 @@ def read_table(
 
 
 def write_table(
-    df: DataFrame, target: str, format: str = "parquet", mode: str = "overwrite", partition_by: Sequence[str] = ()
+    df: DataFrame,
+    target: str,
+    format: str = "parquet",
+    mode: str = "overwrite",
+    partition_by: Sequence[str] = (),
+    null_token: str = "",
 ) -> None:
     """Write (overwrite or append) a Parquet folder, a CSV folder or a catalog table."""
     writer = df.write.mode(mode)
@@ -76,16 +81,29 @@ def write_table(
     elif format == "parquet":
         writer.option("compression", "snappy").parquet(target)
     elif format == "csv":
-        writer.options(**CSV_OPTIONS).csv(target)
+        writer.options(**CSV_OPTIONS).option("nullValue", null_token).csv(target)
     else:
         raise ValueError(f"unknown format {format!r}")
 
 
+def safe_null_token(df: DataFrame, base: str = "\\N") -> str:
+    """A null token for CSV that no text value of ``df`` equals."""
+    text_cols = [c for c, t in df.dtypes if t == "string"]
+    token = base
+    while text_cols:
+        hit = df.where(F.greatest(*[F.col(c) == token for c in text_cols]) if len(text_cols) > 1
+                       else F.col(text_cols[0]) == token)
+        if hit.limit(1).count() == 0:
+            break
+        token += base
+    return token
+
+
 def convert_to_parquet(
-    spark: SparkSession, csv_dir: str, out_dir: str, name: str, schema: StructType | str
+    spark: SparkSession, csv_dir: str, out_dir: str, name: str, schema: StructType | str, null_token: str = ""
 ) -> DataFrame:
     """Read a CSV table with its declared schema and store it as Snappy Parquet named ``name``."""
-    df = read_table(spark, csv_dir, "csv", schema=schema)
+    df = read_table(spark, csv_dir, "csv", schema=schema, null_token=null_token)
     target = f"{out_dir.rstrip('/')}/{name}"
     write_table(df, target, "parquet", "errorifexists")
     return spark.read.parquet(target)
