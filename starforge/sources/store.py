@@ -13,9 +13,11 @@ partitions its rows touch.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starforge.sources import fs
 
@@ -50,11 +52,21 @@ class TableStore:
     def exists(self, layer: str, name: str) -> bool:
         return self.current_path(layer, name) is not None
 
+    def _schema_path(self, layer: str, name: str, version: str) -> str:
+        return f"{self.table_dir(layer, name)}/_schemas/{version}.json"
+
     def read(self, layer: str, name: str) -> DataFrame:
         path = self.current_path(layer, name)
         if path is None:
             raise FileNotFoundError(f"no committed version of {layer}.{name} under {self.root}")
-        return self.spark.read.parquet(path)
+        return self._read_version(layer, name, path)
+
+    def _read_version(self, layer: str, name: str, path: str) -> DataFrame:
+        text = fs.read_text(self.spark, self._schema_path(layer, name, path.rsplit("/", 1)[1]))
+        if text is None:
+            return self.spark.read.parquet(path)
+        schema = StructType.fromJson(json.loads(text))
+        return self.spark.read.schema(schema).parquet(path)
 
     def publish(
         self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()
@@ -62,18 +74,23 @@ class TableStore:
         """Write ``df`` as the next version of the table and return it as read back."""
         versions = self._versions(layer, name)
         nxt = int(versions[-1][1:]) + 1 if versions else 1
-        path = f"{self.table_dir(layer, name)}/v{nxt:06d}"
-        writer = df.write.mode("errorifexists").option("compression", "snappy")
+        version = f"v{nxt:06d}"
+        path = f"{self.table_dir(layer, name)}/{version}"
+        # The schema is recorded first, so even a version without rows reads back typed.
+        ordered = df.select(*[c for c in df.columns if c not in partition_by], *partition_by)
+        fs.write_text_atomic(self.spark, self._schema_path(layer, name, version), ordered.schema.json())
+        writer = ordered.write.mode("errorifexists").option("compression", "snappy")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return self.spark.read.parquet(path)
+        return self._read_version(layer, name, path)
 
     def replace_partitions(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str]) -> DataFrame:
         """Overwrite, in the current version, exactly the partitions present in ``df``."""
         path = self.current_path(layer, name)
         if path is None:
             return self.publish(df, layer, name, partition_by)
+        df = df.select(*[c for c in df.columns if c not in partition_by], *partition_by)
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -81,4 +98,4 @@ class TableStore:
             .partitionBy(*partition_by)
             .parquet(path)
         )
-        return self.spark.read.parquet(path)
+        return self._read_version(layer, name, path)
