@@ -8,14 +8,15 @@ range bounds are sampled, so the tagged rows are written once to the shared
 checkpoint folder (one pass, unlike ``checkpoint()``, which computes its input
 twice) before they are counted: the counts and the
 positions then come from the same materialised rows, and a lost executor cannot
-make them disagree. The only data broadcast is one row per partition.
+make them disagree. Only the row count of each partition reaches the driver;
+the offsets return to the tasks as a literal array.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.session import materialise
@@ -42,7 +43,6 @@ def assign_surrogate_keys(
     input is partitioned or ordered. ``start`` may be a one-row scalar column
     expression such as a literal.
     """
-    spark = df.sparkSession
     n = partitions or _target_partitions(df)
     ordered = [F.col(c).asc_nulls_first() for c in order_by]
     tagged = (
@@ -54,16 +54,12 @@ def assign_surrogate_keys(
     tagged = materialise(tagged, "keys")
     # monotonically_increasing_id is (partition << 33) + position in partition.
     local = F.col(_POS) - F.shiftleft(F.col(_PART).cast("long"), 33)
-    counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.select(
-        _PART,
-        F.coalesce(
-            F.sum("__n").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("__offset"),
-    )
+    counts = dict(tagged.groupBy(_PART).count().collect())
+    offsets, running = [], 0
+    for part in range(max(counts, default=-1) + 1):
+        offsets.append(running)
+        running += counts.get(part, 0)
     start_col = start if isinstance(start, Column) else F.lit(start)
-    keyed = tagged.join(F.broadcast(offsets), _PART).withColumn(
-        name, (start_col.cast("long") + F.col("__offset") + local).cast("long")
-    )
-    return keyed.drop(_PART, _POS, "__offset")
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_PART) + 1) if offsets else F.lit(0)
+    keyed = tagged.withColumn(name, (start_col.cast("long") + offset + local).cast("long"))
+    return keyed.drop(_PART, _POS)

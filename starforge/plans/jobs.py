@@ -198,82 +198,86 @@ def scd2_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
 # Reports over the sales view --------------------------------------------------
 
 
-def _view(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _warehouse(spark, source_dir).sales_view()
+CUSTOMER, PRODUCT, STORE = ("customer",), ("product",), ("store",)
+
+
+def _view(spark: SparkSession, source_dir: str, dimensions=model.ALL_DIMENSIONS) -> DataFrame:
+    """The sales view with only the dimensions a report reads."""
+    return _warehouse(spark, source_dir).sales_view(dimensions)
 
 
 def kpi_overall(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.kpi_overall(_view(spark, source_dir))
+    return kpis.kpi_overall(_view(spark, source_dir, CUSTOMER))
 
 
 def kpi_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.kpi_by_category(_view(spark, source_dir))
+    return kpis.kpi_by_category(_view(spark, source_dir, PRODUCT))
 
 
 def kpi_by_store_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.kpi_by_store_state(_view(spark, source_dir))
+    return kpis.kpi_by_store_state(_view(spark, source_dir, STORE))
 
 
 def kpi_top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.kpi_top_customers(_view(spark, source_dir))
+    return kpis.kpi_top_customers(_view(spark, source_dir, CUSTOMER))
 
 
 def kpi_by_customer_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.kpi_by_customer_state(_view(spark, source_dir))
+    return kpis.kpi_by_customer_state(_view(spark, source_dir, CUSTOMER))
 
 
 def kpi_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.kpi_monthly_sales(_view(spark, source_dir))
+    return kpis.kpi_monthly_sales(_view(spark, source_dir, ()))
 
 
 def kpi_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.kpi_by_store(_view(spark, source_dir))
+    return kpis.kpi_by_store(_view(spark, source_dir, STORE))
 
 
 def kpi_by_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.kpi_by_category_month(_view(spark, source_dir))
+    return kpis.kpi_by_category_month(_view(spark, source_dir, PRODUCT))
 
 
 def state_store_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.state_store_rollup(_view(spark, source_dir))
+    return kpis.state_store_rollup(_view(spark, source_dir, STORE))
 
 
 def customer_lifetime_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.customer_lifetime_summary(_view(spark, source_dir))
+    return kpis.customer_lifetime_summary(_view(spark, source_dir, CUSTOMER))
 
 
 def running_monthly_total(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.running_monthly_total(_view(spark, source_dir))
+    return kpis.running_monthly_total(_view(spark, source_dir, ()))
 
 
 def category_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.category_share(_view(spark, source_dir))
+    return kpis.category_share(_view(spark, source_dir, PRODUCT))
 
 
 def discount_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _warehouse(spark, source_dir)
-    return kpis.discount_analysis(wh.sales_view(), wh.dim_product)
+    return kpis.discount_analysis(wh.sales_view(PRODUCT), wh.dim_product)
 
 
 def new_vs_returning_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.new_vs_returning_monthly(_view(spark, source_dir))
+    return kpis.new_vs_returning_monthly(_view(spark, source_dir, CUSTOMER))
 
 
 def category_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.category_year_over_year(_view(spark, source_dir))
+    return kpis.category_year_over_year(_view(spark, source_dir, PRODUCT))
 
 
 def store_rank_within_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.store_rank_within_state(_view(spark, source_dir))
+    return kpis.store_rank_within_state(_view(spark, source_dir, STORE))
 
 
 def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis.top_products_per_category(_view(spark, source_dir))
+    return kpis.top_products_per_category(_view(spark, source_dir, PRODUCT))
 
 
 def sales_as_was_vs_as_is(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _warehouse(spark, source_dir)
-    return kpis.sales_as_was_vs_as_is(wh.sales_view(), scd2.current_rows(wh.dim_customer))
+    return kpis.sales_as_was_vs_as_is(wh.sales_view(CUSTOMER), scd2.current_rows(wh.dim_customer))
 
 
 
@@ -362,33 +366,34 @@ def synthetic_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_unique_customers_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     from starforge.operators.approx import approx_distinct_by
 
-    return approx_distinct_by(_view(spark, source_dir), ["store_state"], "customer_id", "approx_customers")
+    view = _view(spark, source_dir, CUSTOMER + STORE)
+    return approx_distinct_by(view, ["store_state"], "customer_id", "approx_customers")
 
 
 def approx_sale_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     from starforge.operators.approx import approx_quantiles_by
 
     return approx_quantiles_by(
-        _view(spark, source_dir), ["category"], "sales_amount", {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+        _view(spark, source_dir, PRODUCT), ["category"], "sales_amount", {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     )
 
 
 def approx_heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
     from starforge.operators.approx import heavy_hitters
 
-    return heavy_hitters(_view(spark, source_dir), "product_id", "quantity", support=0.01)
+    return heavy_hitters(_view(spark, source_dir, PRODUCT), "product_id", "quantity", support=0.01)
 
 
 def customer_rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     from starforge.operators.segments import rfm_segments
 
-    return rfm_segments(_view(spark, source_dir))
+    return rfm_segments(_view(spark, source_dir, CUSTOMER))
 
 
 def monthly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     from starforge.operators.forecast import forecast_next_quarter
 
-    return forecast_next_quarter(_view(spark, source_dir))
+    return forecast_next_quarter(_view(spark, source_dir, PRODUCT))
 
 
 # Sources and sinks --------------------------------------------------------------

@@ -133,30 +133,49 @@ def fact_sales(sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame
     )
 
 
+ALL_DIMENSIONS = ("customer", "product", "store")
+VIEW_COLUMNS_BY_DIMENSION = {
+    "customer": ("customer_id", "customer_name", "customer_city", "customer_state"),
+    "product": ("product_id", "product_name", "category"),
+    "store": ("store_id", "store_name", "store_city", "store_state"),
+}
+
+
+def view_columns(dimensions=ALL_DIMENSIONS) -> list[str]:
+    """The view's columns, in view order, for the dimensions joined."""
+    wanted = {c for d in dimensions for c in VIEW_COLUMNS_BY_DIMENSION[d]}
+    base = {"sale_id", "sale_date", "quantity", "unit_price", "sales_amount"}
+    return [c for c in retail.VIEW_COLUMNS if c in base or c in wanted]
+
+
 def sales_view_from_silver(
-    sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, dim_store: DataFrame
+    sales: DataFrame,
+    dim_customer: DataFrame | None,
+    dim_product: DataFrame | None,
+    dim_store: DataFrame | None,
+    dimensions=ALL_DIMENSIONS,
 ) -> DataFrame:
     """The denormalised view computed in the same joins that key the fact.
 
     Each lookup returns both the surrogate key and the attributes of the row
     it matched, so this equals joining the fact back to its dimensions by
-    surrogate key, with one join per dimension instead of two.
+    surrogate key, with one join per dimension instead of two. Every lookup
+    matches at most one row, so a report that needs only some dimensions can
+    leave the other joins out (Spark does not remove an unused outer join by
+    itself) without changing its rows.
     """
-    return build_fact(
-        sales,
-        sales_lookups(dim_customer, dim_product, dim_store, with_attributes=True),
-        retail.VIEW_COLUMNS,
-        event_date="sale_date",
-    )
+    lookups = sales_lookups(dim_customer, dim_product, dim_store, with_attributes=True)
+    chosen = [lk for name, lk in zip(ALL_DIMENSIONS, lookups) if name in dimensions]
+    return build_fact(sales, chosen, view_columns(dimensions), event_date="sale_date")
 
 
 class Warehouse:
     """Every layer of one warehouse build, computed on first use.
 
-    Silver tables stay lazy plans. Each finished dimension is written once to
-    the shared checkpoint folder and read back, as the gold layer would be, so
-    later joins read a small stored table instead of replanning its key
-    numbering and history.
+    Silver tables stay lazy plans. Key numbering materialises its rows, so a
+    dimension is a projection over stored rows; the customer dimension after
+    its history is applied is written once more, so later joins read a stored
+    table instead of replanning the history.
     """
 
     def __init__(self, sources: Sources):
@@ -178,9 +197,14 @@ class Warehouse:
     def silver_sales(self) -> DataFrame:
         return silver_sales(self.sources.sales)
 
+    @cached_property
+    def stored_silver_sales(self) -> DataFrame:
+        """Silver sales written once, for the joins that build the fact and the view."""
+        return materialise(self.silver_sales, "silver-sales")
+
     @cached_property
     def dim_customer_initial(self) -> DataFrame:
-        return materialise(dim_customer_initial(self.silver_customers), "dim-customer-initial")
+        return dim_customer_initial(self.silver_customers)
 
     @cached_property
     def _applied(self) -> tuple[DataFrame, DataFrame]:
@@ -198,38 +222,50 @@ class Warehouse:
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return materialise(dim_product(self.silver_products), "dim-product")
+        return dim_product(self.silver_products)
 
     @cached_property
     def dim_store(self) -> DataFrame:
-        return materialise(dim_store(self.silver_stores), "dim-store")
+        return dim_store(self.silver_stores)
 
     @classmethod
     def build(cls, sources: Sources) -> Warehouse:
         return cls(sources)
 
-    def prepare_dimensions(self) -> None:
-        """Materialise the three dimensions as concurrent Spark jobs.
+    def prepare(self, dimensions=ALL_DIMENSIONS) -> None:
+        """Store silver sales and the needed dimensions as concurrent Spark jobs.
 
-        The customer chain (initial load, then history) and the product and
-        store dimensions do not depend on each other, so their small jobs
-        share the cluster instead of queueing behind one another.
+        The customer chain (initial load, then history), the product and store
+        dimensions and the silver sales do not depend on each other, so their
+        jobs share the cluster instead of queueing behind one another.
         """
-        with ThreadPoolExecutor(max_workers=3) as pool:
-            for future in [
-                pool.submit(lambda: self.dim_customer),
-                pool.submit(lambda: self.dim_product),
-                pool.submit(lambda: self.dim_store),
-            ]:
+        tasks = {
+            "customer": lambda: self.dim_customer,
+            "product": lambda: self.dim_product,
+            "store": lambda: self.dim_store,
+        }
+        if not dimensions:
+            return
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            futures = [pool.submit(tasks[d]) for d in dimensions]
+            futures.append(pool.submit(lambda: self.stored_silver_sales))
+            for future in futures:
                 future.result()
 
     def fact_sales(self) -> DataFrame:
-        self.prepare_dimensions()
-        return fact_sales(self.silver_sales, self.dim_customer, self.dim_product, self.dim_store)
-
-    def sales_view(self) -> DataFrame:
-        self.prepare_dimensions()
-        return sales_view_from_silver(self.silver_sales, self.dim_customer, self.dim_product, self.dim_store)
+        self.prepare()
+        return fact_sales(self.stored_silver_sales, self.dim_customer, self.dim_product, self.dim_store)
+
+    def sales_view(self, dimensions=ALL_DIMENSIONS) -> DataFrame:
+        """The sales view; with ``dimensions`` only those lookups are built and joined."""
+        self.prepare(dimensions)
+        dims = {
+            "customer": self.dim_customer if "customer" in dimensions else None,
+            "product": self.dim_product if "product" in dimensions else None,
+            "store": self.dim_store if "store" in dimensions else None,
+        }
+        sales = self.stored_silver_sales if dimensions else self.silver_sales
+        return sales_view_from_silver(sales, dims["customer"], dims["product"], dims["store"], dimensions)
 
 
 def month_of(col: str = "sale_date"):
