@@ -552,3 +552,41 @@ LATE_SALES_RESTATEMENT = (
     f"FROM ({_SILVER_SALES}) GROUP BY 1"
 )
 CHANGE_FEED_STREAM_SCD2 = SCD2_APPLY_CHANGES
+
+
+def _profile(table: str, columns: list[tuple[str, str, str | None]]) -> str:
+    """One profile row per column: (name, type, parse rule or None)."""
+    parts = []
+    parse = {"date": _date, "long": _long, "money": _money}
+    for name, dtype, rule in columns:
+        blank = f"count(*) FILTER (WHERE {name} IS NOT NULL AND trim({name}, ' ') = '')" if dtype == "text" else "0"
+        invalid = (
+            f"count(*) FILTER (WHERE {_clean(name)} IS NOT NULL AND {parse[rule](name)} IS NULL)" if rule else "0"
+        )
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{name}' AS column_name, CAST(count(*) AS BIGINT) AS rows, "
+            f"CAST(count(*) - count({name}) AS BIGINT) AS nulls, CAST({blank} AS BIGINT) AS blanks, "
+            f"CAST({invalid} AS BIGINT) AS invalid, CAST(count(DISTINCT {name}) AS BIGINT) AS distinct_values "
+            f"FROM {table}"
+        )
+    return " UNION ALL ".join(parts)
+
+
+DATA_QUALITY_PROFILE = " UNION ALL ".join(
+    [
+        _profile("raw_customers", [("customer_id", "text", None), ("customer_name", "text", None),
+                                   ("email", "text", None), ("city", "text", None), ("state", "text", None),
+                                   ("signup_date", "text", "date")]),
+        _profile("raw_products", [("product_id", "text", None), ("product_name", "text", None),
+                                  ("category", "text", None), ("price", "text", "money")]),
+        _profile("raw_stores", [("store_id", "text", None), ("store_name", "text", None), ("city", "text", None),
+                                ("state", "text", None)]),
+        _profile("raw_sales", [("sale_id", "bigint", None), ("sale_date", "text", "date"),
+                               ("customer_id", "text", None), ("product_id", "text", None),
+                               ("store_id", "text", None), ("quantity", "text", "long"),
+                               ("unit_price", "text", "money"), ("loaded_at", "timestamp", None)]),
+        _profile("customer_changes", [("customer_id", "text", None), ("city", "text", None),
+                                      ("state", "text", None), ("change_date", "date", None),
+                                      ("received_at", "timestamp", None)]),
+    ]
+)

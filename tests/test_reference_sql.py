@@ -11,6 +11,7 @@ import os
 import pytest
 
 from starforge.plans import jobs
+from starforge.streaming import jobs as streaming_jobs
 from starforge.plans import reference_sql as ref
 from tests.conftest import assert_same_rows, data_dir, duck_for
 
@@ -61,6 +62,7 @@ PAIRS = {
     "top_products_per_category": ref.TOP_PRODUCTS_PER_CATEGORY,
     "sales_as_was_vs_as_is": ref.SALES_AS_WAS_VS_AS_IS,
     "duplicate_key_report": ref.DUPLICATE_KEY_REPORT,
+    "data_quality_profile": ref.DATA_QUALITY_PROFILE,
     "hourly_load_volume": ref.HOURLY_LOAD_VOLUME,
     "bronze_snapshot": ref.BRONZE_SNAPSHOT,
     "raw_csv_roundtrip": ref.RAW_CSV_ROUNDTRIP,
@@ -73,6 +75,13 @@ PAIRS = {
     "warehouse_restart_after_failure": ref.WAREHOUSE_RESTART_AFTER_FAILURE,
     "fact_sales_upsert": ref.FACT_SALES_UPSERT,
 }
+STREAMING = {
+    "sales_stream_to_silver": ref.SALES_STREAM_TO_SILVER,
+    "streaming_daily_sales_late_cutoff": ref.STREAMING_DAILY_SALES_LATE_CUTOFF,
+    "streaming_store_state_totals": ref.STREAMING_STORE_STATE_TOTALS,
+    "change_feed_stream_scd2": ref.CHANGE_FEED_STREAM_SCD2,
+    "late_sales_restatement": ref.LATE_SALES_RESTATEMENT,
+}
 
 FOLDERS = [name for name in ("sf0.001", "odd") if os.path.isdir(data_dir(name))]
 
@@ -84,3 +93,12 @@ def test_job_matches_reference(spark, folder, name):
     got = getattr(jobs, name)(spark, source).collect()
     expected = duck_for(source).execute(PAIRS[name]).fetchall()
     assert_same_rows(got, expected, f"{name} on {folder}")
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", sorted(STREAMING))
+def test_streaming_job_matches_reference(spark, folder, name):
+    source = data_dir(folder)
+    got = getattr(streaming_jobs, name)(spark, source).collect()
+    expected = duck_for(source).execute(STREAMING[name]).fetchall()
+    assert_same_rows(got, expected, f"{name} on {folder}")
