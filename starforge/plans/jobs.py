@@ -28,7 +28,7 @@ NEW_KEYS_SIGNUP_CUTOFF = dt.date(2025, 1, 1)
 
 
 def _warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    return Warehouse.build(Sources.load(spark, source_dir))
+    return Warehouse(Sources.load(spark, source_dir))
 
 
 def _store(spark: SparkSession, label: str) -> TableStore:
@@ -520,8 +520,12 @@ def warehouse_restart_after_failure(spark: SparkSession, source_dir: str) -> Dat
 
 
 def fact_sales_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge sales loaded after the cutoff into the fact built from earlier loads."""
-    from starforge.plans.warehouse import upsert_by_key
+    """Merge sales loaded after the cutoff into the fact built from earlier loads.
+
+    The fact is stored by sale month; the merge rewrites only the months that
+    hold merged sales or the rows they replace.
+    """
+    from starforge.plans.warehouse import MONTH, merge_partitions
 
     wh = _warehouse(spark, source_dir)
     cutoff = F.lit(INCREMENTAL_CUTOFF)
@@ -530,6 +534,8 @@ def fact_sales_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     late = model.silver_sales(raw.where(F.col("loaded_at") >= cutoff))
     dims = (wh.dim_customer, wh.dim_product, wh.dim_store)
     store = _store(spark, "fact-upsert")
-    f1 = store.publish(model.fact_sales(early, *dims), "gold", "fact_sales")
-    merged = upsert_by_key(f1, model.fact_sales(late, *dims), "sale_id")
-    return store.publish(merged, "gold", "fact_sales")
+    month = F.trunc("sale_date", "month")
+    store.publish_partitions(model.fact_sales(early, *dims).withColumn(MONTH, month), "gold", "fact_sales", MONTH)
+    updates = model.fact_sales(late, *dims).withColumn(MONTH, month)
+    merge_partitions(store, "gold", "fact_sales", updates, "sale_id", [F.col("sale_id")], MONTH, prefer_updates=True)
+    return store.read_partitions("gold", "fact_sales").select(*retail.FACT_COLUMNS)

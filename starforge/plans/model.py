@@ -228,10 +228,6 @@ class Warehouse:
     def dim_store(self) -> DataFrame:
         return dim_store(self.silver_stores)
 
-    @classmethod
-    def build(cls, sources: Sources) -> Warehouse:
-        return cls(sources)
-
     def prepare(self, dimensions=ALL_DIMENSIONS) -> None:
         """Store silver sales and the needed dimensions as concurrent Spark jobs.
 
@@ -267,6 +263,3 @@ class Warehouse:
         sales = self.stored_silver_sales if dimensions else self.silver_sales
         return sales_view_from_silver(sales, dims["customer"], dims["product"], dims["store"], dimensions)
 
-
-def month_of(col: str = "sale_date"):
-    return F.trunc(F.col(col), "month")

@@ -9,6 +9,14 @@ version current, and a restarted job simply writes the next one.
 Partitioned tables can also be updated in place partition by partition
 (dynamic partition overwrite), so an incremental run rewrites only the
 partitions its rows touch.
+
+Large tables that an incremental run changes in a few partitions (the sales
+fact and silver sales, by month) are kept as *partition sets*: each version
+folder holds only the partitions rewritten by that version, and a small
+manifest, written after Spark commits the data, maps every live partition to
+the folder that holds it. Publishing a version is writing its manifest, so a
+reader sees all of a run's partitions or none of them, and a partition that
+becomes empty simply drops out of the manifest.
 """
 
 from __future__ import annotations
@@ -17,11 +25,19 @@ import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starforge.sources import fs
 
 SUCCESS = "_SUCCESS"
+PART = "__part"
+NULL_PART = "null"
+
+
+def partition_key(value) -> str:
+    """Manifest key of a partition value (dates and numbers by their text; null as ``null``)."""
+    return NULL_PART if value is None else (value.isoformat() if hasattr(value, "isoformat") else str(value))
 
 
 class TableStore:
@@ -99,3 +115,60 @@ class TableStore:
             .parquet(path)
         )
         return self._read_version(layer, name, path)
+
+    # partition sets ------------------------------------------------------------
+
+    def _manifest_dir(self, layer: str, name: str) -> str:
+        return f"{self.table_dir(layer, name)}/_manifests"
+
+    def _manifest(self, layer: str, name: str) -> tuple[str | None, dict[str, str]]:
+        """(newest published version, its partition map); (None, {}) when none."""
+        names = [f for f in fs.list_files(self.spark, self._manifest_dir(layer, name), ".json")]
+        if not names:
+            return None, {}
+        newest = sorted(names)[-1]
+        return newest.rsplit("/", 1)[1][: -len(".json")], json.loads(fs.read_text(self.spark, newest))
+
+    def has_partitions(self, layer: str, name: str) -> bool:
+        return self._manifest(layer, name)[0] is not None
+
+    def partition_keys(self, layer: str, name: str) -> list[str]:
+        return sorted(self._manifest(layer, name)[1])
+
+    def publish_partitions(
+        self, df: DataFrame, layer: str, name: str, partition_col: str, replaced: Sequence[str] = ()
+    ) -> DataFrame:
+        """Publish the partitions present in ``df`` plus the removal of ``replaced`` ones.
+
+        Partitions of the previous version that are neither in ``df`` nor in
+        ``replaced`` stay as they are, without being read or copied.
+        """
+        current, manifest = self._manifest(layer, name)
+        versions = self._versions(layer, name)
+        nxt = int(versions[-1][1:]) + 1 if versions else 1
+        version = f"v{nxt:06d}"
+        path = f"{self.table_dir(layer, name)}/{version}"
+        fs.write_text_atomic(self.spark, self._schema_path(layer, name, version), df.schema.json())
+        keyed = df.withColumn(PART, F.coalesce(F.col(partition_col).cast("string"), F.lit(NULL_PART)))
+        keyed.repartition(PART).write.mode("errorifexists").option("compression", "snappy").partitionBy(PART).parquet(
+            path
+        )
+        written = {
+            d.split("=", 1)[1]: f"{path}/{d}" for d in fs.list_dirs(self.spark, path) if d.startswith(PART + "=")
+        }
+        dropped = set(replaced) | set(written)
+        new_manifest = {k: v for k, v in manifest.items() if k not in dropped}
+        new_manifest.update(written)
+        fs.write_text_atomic(self.spark, f"{self._manifest_dir(layer, name)}/{version}.json", json.dumps(new_manifest))
+        return self.read_partitions(layer, name)
+
+    def read_partitions(self, layer: str, name: str, keys: Sequence[str] | None = None) -> DataFrame:
+        """The published rows, or only those of the partitions with the given keys."""
+        version, manifest = self._manifest(layer, name)
+        if version is None:
+            raise FileNotFoundError(f"no published version of {layer}.{name} under {self.root}")
+        schema = StructType.fromJson(json.loads(fs.read_text(self.spark, self._schema_path(layer, name, version))))
+        paths = [manifest[k] for k in (sorted(manifest) if keys is None else keys) if k in manifest]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)

@@ -24,7 +24,6 @@ LONG = "long"
 KEEP = "keep"
 
 _PARSERS = {DATE: parse_date, MONEY: parse_money, LONG: parse_long}
-_TYPES = {TEXT: "string", DATE: "date", MONEY: MONEY_TYPE, LONG: "bigint"}
 
 
 @dataclass(frozen=True)
@@ -62,12 +61,6 @@ class TableSpec:
     def kind(self, column: str) -> str:
         return dict(self.columns)[column]
 
-    def cleaned_text(self, column: str) -> Column:
-        """The column as trimmed text (empty to null); typed columns pass through."""
-        if self.kind(column) == KEEP:
-            return F.col(column)
-        return clean_text(F.col(column))
-
     def typed(self, column: str) -> Column:
         """The silver value of one column, parsed from its cleaned text."""
         kind = self.kind(column)
@@ -106,14 +99,3 @@ class TableSpec:
             if name != self.key and name not in first:
                 order.append(F.col(name).asc_nulls_last())
         return order
-
-    def silver_schema(self) -> str:
-        parts = []
-        for name in self.output_columns():
-            if name in dict(self.columns):
-                kind = self.kind(name)
-                dtype = _TYPES.get(kind)
-            else:
-                dtype = next(m.dtype for m in self.measures if m.name == name)
-            parts.append(f"{name} {dtype}" if dtype else name)
-        return ", ".join(parts)

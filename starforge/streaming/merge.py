@@ -44,7 +44,7 @@ def merge_by_key(
     """
     updates = with_bucket(first_per_key(updates, [key], order), key, buckets)
     if not store.exists(layer, name):
-        stored = store.publish(updates, layer, name, partition_by=[BUCKET])
+        stored = store.publish(updates.repartition(BUCKET), layer, name, partition_by=[BUCKET])
         empty = stored.limit(0)
         return empty, stored
     current = store.read(layer, name)
@@ -55,7 +55,7 @@ def merge_by_key(
     )
     merged = first_per_key(current.where(in_touched).unionByName(updates.select(*current.columns)), [key], order)
     staged = materialise(merged, f"merge-{name}")
-    store.replace_partitions(staged, layer, name, [BUCKET])
+    store.replace_partitions(staged.repartition(BUCKET), layer, name, [BUCKET])
     after = staged.join(updates.select(key), key, "left_semi")
     return before, after
 

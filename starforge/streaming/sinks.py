@@ -26,11 +26,12 @@ from pyspark.sql.types import (
 from starforge import retail
 from starforge.operators import scd2
 from starforge.operators.clean import typed_rows
+from starforge.operators.facts import broadcast_if_small
 from starforge.operators.kpis import money_sum
 from starforge.operators.loads import is_late
 from starforge.sources import fs
 from starforge.sources.store import TableStore
-from starforge.streaming.merge import BUCKET, in_values, merge_by_key
+from starforge.streaming.merge import BUCKET, DEFAULT_BUCKETS, in_values, merge_by_key
 
 RAW_SALES_SCHEMA = StructType(
     [
@@ -84,15 +85,21 @@ def clean_sales_batch(batch: DataFrame) -> DataFrame:
 
 
 class SilverSalesSink:
-    """Upsert each batch into silver sales by ``sale_id`` (latest delivery wins)."""
+    """Upsert each batch into silver sales by ``sale_id`` (latest delivery wins).
 
-    def __init__(self, store: TableStore):
+    ``buckets`` fixes the hash partitioning of the stored state when it is
+    first created; size it so one bucket is a comfortable task (thousands for
+    a table of many terabytes).
+    """
+
+    def __init__(self, store: TableStore, buckets: int = DEFAULT_BUCKETS):
         self.store = store
+        self.buckets = buckets
 
     def merge(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         cleaned = clean_sales_batch(batch)
         return merge_by_key(
-            self.store, "silver", "sales", cleaned, retail.SALES.key, retail.SALES.survivor_order()
+            self.store, "silver", "sales", cleaned, retail.SALES.key, retail.SALES.survivor_order(), self.buckets
         )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -107,7 +114,8 @@ class _TouchedGroupsSink(SilverSalesSink):
 
     report = "report"
 
-    def group_of(self, rows: DataFrame) -> DataFrame:
+    def group_of(self, rows: DataFrame, keep: bool = False) -> DataFrame:
+        """The report group of each row as ``__group`` (all columns kept with ``keep``)."""
         raise NotImplementedError
 
     def compute(self, rows: DataFrame) -> DataFrame:
@@ -168,12 +176,12 @@ class StoreStateTotalsSink(_TouchedGroupsSink):
     report = "store_state_totals"
     group_column = "store_state"
 
-    def __init__(self, store: TableStore, stores: DataFrame):
-        super().__init__(store)
-        self.stores = stores.select("store_id", F.col("state").alias("store_state"))
+    def __init__(self, store: TableStore, stores: DataFrame, buckets: int = DEFAULT_BUCKETS):
+        super().__init__(store, buckets)
+        self.stores = broadcast_if_small(stores.select("store_id", F.col("state").alias("store_state")))
 
     def group_of(self, rows: DataFrame, keep: bool = False) -> DataFrame:
-        g = rows.join(F.broadcast(self.stores), "store_id", "left").withColumn("__group", F.col("store_state"))
+        g = rows.join(self.stores, "store_id", "left").withColumn("__group", F.col("store_state"))
         return g if keep else g.select("__group")
 
     def compute(self, rows: DataFrame) -> DataFrame:
