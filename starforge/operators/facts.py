@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.scd2 import with_validity
+from starforge.session import materialise
 
 DEFAULT_BROADCAST_ROWS = 200_000
 
@@ -60,7 +61,13 @@ def _lookup(events: DataFrame, lk: Lookup, event_date: str | None, keep_key: boo
     if lk.versioned:
         cols += [F.col("valid_from").alias("__valid_from"), F.col("expiry_date").alias("__expiry_date"),
                  F.col("is_current").alias("__is_current")]
-    right = broadcast_if_small(dim.select(*cols), lk.broadcast_rows)
+    right = dim.select(*cols)
+    if lk.versioned:
+        # Store the prepared side once: a join input that is a plain scan lets
+        # adaptive execution split a skewed key (a heavy buyer) across tasks,
+        # which it cannot do behind the window that derives valid_from.
+        right = materialise(right, "versioned-lookup")
+    right = broadcast_if_small(right, lk.broadcast_rows)
     cond = events[lk.key] == right["__nk"]
     if lk.versioned:
         d = events[event_date] if event_date else F.lit(None).cast("date")
