@@ -19,6 +19,7 @@ from starforge.streaming.sinks import (
     RAW_SALES_SCHEMA,
     ChangeFeedSink,
     DailyOnTimeSink,
+    HourlyLoadSink,
     MonthlyRestatementSink,
     SilverSalesSink,
     StoreStateTotalsSink,
@@ -77,3 +78,11 @@ def change_feed_stream_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     stream = read_stream(spark, source_dir, CHANGES_SCHEMA, "customer_changes*.parquet")
     run_until_caught_up(stream, sink, f"{store.root}/_checkpoint")
     return sink.finish()
+
+
+def hourly_load_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, distinct sales and late rows per hour of arrival, from the sales stream."""
+    store = _store(spark, "stream-hourly")
+    sink = HourlyLoadSink(store)
+    _stream_sales(spark, source_dir, sink, store)
+    return sink.result()

@@ -59,11 +59,3 @@ def merge_by_key(
     after = staged.join(updates.select(key), key, "left_semi")
     return before, after
 
-
-def in_values(col: Column, values: list) -> Column:
-    """``col IN values`` that also matches null when null is among the values."""
-    non_null = [v for v in values if v is not None]
-    cond = col.isin(non_null) if non_null else F.lit(False)
-    if any(v is None for v in values):
-        cond = cond | col.isNull()
-    return cond

@@ -28,10 +28,11 @@ from starforge.operators import scd2
 from starforge.operators.clean import typed_rows
 from starforge.operators.facts import broadcast_if_small
 from starforge.operators.kpis import money_sum
-from starforge.operators.loads import is_late
+from starforge.operators.loads import hourly_volume, is_late
 from starforge.sources import fs
 from starforge.sources.store import TableStore
-from starforge.streaming.merge import BUCKET, DEFAULT_BUCKETS, in_values, merge_by_key
+from starforge.session import materialise
+from starforge.streaming.merge import BUCKET, DEFAULT_BUCKETS, merge_by_key
 
 RAW_SALES_SCHEMA = StructType(
     [
@@ -79,6 +80,18 @@ def run_until_caught_up(stream: DataFrame, sink, checkpoint: str) -> None:
         raise query.exception()
 
 
+def _semi(rows: DataFrame, keys: DataFrame, col: str, key_col: str) -> DataFrame:
+    """Rows whose ``col`` is among ``keys`` (null matches null)."""
+    k = keys.select(F.col(key_col).alias("__k"))
+    return rows.join(k, rows[col].eqNullSafe(k["__k"]), "left_semi")
+
+
+def _anti(rows: DataFrame, keys: DataFrame, col: str, key_col: str) -> DataFrame:
+    """Rows whose ``col`` is not among ``keys`` (null matches null)."""
+    k = keys.select(F.col(key_col).alias("__k"))
+    return rows.join(k, rows[col].eqNullSafe(k["__k"]), "left_anti")
+
+
 def clean_sales_batch(batch: DataFrame) -> DataFrame:
     """A raw sales batch typed as silver, rows without keys dropped."""
     return typed_rows(batch, retail.SALES).dropna(how="any", subset=list(retail.SALES.required))
@@ -124,18 +137,12 @@ class _TouchedGroupsSink(SilverSalesSink):
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         before, after = self.merge(batch)
         self.side_output(batch, batch_id)
-        touched = [
-            r[0] for r in self.group_of(before).unionByName(self.group_of(after)).distinct().collect()
-        ]
-        if not touched:
-            return
-        state = self.table()
-        keyed = self.group_of(state, keep=True)
-        fresh = self.compute(keyed.where(in_values(F.col("__group"), touched)))
+        touched = materialise(self.group_of(before).unionByName(self.group_of(after)).distinct(), "touched")
+        state = self.group_of(self.table(), keep=True)
+        fresh = self.compute(_semi(state, touched, "__group", "__group"))
         if self.store.exists("gold", self.report):
             old = self.store.read("gold", self.report)
-            kept = old.where(~in_values(F.col(self.group_column), touched))
-            fresh = kept.unionByName(fresh)
+            fresh = _anti(old, touched, self.group_column, "__group").unionByName(fresh)
         self.store.publish(fresh, "gold", self.report)
 
     def side_output(self, batch: DataFrame, batch_id: int) -> None:
@@ -211,6 +218,41 @@ class MonthlyRestatementSink(_TouchedGroupsSink):
         fs.write_text_atomic(self.store.spark, f"{self.store.root}/_state/last_batch.json", json.dumps(record))
 
 
+class HourlyLoadSink:
+    """Raw rows, distinct sales and late rows per arrival hour, kept current as loads stream in.
+
+    Raw rows are counted as delivered, repeats included, so each batch is
+    stored as received, partitioned by load month and batch id: a replayed
+    batch overwrites its own partitions instead of adding rows twice. The
+    hours a batch touches are recomputed from the stored rows of their load
+    months only.
+    """
+
+    report = "hourly_load_volume"
+
+    def __init__(self, store: TableStore):
+        self.store = store
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("load_month", F.trunc(F.to_date("loaded_at"), "month"))
+        rows = rows.withColumn("batch_id", F.lit(batch_id))
+        self.store.replace_partitions(rows, "bronze", "raw_sales_loads", ["load_month", "batch_id"])
+        hour = F.date_trunc("hour", "loaded_at")
+        touched = materialise(batch.select(hour.alias("window_start")).distinct(), "touched-hours")
+        # Load months are few (one per calendar month), so they prune the stored partitions.
+        months = [r[0] for r in touched.select(F.trunc(F.to_date("window_start"), "month")).distinct().collect()]
+        stored = self.store.read("bronze", "raw_sales_loads").where(F.col("load_month").isin(months))
+        in_touched = _semi(stored.withColumn("__hour", hour), touched, "__hour", "window_start")
+        fresh = hourly_volume(in_touched.drop("load_month", "batch_id", "__hour"))
+        if self.store.exists("gold", self.report):
+            old = self.store.read("gold", self.report)
+            fresh = _anti(old, touched, "window_start", "window_start").unionByName(fresh)
+        self.store.publish(fresh, "gold", self.report)
+
+    def result(self) -> DataFrame:
+        return self.store.read("gold", self.report)
+
+
 class ChangeFeedSink:
     """Keep the type 2 customer dimension current as change rows stream in.
 

@@ -63,7 +63,6 @@ PAIRS = {
     "sales_as_was_vs_as_is": ref.SALES_AS_WAS_VS_AS_IS,
     "duplicate_key_report": ref.DUPLICATE_KEY_REPORT,
     "data_quality_profile": ref.DATA_QUALITY_PROFILE,
-    "hourly_load_volume": ref.HOURLY_LOAD_VOLUME,
     "bronze_snapshot": ref.BRONZE_SNAPSHOT,
     "raw_csv_roundtrip": ref.RAW_CSV_ROUNDTRIP,
     "table_overwrite_append": ref.TABLE_OVERWRITE_APPEND,
@@ -75,12 +74,14 @@ PAIRS = {
     "warehouse_restart_after_failure": ref.WAREHOUSE_RESTART_AFTER_FAILURE,
     "fact_sales_upsert": ref.FACT_SALES_UPSERT,
 }
+BATCH_FORMS = {"hourly_load_volume": ref.HOURLY_LOAD_VOLUME}
 STREAMING = {
     "sales_stream_to_silver": ref.SALES_STREAM_TO_SILVER,
     "streaming_daily_sales_late_cutoff": ref.STREAMING_DAILY_SALES_LATE_CUTOFF,
     "streaming_store_state_totals": ref.STREAMING_STORE_STATE_TOTALS,
     "change_feed_stream_scd2": ref.CHANGE_FEED_STREAM_SCD2,
     "late_sales_restatement": ref.LATE_SALES_RESTATEMENT,
+    "hourly_load_volume": ref.HOURLY_LOAD_VOLUME,
 }
 
 FOLDERS = [name for name in ("sf0.001", "odd") if os.path.isdir(data_dir(name))]
@@ -102,3 +103,11 @@ def test_streaming_job_matches_reference(spark, folder, name):
     got = getattr(streaming_jobs, name)(spark, source).collect()
     expected = duck_for(source).execute(STREAMING[name]).fetchall()
     assert_same_rows(got, expected, f"{name} on {folder}")
+
+
+@pytest.mark.parametrize("name", sorted(BATCH_FORMS))
+def test_batch_form_matches_reference(spark, name):
+    source = data_dir("odd") if "odd" in FOLDERS else data_dir("sf0.001")
+    got = getattr(jobs, name)(spark, source).collect()
+    expected = duck_for(source).execute(BATCH_FORMS[name]).fetchall()
+    assert_same_rows(got, expected, name)
