@@ -14,14 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge import retail
+from starforge.functions.parsing import clean_text, parse_date
 from starforge.operators import kpis, scd2
+from starforge.operators.approx import approx_distinct_by, approx_quantiles_by, heavy_hitters
 from starforge.operators.dedup import distinct_rows, first_per_key, survivor_order
 from starforge.operators.dimensions import extend_dimension
+from starforge.operators.forecast import forecast_next_quarter
 from starforge.operators.keys import assign_surrogate_keys
+from starforge.operators.loads import hourly_volume, late_arrivals
+from starforge.operators.quality import change_feed_checks, duplicate_keys, orphan_report, profile_tables, rejects
+from starforge.operators.segments import rfm_segments
+from starforge.operators.synth import synthesize_sales
 from starforge.plans import model
 from starforge.plans.model import Sources, Warehouse, read_source
+from starforge.plans.warehouse import MONTH, StopRun, WarehouseRun, ingest_bronze, merge_partitions
 from starforge.session import new_work_dir
 from starforge.sources.store import TableStore
+from starforge.sources.tables import content_checksum, read_table, safe_null_token, write_table
 
 AS_OF_DATE = dt.date(2025, 6, 30)
 NEW_KEYS_SIGNUP_CUTOFF = dt.date(2025, 1, 1)
@@ -133,8 +142,6 @@ def sales_summary_view(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starforge.operators.quality import orphan_report
-
     wh = _warehouse(spark, source_dir)
     return orphan_report(
         wh.silver_sales,
@@ -286,8 +293,6 @@ def sales_as_was_vs_as_is(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def date_text_parsing(spark: SparkSession, source_dir: str) -> DataFrame:
     """What every distinct delivered date text parses to."""
-    from starforge.functions.parsing import clean_text, parse_date
-
     texts = (
         read_source(spark, source_dir, retail.RAW_CUSTOMERS)
         .select(F.col("signup_date").alias("raw_text"))
@@ -300,22 +305,16 @@ def date_text_parsing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def silver_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantine raw rows the silver layer drops or cannot type; store and return them."""
-    from starforge.operators.quality import rejects
-
     sources = Sources.load(spark, source_dir)
     tables = {name: (df, retail.SPEC_BY_RAW[name]) for name, df in sources.by_raw_name().items()}
     return _store(spark, "silver-rejects").publish(rejects(tables), "silver", "rejects")
 
 
 def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starforge.operators.quality import duplicate_keys
-
     return duplicate_keys(Sources.load(spark, source_dir).by_raw_name())
 
 
 def data_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starforge.operators.quality import profile_tables
-
     sources = Sources.load(spark, source_dir)
     tables = {name: (df, retail.SPEC_BY_RAW[name]) for name, df in sources.by_raw_name().items()}
     tables[retail.CUSTOMER_CHANGES] = (sources.changes, None)
@@ -324,8 +323,6 @@ def data_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def change_feed_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count problems in the change feed before it is applied; store the report."""
-    from starforge.operators.quality import change_feed_checks
-
     sources = Sources.load(spark, source_dir)
     customers = model.silver_customers(sources.customers)
     report = change_feed_checks(sources.changes, customers, "customer_id", retail.CUSTOMER_TRACKED)
@@ -333,14 +330,10 @@ def change_feed_validation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starforge.operators.loads import late_arrivals
-
     return late_arrivals(model.silver_sales(read_source(spark, source_dir, retail.RAW_SALES)))
 
 
 def hourly_load_volume(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starforge.operators.loads import hourly_volume
-
     return hourly_volume(read_source(spark, source_dir, retail.RAW_SALES))
 
 
@@ -353,8 +346,6 @@ SYNTHETIC_START = dt.date(2026, 1, 1)
 
 def synthetic_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """A million reproducible sales drawn from the cleaned entities; stored and returned."""
-    from starforge.operators.synth import synthesize_sales
-
     wh = _warehouse(spark, source_dir)
     sales = synthesize_sales(
         spark, wh.silver_customers, wh.silver_products, wh.silver_stores,
@@ -364,35 +355,25 @@ def synthetic_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_unique_customers_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starforge.operators.approx import approx_distinct_by
-
     view = _view(spark, source_dir, CUSTOMER + STORE)
     return approx_distinct_by(view, ["store_state"], "customer_id", "approx_customers")
 
 
 def approx_sale_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starforge.operators.approx import approx_quantiles_by
-
     return approx_quantiles_by(
         _view(spark, source_dir, PRODUCT), ["category"], "sales_amount", {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     )
 
 
 def approx_heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starforge.operators.approx import heavy_hitters
-
     return heavy_hitters(_view(spark, source_dir, PRODUCT), "product_id", "quantity", support=0.01)
 
 
 def customer_rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starforge.operators.segments import rfm_segments
-
     return rfm_segments(_view(spark, source_dir, CUSTOMER))
 
 
 def monthly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    from starforge.operators.forecast import forecast_next_quarter
-
     return forecast_next_quarter(_view(spark, source_dir, PRODUCT))
 
 
@@ -401,13 +382,11 @@ def monthly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bronze_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Create the layers and copy each raw table unchanged into bronze; count the copies."""
-    sources = Sources.load(spark, source_dir)
-    store = _store(spark, "bronze")
-    store.create_layers(("bronze", "silver", "gold"))
-    parts = []
-    for name, df in sources.by_raw_name().items():
-        copy = store.publish(df, "bronze", name)
-        parts.append(copy.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")))
+    copies = ingest_bronze(_store(spark, "bronze"), Sources.load(spark, source_dir).by_raw_name())
+    parts = [
+        copy.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+        for name, copy in copies.items()
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -416,8 +395,6 @@ def bronze_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def raw_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write raw customers as headered CSV and read it back as declared text."""
-    from starforge.sources.tables import read_table, safe_null_token, write_table
-
     raw = read_source(spark, source_dir, retail.RAW_CUSTOMERS)
     path = new_work_dir(spark, "customers-csv")
     token = safe_null_token(raw)
@@ -428,8 +405,6 @@ def raw_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def table_overwrite_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Overwrite with one category, overwrite with another, then append a third."""
-    from starforge.sources.tables import write_table
-
     products = model.silver_products(read_source(spark, source_dir, retail.RAW_PRODUCTS))
     path = new_work_dir(spark, "products-modes")
     write_table(products.where(F.col("category") == "Audio & Video"), path, "parquet", "overwrite")
@@ -440,8 +415,6 @@ def table_overwrite_append(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gold_parquet_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the gold tables as Snappy Parquet and verify each copy against its source."""
-    from starforge.sources.tables import content_checksum, write_table
-
     wh = _warehouse(spark, source_dir)
     gold = {
         "dim_customer": wh.dim_customer,
@@ -480,8 +453,6 @@ INCREMENTAL_CUTOFF = dt.datetime(2026, 7, 1)
 
 
 def _run(spark: SparkSession, label: str):
-    from starforge.plans.warehouse import WarehouseRun
-
     return WarehouseRun(spark, new_work_dir(spark, label))
 
 
@@ -507,8 +478,6 @@ def warehouse_incremental_run(spark: SparkSession, source_dir: str) -> DataFrame
 
 def warehouse_restart_after_failure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stop a run after the dimension step, restart it, and return the finished fact."""
-    from starforge.plans.warehouse import StopRun
-
     sources = Sources.load(spark, source_dir)
     wh = _run(spark, "warehouse-restart")
     try:
@@ -525,8 +494,6 @@ def fact_sales_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     The fact is stored by sale month; the merge rewrites only the months that
     hold merged sales or the rows they replace.
     """
-    from starforge.plans.warehouse import MONTH, merge_partitions
-
     wh = _warehouse(spark, source_dir)
     cutoff = F.lit(INCREMENTAL_CUTOFF)
     raw = wh.sources.sales
