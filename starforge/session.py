@@ -8,6 +8,7 @@ shared folder unless the caller passes an explicit target.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,14 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if configured is None and current is None:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for checkpoints "
-            "(for example on HDFS or an object store) in the session configuration"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a shared folder for checkpoints "
+                "(for example on HDFS or an object store) in the session configuration"
+            )
+        # In local mode the one machine is the whole cluster, so a fresh local folder is shared.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        return sc.getCheckpointDir()
     if current is None:
         sc.setCheckpointDir(configured)
         current = sc.getCheckpointDir()
