@@ -28,8 +28,22 @@ def typed_rows(df: DataFrame, spec: TableSpec) -> DataFrame:
     return typed.select(*spec.output_columns())
 
 
-def clean_table(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """The silver form of a delivered table: one typed row per natural key."""
+def clean_table(df: DataFrame, spec: TableSpec, on_error: str = "null") -> DataFrame:
+    """The silver form of a delivered table: one typed row per natural key.
+
+    Text that fails its column's parse rule becomes null (``on_error="null"``).
+    With ``on_error="raise"`` the job first counts such values and raises if
+    there are any, naming the columns.
+    """
+    if on_error == "raise":
+        bad = [name for name, kind in spec.columns if kind in BAD_VALUE_REASONS]
+        if bad:
+            counts = df.agg(*[F.sum(spec.invalid(c).cast("long")).alias(c) for c in bad]).first()
+            failing = {c: counts[c] for c in bad if counts[c]}
+            if failing:
+                raise ValueError(f"{spec.name}: values that fail their type: {failing}")
+    elif on_error != "null":
+        raise ValueError(f"on_error must be 'null' or 'raise', not {on_error!r}")
     typed = typed_rows(df, spec)
     if spec.required:
         typed = typed.dropna(how="any", subset=list(spec.required))

@@ -35,3 +35,15 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
 def survivor_order(columns: Sequence[str]) -> list[Column]:
     """Ascending, nulls last, over ``columns`` in the given order."""
     return [F.col(c).asc_nulls_last() for c in columns]
+
+
+def deduplicate(df: DataFrame, keys: Sequence[str] | None = None, order_by: Sequence[Column] | None = None) -> DataFrame:
+    """One row per distinct row, or with ``keys`` one row per key.
+
+    The survivor of a key is the first row under ``order_by``, then every
+    other column ascending, nulls last, so the choice is the same on every run.
+    """
+    if not keys:
+        return distinct_rows(df)
+    rest = [c for c in df.columns if c not in keys]
+    return first_per_key(df, keys, [*(order_by or []), *survivor_order(rest)])

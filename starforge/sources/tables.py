@@ -100,7 +100,12 @@ def safe_null_token(df: DataFrame, base: str = "\\N") -> str:
 
 
 def convert_to_parquet(
-    spark: SparkSession, csv_dir: str, out_dir: str, name: str, schema: StructType | str, null_token: str = ""
+    spark: SparkSession,
+    csv_dir: str,
+    out_dir: str,
+    name: str,
+    schema: StructType | str | None,
+    null_token: str = "",
 ) -> DataFrame:
     """Read a CSV table with its declared schema and store it as Snappy Parquet named ``name``."""
     df = read_table(spark, csv_dir, "csv", schema=schema, null_token=null_token)
@@ -109,6 +114,24 @@ def convert_to_parquet(
     return spark.read.parquet(target)
 
 
+def convert_all_to_parquet(
+    spark: SparkSession,
+    sources: dict[str, str],
+    out_dir: str,
+    schemas: dict[str, StructType | str] | None = None,
+    null_token: str = "",
+) -> dict[str, DataFrame]:
+    """Each CSV table of ``sources`` (name to folder) as a Snappy Parquet table of the same name.
+
+    Tables without a declared schema are read with inference.
+    """
+    schemas = schemas or {}
+    return {
+        name: convert_to_parquet(spark, folder, out_dir, name, schemas.get(name), null_token)
+        for name, folder in sources.items()
+    }
+
+
 def content_checksum(df: DataFrame) -> DataFrame:
     """Row count and an order-independent hash sum over every row (one scan, no shuffle)."""
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns])

@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from starforge import retail
@@ -206,3 +207,21 @@ def test_grouped_totals_add_up_to_the_overall_total(spark):
     total = kpis.kpi_overall(v).collect()[0].total_sales
     assert sum(r.total_sales or 0 for r in kpis.kpi_by_category(v).collect()) == total
     assert sum(r.total_sales or 0 for r in kpis.kpi_by_store_state(v).collect()) == total
+
+
+def test_deduplicate_by_rows_or_by_key(spark):
+    from starforge.operators.dedup import deduplicate
+
+    df = spark.createDataFrame([("K1", "b"), ("K1", "a"), ("K1", "a"), ("K2", None)], "k string, v string")
+    assert sorted(deduplicate(df).collect()) == sorted([("K1", "b"), ("K1", "a"), ("K2", None)])
+    assert sorted(deduplicate(df, ["k"]).collect()) == [("K1", "a"), ("K2", None)]
+    assert sorted(deduplicate(df, ["k"], [F.col("v").desc()]).collect()) == [("K1", "b"), ("K2", None)]
+
+
+def test_clean_table_can_raise_on_bad_values(spark):
+    rows = [("P1", "Lamp", "Home", "abc"), ("P2", "Desk", "Home", "12.50")]
+    raw = spark.createDataFrame(rows, "product_id string, product_name string, category string, price string")
+    with pytest.raises(ValueError, match="price"):
+        clean_table(raw, retail.PRODUCTS, on_error="raise")
+    lenient = {r.product_id: r.price for r in clean_table(raw, retail.PRODUCTS).collect()}
+    assert lenient == {"P1": None, "P2": M("12.50")}
