@@ -30,6 +30,7 @@ from starforge.functions.parsing import clean_text
 from starforge.operators.dedup import first_per_key
 from starforge.operators.dimensions import OPEN_END, max_key
 from starforge.operators.keys import assign_surrogate_keys
+from starforge.session import materialise
 
 CHANGED = "changed"
 UNCHANGED = "unchanged"
@@ -116,7 +117,7 @@ def apply_classified(
     change opens a version that copies the untracked attributes and expires at
     the entity's next change, or never.
     """
-    changed = classified.where(F.col("status") == CHANGED).select(key, date_col, *tracked)
+    changed = materialise(classified.where(F.col("status") == CHANGED).select(key, date_col, *tracked), "changed")
     untracked = [
         c for c in dim.columns if c not in (sk, key, *tracked, "effective_date", "expiry_date", "is_current")
     ]
@@ -133,7 +134,7 @@ def apply_classified(
     )
     current = dim.where(F.col("is_current"))
     successors = versions.join(current.select(key, *untracked), key, "left").select(*dim.columns)
-    first_change = changed.groupBy(key).agg(F.min(date_col).alias("__first_change"))
+    first_change = keyed.groupBy(key).agg(F.min(date_col).alias("__first_change"))
     closed = current.join(first_change, key, "left").select(
         *[
             F.coalesce(F.col("__first_change"), F.col("expiry_date")).alias(c)
