@@ -196,11 +196,6 @@ class Warehouse:
     def silver_sales(self) -> DataFrame:
         return silver_sales(self.sources.sales)
 
-    @cached_property
-    def stored_silver_sales(self) -> DataFrame:
-        """Silver sales written once, for the joins that build the fact and the view."""
-        return materialise(self.silver_sales, "silver-sales")
-
     @cached_property
     def dim_customer_initial(self) -> DataFrame:
         return dim_customer_initial(self.silver_customers)
@@ -227,12 +222,33 @@ class Warehouse:
     def dim_store(self) -> DataFrame:
         return dim_store(self.silver_stores)
 
+    @cached_property
+    def _sales_scan_is_narrow(self) -> bool:
+        """True when the raw sales scan has fewer splits than the cluster has task slots."""
+        slots = self.sources.sales.sparkSession.sparkContext.defaultParallelism
+        return self.sources.sales.rdd.getNumPartitions() < slots
+
+    @cached_property
+    def _stored_silver_sales(self) -> DataFrame:
+        return materialise(self.silver_sales, "silver-sales")
+
+    def sales_for_joins(self) -> DataFrame:
+        """Silver sales as the fact and view joins read it.
+
+        Normally the lazy plan: the fact-sized table is cleaned inside the
+        query that reads it, never copied first. Only a scan too narrow to fill
+        the cluster (a file written as one row group) is stored beforehand,
+        in :meth:`prepare`, so that it runs beside the dimension jobs instead
+        of after them.
+        """
+        return self._stored_silver_sales if self._sales_scan_is_narrow else self.silver_sales
+
     def prepare(self, dimensions=ALL_DIMENSIONS) -> None:
-        """Store silver sales and the needed dimensions as concurrent Spark jobs.
+        """Build the needed dimensions as concurrent Spark jobs.
 
-        The customer chain (initial load, then history), the product and store
-        dimensions and the silver sales do not depend on each other, so their
-        jobs share the cluster instead of queueing behind one another.
+        The customer chain (initial load, then history) and the product and
+        store dimensions do not depend on each other, so their small jobs
+        share the cluster instead of queueing behind one another.
         """
         tasks = {
             "customer": lambda: self.dim_customer,
@@ -241,15 +257,16 @@ class Warehouse:
         }
         if not dimensions:
             return
+        jobs = [tasks[d] for d in dimensions]
+        if self._sales_scan_is_narrow:
+            jobs.append(lambda: self._stored_silver_sales)
         with ThreadPoolExecutor(max_workers=4) as pool:
-            futures = [pool.submit(tasks[d]) for d in dimensions]
-            futures.append(pool.submit(lambda: self.stored_silver_sales))
-            for future in futures:
+            for future in [pool.submit(j) for j in jobs]:
                 future.result()
 
     def fact_sales(self) -> DataFrame:
         self.prepare()
-        return fact_sales(self.stored_silver_sales, self.dim_customer, self.dim_product, self.dim_store)
+        return fact_sales(self.sales_for_joins(), self.dim_customer, self.dim_product, self.dim_store)
 
     def sales_view(self, dimensions=ALL_DIMENSIONS) -> DataFrame:
         """The sales view; with ``dimensions`` only those lookups are built and joined."""
@@ -259,6 +276,6 @@ class Warehouse:
             "product": self.dim_product if "product" in dimensions else None,
             "store": self.dim_store if "store" in dimensions else None,
         }
-        sales = self.stored_silver_sales if dimensions else self.silver_sales
+        sales = self.sales_for_joins() if dimensions else self.silver_sales
         return sales_view_from_silver(sales, dims["customer"], dims["product"], dims["store"], dimensions)
 
