@@ -169,9 +169,9 @@ def _union(ranges: str):
         lambda done, r: F.when((F.size(done) > 0) & (r["start"] <= F.try_element_at(done, F.lit(-1))["end"]), F.concat(
             F.slice(done, 1, F.size(done) - 1),
             F.array(F.struct(
-                F.try_element_at(done, F.lit(-1))["start"].alias("start"),
-                F.greatest(F.try_element_at(done, F.lit(-1))["end"], r["end"]).alias("end"),
-            )),
+                F.try_element_at(done, F.lit(-1))["start"],
+                F.greatest(F.try_element_at(done, F.lit(-1))["end"], r["end"]),
+            )).cast("array<struct<start:int,end:int>>"),
         )).otherwise(F.concat(done, F.array(r))),
     )
 

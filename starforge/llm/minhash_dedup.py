@@ -105,7 +105,7 @@ def _units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     runs = np.zeros(len(hashes), np.uint64)
     for k in range(SHINGLE_WORDS):
         step = np.uint64(pow(0xD6E8FEB86659FD93, k + 1, 1 << 64))
-        runs[: len(hashes) - k] += hashes[k:] * step
+        runs[: max(0, len(hashes) - k)] += hashes[k:] * step
     doc = np.repeat(np.arange(len(n_runs)), n_runs)
     at = first[:-1][doc] + np.arange(len(doc)) - np.repeat(np.cumsum(n_runs) - n_runs, n_runs)
     runs = runs[at]
