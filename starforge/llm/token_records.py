@@ -26,9 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from starforge.llm.texts import map_texts
+from starforge.llm.texts import slices
 from starforge.llm.tokens import word_encoder
 
 FILE_BYTES = 32 << 20
@@ -87,26 +86,18 @@ def write_records(
     ordered = rows.withColumn("tie", F.xxhash64("text"))
     ordered = ordered.repartitionByRange(1 + size // file_bytes, "doc_id", "tie").sortWithinPartitions("doc_id", "tie")
 
-    def make():
-        encoder = word_encoder(tokenizer)
-        end = np.array([end_id], f"<u{encoder.width}").tobytes()
-
-        def encode(texts: pa.Array) -> list[pa.Array]:
-            return [pa.array([x + end for x in encoder.encode(texts.cast(pa.large_string()).to_pylist())], pa.binary()),
-                    pa.array([encoder.width] * len(texts), pa.int8())]
-
-        return encode
-
-    fields = [T.StructField("ids", T.BinaryType()), T.StructField("width", T.ByteType())]
-    encoded = map_texts(ordered, "text", ["doc_id"], fields, make)
-
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = word_encoder(tokenizer)
+        end = end_id.to_bytes(encoder.width, "little")
         for batch in batches:
-            made = [frame(*row) for row in zip(*(c.to_pylist() for c in batch.columns))]
-            yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], names=["record"])
+            for part in slices(batch, 1):
+                encoded = encoder.encode(part.column(1).to_pylist())
+                made = [frame(k, ids + end, encoder.width) for k, ids in zip(part.column(0).to_pylist(), encoded)]
+                yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], names=["record"])
 
     # Spark keeps the bytes of a binary value that is cast to text, and ends each with a line feed.
-    encoded.mapInArrow(records, "record binary").select(F.col("record").cast("string")).write.text(folder)
+    framed = ordered.select("doc_id", "text").mapInArrow(records, "record binary")
+    framed.select(F.col("record").cast("string")).write.text(folder)
 
 
 def index_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 from itertools import chain
+from sys import byteorder
 
-import numpy as np
-
-_MOST_WORDS = 400_000
+_MOST_WORDS = 300_000
 #: White space that holds two plain spaces may be split differently inside a text.
 _WIDE_SPACE = re.compile(r" \s* ")
+#: How byte-level tokenizers split ASCII text: contractions, letters, digits, signs, white space.
+_PIECES = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^ \t-\rA-Za-z0-9]+|[ \t-\r]+")
 
 
 class WordEncoder:
-    """Encodes texts word by word and keeps the ids of words it has seen.
+    """Encodes texts word by word and keeps the ids of words and pieces it has seen.
 
     A byte-level tokenizer cuts its input before a space that follows a word, so the ids of a
     text are those of its words, each with its leading space. A text with wider white space is
@@ -28,8 +30,15 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.by_word = self.tokenizer.normalizer is None and "ByteLevel" in repr(self.tokenizer.pre_tokenizer)
+        kind = repr(self.tokenizer.pre_tokenizer)
+        self.by_word = (
+            self.tokenizer.normalizer is None
+            and kind.startswith("ByteLevel(")
+            and "use_regex=True" in kind
+            and "add_prefix_space=False" in kind
+        )
         self.seen: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned integers of ``width`` bytes."""
@@ -37,16 +46,37 @@ class WordEncoder:
             t.replace(" ", "\0 ").split("\0") if self.by_word and "\0" not in t and not _WIDE_SPACE.search(t) else [t]
             for t in texts
         ]
-        if len(self.seen) > _MOST_WORDS:
-            self.seen.clear()
-        seen, cut, look_up = self.seen, self.tokenizer.pre_tokenizer, self.tokenizer.model.tokenize
+        for known in (self.seen, self.pieces):
+            if len(known) > _MOST_WORDS:
+                known.clear()
+        seen = self.seen
         for word in set(chain.from_iterable(p for p in parts if len(p) > 1)).difference(seen):
-            ids = [token.id for piece, _ in cut.pre_tokenize_str(word) for token in look_up(piece)]
-            seen[word] = np.array(ids, f"<u{self.width}").tobytes()
+            seen[word] = self._word(word)
         return [b"".join(map(seen.__getitem__, p)) if len(p) > 1 else self._whole(p[0]) for p in parts]
 
+    def _word(self, word: str) -> bytes:
+        if word.isascii() and word.replace("\n", "").isprintable():
+            # In the vocabulary a space is written as U+0120 and a line feed as U+010A.
+            pieces = _PIECES.findall(word)
+            pieces = [p.replace(" ", "\u0120").replace("\n", "\u010a") for p in pieces]
+        else:
+            pieces = [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(word)]
+        ids = b""
+        for piece in pieces:
+            own = self.pieces.get(piece)
+            if own is None:
+                own = self.pieces[piece] = self._packed([t.id for t in self.tokenizer.model.tokenize(piece)])
+            ids += own
+        return ids
+
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, f"<u{self.width}").tobytes()
+        return self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _packed(self, ids: list[int]) -> bytes:
+        packed = array("H" if self.width == 2 else "I", ids)
+        if byteorder == "big":
+            packed.byteswap()
+        return packed.tobytes()
 
 
 @lru_cache(maxsize=1)
