@@ -8,11 +8,17 @@ from functools import lru_cache
 from itertools import chain
 from sys import byteorder
 
-_MOST_WORDS = 300_000
+import regex
+
+_MOST_WORDS = 600_000
 #: White space that holds two plain spaces may be split differently inside a text.
 _WIDE_SPACE = re.compile(r" \s* ")
-#: How byte-level tokenizers split ASCII text: contractions, letters, digits, signs, white space.
-_PIECES = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^ \t-\rA-Za-z0-9]+|[ \t-\r]+")
+#: How byte-level tokenizers split words: contractions, letters, digits, signs, white space.
+_ASCII_PIECES = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^ \t-\rA-Za-z0-9]+|[ \t-\r]+")
+_PIECES = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+")
+#: Their vocabularies write each byte as one visible character: its own, or the next free from U+0100.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_NAMES = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
 
 
 class WordEncoder:
@@ -55,12 +61,13 @@ class WordEncoder:
         return [b"".join(map(seen.__getitem__, p)) if len(p) > 1 else self._whole(p[0]) for p in parts]
 
     def _word(self, word: str) -> bytes:
-        if word.isascii() and word.replace("\n", "").isprintable():
-            # In the vocabulary a space is written as U+0120 and a line feed as U+010A.
-            pieces = _PIECES.findall(word)
-            pieces = [p.replace(" ", "\u0120").replace("\n", "\u010a") for p in pieces]
-        else:
+        if not word.replace("\n", "").isprintable():
             pieces = [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(word)]
+        elif word.isascii():
+            pieces = _ASCII_PIECES.findall(word)
+            pieces = [p.translate(_BYTE_NAMES) for p in pieces]
+        else:
+            pieces = [p.encode().decode("latin-1").translate(_BYTE_NAMES) for p in _PIECES.findall(word)]
         ids = b""
         for piece in pieces:
             own = self.pieces.get(piece)
