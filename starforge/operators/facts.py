@@ -8,8 +8,8 @@ date takes the current version. That is still an equi-join on the natural key
 (plus a residual range condition), so Spark plans it as a hash or sort-merge
 join; an entity's versions are few, so the range check never fans out.
 
-A dimension is broadcast only after a bounded check shows it has at most
-``broadcast_rows`` rows; otherwise Spark shuffles both sides on the key and
+Dimensions are stored tables, so Spark knows their size in bytes: it broadcasts
+one that is small enough, and otherwise shuffles both sides on the key, where
 adaptive execution splits skewed keys (a flagship store, a heavy buyer).
 """
 
@@ -24,19 +24,6 @@ from pyspark.sql import functions as F
 from starforge.operators.scd2 import with_validity
 from starforge.session import materialise
 
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only behind a proven row bound; else leave the choice to Spark."""
-    return F.broadcast(df) if fits(df, max_rows) else df
-
-
 @dataclass(frozen=True)
 class Lookup:
     """One dimension lookup of a fact.
@@ -50,7 +37,6 @@ class Lookup:
     sk: str
     versioned: bool = False
     attributes: dict[str, str] = field(default_factory=dict)
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 
 
 def _lookup(events: DataFrame, lk: Lookup, event_date: str | None, keep_key: bool) -> DataFrame:
@@ -67,7 +53,6 @@ def _lookup(events: DataFrame, lk: Lookup, event_date: str | None, keep_key: boo
         # adaptive execution split a skewed key (a heavy buyer) across tasks,
         # which it cannot do behind the window that derives valid_from.
         right = materialise(right, "versioned-lookup")
-    right = broadcast_if_small(right, lk.broadcast_rows)
     cond = events[lk.key] == right["__nk"]
     if lk.versioned:
         d = events[event_date] if event_date else F.lit(None).cast("date")
@@ -111,6 +96,5 @@ def star_view(fact: DataFrame, lookups: Sequence[Lookup], columns: Sequence[str]
         right = lk.dimension.select(
             F.col(lk.sk).alias("__sk"), *[F.col(c).alias(a) for c, a in lk.attributes.items()]
         )
-        right = broadcast_if_small(right, lk.broadcast_rows)
         out = out.join(right, out[lk.sk] == right["__sk"], "left").drop("__sk")
     return out.select(*columns)

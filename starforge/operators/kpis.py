@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.operators.facts import broadcast_if_small
 
 TOTAL = "decimal(38,2)"
 
@@ -168,7 +167,7 @@ def category_share(view: DataFrame) -> DataFrame:
 
 def discount_analysis(view: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Sales below list price per category, and the revenue given up."""
-    prices = broadcast_if_small(dim_product.select("product_id", F.col("price").alias("__list")))
+    prices = dim_product.select("product_id", F.col("price").alias("__list"))
     joined = view.where(F.col("category").isNotNull()).join(prices, "product_id", "left")
     discounted = (
         F.col("unit_price").isNotNull() & F.col("__list").isNotNull() & (F.col("unit_price") < F.col("__list"))

@@ -232,3 +232,12 @@ def integrity_checks(dim: DataFrame, key: str, sk: str) -> DataFrame:
     return names.join(counts, "check_name", "left").select(
         "check_name", F.coalesce(F.col("violations"), F.lit(0)).cast("long").alias("violations")
     )
+
+
+def require_integrity(dim: DataFrame, key: str, sk: str) -> DataFrame:
+    """The result of :func:`integrity_checks`; ValueError if any check counts a violation."""
+    checks = materialise(integrity_checks(dim, key, sk), "integrity")
+    broken = {r.check_name: r.violations for r in checks.where("violations > 0").collect()}
+    if broken:
+        raise ValueError(f"the versioned dimension is broken: {broken}")
+    return checks

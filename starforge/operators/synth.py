@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.operators.facts import broadcast_if_small
 from starforge.operators.keys import assign_surrogate_keys
 from starforge.session import materialise
 
@@ -62,7 +61,6 @@ def synthesize_sales(
         pos, count = _positions({"customer_id": customers, "product_id": products, "store_id": stores}[key], key, extra)
         if count == 0:
             raise ValueError(f"cannot draw {key}: the entity table is empty")
-        pos = broadcast_if_small(pos)
         sales = sales.join(pos, (F.col(tag) % count) == pos["__pos"], "left").drop("__pos", tag)
     return sales.select(
         "sale_id",

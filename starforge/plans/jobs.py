@@ -21,7 +21,7 @@ from starforge.operators.dedup import distinct_rows, first_per_key, survivor_ord
 from starforge.operators.dimensions import extend_dimension
 from starforge.operators.forecast import forecast_next_quarter
 from starforge.operators.keys import assign_surrogate_keys
-from starforge.operators.loads import hourly_volume, late_arrivals
+from starforge.operators.loads import late_arrivals
 from starforge.operators.quality import change_feed_checks, duplicate_keys, orphan_report, profile_tables, rejects
 from starforge.operators.segments import rfm_segments
 from starforge.operators.synth import synthesize_sales
@@ -124,7 +124,8 @@ def dim_customer_new_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales fact against the initial dimensions (before any address change)."""
     wh = _warehouse(spark, source_dir)
-    fact = model.fact_sales(wh.silver_sales, wh.dim_customer_initial, wh.dim_product, wh.dim_store)
+    dims = (wh.dim_customer_initial, wh.dim_product, wh.dim_store)
+    fact = model.fact_sales(wh.silver_sales, *dims, versioned=False)
     return _store(spark, "fact-sales").publish(fact, "gold", "fact_sales")
 
 
@@ -199,7 +200,8 @@ def customer_as_of_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def scd2_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    return scd2.integrity_checks(_changed_dimension(spark, source_dir), "customer_id", "customer_sk")
+    """Counts of broken history rules, all 0; the job fails when one is not."""
+    return scd2.require_integrity(_changed_dimension(spark, source_dir), "customer_id", "customer_sk")
 
 
 # Reports over the sales view --------------------------------------------------
@@ -287,7 +289,6 @@ def sales_as_was_vs_as_is(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.sales_as_was_vs_as_is(wh.sales_view(CUSTOMER), scd2.current_rows(wh.dim_customer))
 
 
-
 # Data quality -----------------------------------------------------------------
 
 
@@ -333,10 +334,6 @@ def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_arrivals(model.silver_sales(read_source(spark, source_dir, retail.RAW_SALES)))
 
 
-def hourly_load_volume(spark: SparkSession, source_dir: str) -> DataFrame:
-    return hourly_volume(read_source(spark, source_dir, retail.RAW_SALES))
-
-
 # Synthetic, approximate and modelled reports ------------------------------------
 
 SYNTHETIC_ROWS = 1_000_000

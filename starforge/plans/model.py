@@ -105,7 +105,8 @@ def customer_status(dim_customer: DataFrame, changes_raw: DataFrame) -> DataFram
 
 
 def sales_lookups(
-    dim_customer: DataFrame, dim_product: DataFrame, dim_store: DataFrame, with_attributes: bool = False
+    dim_customer: DataFrame, dim_product: DataFrame, dim_store: DataFrame, with_attributes: bool = False,
+    versioned: bool = True,
 ) -> list[Lookup]:
     """The fact's three lookups; with attributes they also carry the view's columns."""
     cust = prod = store = {}
@@ -119,17 +120,21 @@ def sales_lookups(
         prod = {"product_id": "product_id", "product_name": "product_name", "category": "category"}
         store = {"store_id": "store_id", "store_name": "store_name", "city": "store_city", "state": "store_state"}
     return [
-        Lookup(dim_customer, "customer_id", "customer_sk", versioned=True, attributes=cust),
+        Lookup(dim_customer, "customer_id", "customer_sk", versioned=versioned, attributes=cust),
         Lookup(dim_product, "product_id", "product_sk", attributes=prod),
         Lookup(dim_store, "store_id", "store_sk", attributes=store),
     ]
 
 
-def fact_sales(sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, dim_store: DataFrame) -> DataFrame:
-    """One fact row per silver sale, keyed against the version valid on its date."""
-    return build_fact(
-        sales, sales_lookups(dim_customer, dim_product, dim_store), retail.FACT_COLUMNS, event_date="sale_date"
-    )
+def fact_sales(
+    sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, dim_store: DataFrame, versioned: bool = True
+) -> DataFrame:
+    """One fact row per silver sale, keyed against the customer version valid on its date.
+
+    Without ``versioned`` the customer dimension has one row per customer, matched by id only.
+    """
+    lookups = sales_lookups(dim_customer, dim_product, dim_store, versioned=versioned)
+    return build_fact(sales, lookups, retail.FACT_COLUMNS, event_date="sale_date")
 
 
 ALL_DIMENSIONS = ("customer", "product", "store")
@@ -222,27 +227,6 @@ class Warehouse:
     def dim_store(self) -> DataFrame:
         return dim_store(self.silver_stores)
 
-    @cached_property
-    def _sales_scan_is_narrow(self) -> bool:
-        """True when the raw sales scan has fewer splits than the cluster has task slots."""
-        slots = self.sources.sales.sparkSession.sparkContext.defaultParallelism
-        return self.sources.sales.rdd.getNumPartitions() < slots
-
-    @cached_property
-    def _stored_silver_sales(self) -> DataFrame:
-        return materialise(self.silver_sales, "silver-sales")
-
-    def sales_for_joins(self) -> DataFrame:
-        """Silver sales as the fact and view joins read it.
-
-        Normally the lazy plan: the fact-sized table is cleaned inside the
-        query that reads it, never copied first. Only a scan too narrow to fill
-        the cluster (a file written as one row group) is stored beforehand,
-        in :meth:`prepare`, so that it runs beside the dimension jobs instead
-        of after them.
-        """
-        return self._stored_silver_sales if self._sales_scan_is_narrow else self.silver_sales
-
     def prepare(self, dimensions=ALL_DIMENSIONS) -> None:
         """Build the needed dimensions as concurrent Spark jobs.
 
@@ -258,15 +242,13 @@ class Warehouse:
         if not dimensions:
             return
         jobs = [tasks[d] for d in dimensions]
-        if self._sales_scan_is_narrow:
-            jobs.append(lambda: self._stored_silver_sales)
         with ThreadPoolExecutor(max_workers=4) as pool:
             for future in [pool.submit(j) for j in jobs]:
                 future.result()
 
     def fact_sales(self) -> DataFrame:
         self.prepare()
-        return fact_sales(self.sales_for_joins(), self.dim_customer, self.dim_product, self.dim_store)
+        return fact_sales(self.silver_sales, self.dim_customer, self.dim_product, self.dim_store)
 
     def sales_view(self, dimensions=ALL_DIMENSIONS) -> DataFrame:
         """The sales view; with ``dimensions`` only those lookups are built and joined."""
@@ -276,6 +258,6 @@ class Warehouse:
             "product": self.dim_product if "product" in dimensions else None,
             "store": self.dim_store if "store" in dimensions else None,
         }
-        sales = self.sales_for_joins() if dimensions else self.silver_sales
+        sales = self.silver_sales
         return sales_view_from_silver(sales, dims["customer"], dims["product"], dims["store"], dimensions)
 

@@ -150,9 +150,9 @@ class TableStore:
         path = f"{self.table_dir(layer, name)}/{version}"
         fs.write_text_atomic(self.spark, self._schema_path(layer, name, version), df.schema.json())
         keyed = df.withColumn(PART, F.coalesce(F.col(partition_col).cast("string"), F.lit(NULL_PART)))
-        keyed.repartition(PART).write.mode("errorifexists").option("compression", "snappy").partitionBy(PART).parquet(
-            path
-        )
+        # Rebalancing gathers each partition and lets adaptive execution split a large one over tasks.
+        rows = keyed.hint("rebalance", PART)
+        rows.write.mode("errorifexists").option("compression", "snappy").partitionBy(PART).parquet(path)
         written = {
             d.split("=", 1)[1]: f"{path}/{d}" for d in fs.list_dirs(self.spark, path) if d.startswith(PART + "=")
         }

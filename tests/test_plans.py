@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from starforge import retail
+from starforge.operators import keys
 from starforge.operators.clean import clean_table
-from starforge.operators.keys import assign_surrogate_keys
 from starforge.plans import jobs
 from starforge.plans.model import read_source
+from starforge.session import materialise
 from tests.conftest import data_dir
 
 
@@ -20,10 +21,17 @@ def test_reports_run_without_python_udfs(spark):
         assert "EvalPython" not in plan and "PythonUDF" not in plan, name
 
 
-def test_key_numbering_never_moves_all_rows_to_one_partition(spark):
+def test_key_numbering_never_moves_all_rows_to_one_partition(spark, monkeypatch):
+    plans = []
+
+    def stored(df, label):
+        plans.append(_plan(df))
+        return materialise(df, label)
+
+    monkeypatch.setattr(keys, "materialise", stored)
     products = clean_table(read_source(spark, data_dir("sf0.001"), retail.RAW_PRODUCTS), retail.PRODUCTS)
-    keyed = assign_surrogate_keys(products.select("product_id"), ["product_id"], "product_sk")
-    assert "SinglePartition" not in _plan(keyed)
+    keys.assign_surrogate_keys(products.select("product_id"), ["product_id"], "product_sk")
+    assert plans and all("rangepartitioning" in p and "SinglePartition" not in p for p in plans)
 
 
 def test_key_deduplication_limits_rows_before_the_shuffle(spark):
@@ -34,5 +42,6 @@ def test_key_deduplication_limits_rows_before_the_shuffle(spark):
 
 def test_a_report_reads_only_the_columns_it_needs(spark):
     plan = _plan(jobs.kpi_by_store_state(spark, data_dir("sf0.001")))
-    sales_scan = [line for line in plan.split("\n") if "FileScan parquet" in line and "sales_amount" in line]
-    assert sales_scan and all("customer_name" not in line and "loaded_at" not in line for line in sales_scan)
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
+    assert any("loaded_at" in line for line in scans)
+    assert all("customer_name" not in line and "category" not in line for line in scans)

@@ -74,7 +74,6 @@ PAIRS = {
     "warehouse_restart_after_failure": ref.WAREHOUSE_RESTART_AFTER_FAILURE,
     "fact_sales_upsert": ref.FACT_SALES_UPSERT,
 }
-BATCH_FORMS = {"hourly_load_volume": ref.HOURLY_LOAD_VOLUME}
 STREAMING = {
     "sales_stream_to_silver": ref.SALES_STREAM_TO_SILVER,
     "streaming_daily_sales_late_cutoff": ref.STREAMING_DAILY_SALES_LATE_CUTOFF,
@@ -103,11 +102,3 @@ def test_streaming_job_matches_reference(spark, folder, name):
     got = getattr(streaming_jobs, name)(spark, source).collect()
     expected = duck_for(source).execute(STREAMING[name]).fetchall()
     assert_same_rows(got, expected, f"{name} on {folder}")
-
-
-@pytest.mark.parametrize("name", sorted(BATCH_FORMS))
-def test_batch_form_matches_reference(spark, name):
-    source = data_dir("odd") if "odd" in FOLDERS else data_dir("sf0.001")
-    got = getattr(jobs, name)(spark, source).collect()
-    expected = duck_for(source).execute(BATCH_FORMS[name]).fetchall()
-    assert_same_rows(got, expected, name)

@@ -11,7 +11,9 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from starforge.operators import scd2
 from starforge.plans.model import Sources
 from starforge.plans.warehouse import StopRun, WarehouseRun
 from tests.conftest import assert_same_rows
@@ -46,12 +48,12 @@ def _write(folder, name, schema, rows):
     pq.write_table(table, os.path.join(folder, f"{name}.parquet"))
 
 
-def _sources(spark, customers):
+def _sources(spark, customers, sales=SALES_ROWS):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _write(folder, "raw_customers", CUSTOMERS, customers)
     _write(folder, "raw_products", PRODUCTS, [("P1", "Lamp", "Home", "10.00")])
     _write(folder, "raw_stores", STORES, [("S1", "Main", "Rome", "Lazio")])
-    _write(folder, "raw_sales", SALES, SALES_ROWS)
+    _write(folder, "raw_sales", SALES, sales)
     _write(folder, "customer_changes", CHANGES, CHANGE_ROWS)
     return Sources.load(spark, folder)
 
@@ -104,3 +106,49 @@ def test_a_stopped_run_resumes_to_the_same_tables(spark):
     counts = {(r.layer, r.table_name): r.row_count for r in audit}
     assert counts[("gold", "dim_customer")] == 4 and counts[("gold", "fact_sales")] == 4
     assert counts[("silver", "sales")] == counts[("gold", "fact_sales")]
+
+
+def test_repeated_loads_change_nothing_until_a_new_sale_arrives(spark):
+    wh, sources = WarehouseRun(spark, _target()), _sources(spark, BASE_CUSTOMERS + [NEW_CUSTOMER])
+    first = wh.run(sources).collect()
+    fact = wh.fact().collect()
+    second = wh.run(sources).collect()
+    assert_same_rows(second, first, "audit")
+    assert_same_rows(wh.fact().collect(), fact, "fact")
+    late = (9, "2025-01-20", "C2", "P1", "S1", "1", "10.00", T(2025, 8, 1, tzinfo=UTC))
+    wh.run(_sources(spark, BASE_CUSTOMERS + [NEW_CUSTOMER], [*SALES_ROWS, late]))
+    assert {r.sale_id for r in wh.fact().collect()} == {1, 2, 3, 4, 9}
+
+
+@pytest.mark.parametrize("step", ["silver", "dimensions", "changes", "fact"])
+def test_a_step_that_stops_after_publishing_is_repeated_safely(spark, monkeypatch, step):
+    # Sale 4 moves to another month in the second load, in which customer C3 is first seen.
+    moved = (4, "2025-05-02", "C4", "P1", "S1", "3", "5.00", T(2025, 7, 9, tzinfo=UTC))
+    wh = WarehouseRun(spark, _target())
+    wh.run(_sources(spark, BASE_CUSTOMERS), loaded_before=T(2025, 7, 5))
+    sources = _sources(spark, BASE_CUSTOMERS + [NEW_CUSTOMER], [*SALES_ROWS, moved])
+
+    def stop(self, run_id, done):
+        if done == step:
+            raise StopRun(done)
+        mark(self, run_id, done)
+
+    mark = WarehouseRun._mark
+    with monkeypatch.context() as patch:
+        patch.setattr(WarehouseRun, "_mark", stop)
+        with pytest.raises(StopRun):
+            wh.run(sources, run_id="r2")
+    wh.run(sources, run_id="r2")
+    fact = {r.sale_id: (r.customer_sk, str(r.sale_date)) for r in wh.fact().collect()}
+    assert wh.fact().count() == 4
+    assert fact == {1: (1, "2025-01-10"), 2: (4, "2025-02-10"), 3: (2, "2025-03-10"), 4: (2, "2025-05-02")}
+
+
+def test_a_broken_dimension_fails_the_integrity_check(spark):
+    # Made up: one customer with two current versions under one key.
+    rows = [("C1", 1, dt.date(2025, 1, 1), dt.date(9999, 12, 31), True)] * 2
+    dim = spark.createDataFrame(
+        rows, "customer_id string, customer_sk long, effective_date date, expiry_date date, is_current boolean"
+    )
+    with pytest.raises(ValueError, match="not_one_current"):
+        scd2.require_integrity(dim, "customer_id", "customer_sk")
