@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 _TEXT = "__text"
 
 #: Lower-cases A-Z, keeps a-z, digits and every byte of a non-ASCII character, blanks the rest.
@@ -40,15 +40,19 @@ def map_texts(
     names = {f.name.lower() for f in fields}
     keep = [c for c in keep if c.lower() not in names]
     schema = T.StructType([docs.select(F.col(f"`{c}`")).schema[0] for c in keep] + list(fields))
-    inputs = docs.select(*[F.col(f"`{c}`") for c in keep], F.col(f"`{text}`").cast("string").alias(_TEXT))
+    inputs = docs.select(*[F.col(f"`{c}`") for c in keep])
+    if text in keep:  # then it travels once
+        at = keep.index(text)
+    else:
+        at, inputs = len(keep), docs.select(*[F.col(f"`{c}`") for c in keep], F.col(f"`{text}`").cast("string").alias(_TEXT))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
         for batch in batches:
-            for part in slices(batch, batch.num_columns - 1):
-                kept = part.columns[:-1]
-                made = compute(part.columns[-1].cast(pa.large_binary()))
-                yield pa.RecordBatch.from_arrays(kept + made, names=schema.names)
+            for part in slices(batch, at):
+                made = compute(part.columns[at].cast(pa.large_binary()))
+                yield pa.RecordBatch.from_arrays(part.columns[: len(keep)] + made, names=schema.names)
+            pa.default_memory_pool().release_unused()
 
     return inputs.mapInArrow(run, schema)
 
@@ -58,12 +62,12 @@ def filter_texts(
 ) -> DataFrame:
     """The rows of ``docs`` for which ``keep`` holds over the columns that ``annotate`` adds.
 
-    ``annotate(rows, columns to keep, text column)`` sees each row as one struct, so no column of
-    ``docs``, whatever its name, can clash with an added one. Rows are not shuffled.
+    ``annotate(rows, columns to keep, text column)`` sees the columns under numbered names, so
+    none of ``docs``, whatever its name, can clash with an added one. Rows are not shuffled.
     """
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("__row"), F.col(f"`{text}`").alias("text"))
-    kept = annotate(rows, ["__row"], "text").where(keep)
-    return kept.select(*[F.col("__row")[c].alias(c) for c in docs.columns])
+    names = [f"__column{k}" for k in range(len(docs.columns))]
+    kept = annotate(docs.toDF(*names), names, names[docs.columns.index(text)]).where(keep)
+    return kept.select(*[F.col(n).alias(c) for n, c in zip(names, docs.columns)])
 
 
 def slices(batch: pa.RecordBatch, column: int, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
