@@ -23,13 +23,13 @@ from math import log
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.llm.components import components
 from starforge.llm.texts import list_of, map_texts, mix, raw, word_hashes, words
-from starforge.session import materialise
+from starforge.session import materialise, new_work_dir
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -61,14 +61,23 @@ def near_duplicates(
     to four words is one run. Null, empty and wordless texts are alone in their group, as are
     rows without an id. Rows that repeat an id are answered each. Other columns are not read.
     """
+    return _resolved(docs, doc_id, text, threshold, tile_documents)[0]
+
+
+def _resolved(
+    docs: DataFrame, doc_id: str, text: str, threshold: float = THRESHOLD, tile_documents: int = TILE_DOCUMENTS
+) -> tuple[DataFrame, str]:
+    """The result of ``near_duplicates`` and the folder of the sketches that it reads."""
     ids = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
-    sketched = materialise(map_texts(ids, "text", ["doc_id"], _FIELDS, lambda: _sketch), "sketches")
+    sketched, folder = _stored(map_texts(ids, "text", ["doc_id"], _FIELDS, lambda: _sketch), "sketches")
     keys = ["key1", "key2", "n_units"]
     members = sketched.where("n_units > 0 and doc_id is not null").select("doc_id", *keys)
     classes = materialise(members.groupBy(*keys).agg(F.min("doc_id").alias("class_id")), "classes")
 
     one_each = sketched.join(classes.select(F.col("class_id").alias("doc_id"), *keys), ["doc_id", *keys], "left_semi")
-    merged = components(_links(materialise(one_each, "members"), threshold, tile_documents))
+    members, own = _stored(one_each, "members")
+    merged = components(_links(members, threshold, tile_documents))
+    _remove(docs.sparkSession, own)  # all links are stored by now
 
     resolved = classes.join(merged, F.col("class_id") == F.col("node"), "left").select(
         *keys, "class_id", F.coalesce("component", "class_id").alias("group_id")
@@ -76,12 +85,26 @@ def near_duplicates(
     resolved = materialise(resolved, "groups")
     found = sketched.select("doc_id", *keys).join(resolved, keys, "left")
     alone = F.col("doc_id").isNull() | F.col("group_id").isNull()
-    return found.select(
+    result = found.select(
         "doc_id",
         F.when(alone, F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
         F.when(alone, F.col("doc_id")).otherwise(F.col("group_id")).alias("group_id"),
         (alone | (F.col("group_id") == F.col("doc_id"))).alias("kept"),
     )
+    return result, folder
+
+
+def _stored(df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """``df`` written to a new folder below the shared one and read back, and that folder."""
+    folder = new_work_dir(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder), folder
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that ``_stored`` has just made and that nothing reads any more."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
@@ -90,8 +113,10 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     Rows that repeat an id are one document, of which one row stays. Rows without an id all stay.
     Takes the options of ``near_duplicates``.
     """
-    kept = near_duplicates(docs, doc_id, text, **options).where("kept").select(F.col("doc_id").alias("__kept"))
-    kept = materialise(kept.where("__kept is not null").distinct(), "kept")
+    found, folder = _resolved(docs, doc_id, text, **options)
+    kept = found.where("kept and doc_id is not null").select(F.col("doc_id").alias("__kept"))
+    kept = materialise(kept.distinct(), "kept")
+    _remove(docs.sparkSession, folder)
     named = docs.join(kept.hint("merge"), F.col(f"`{doc_id}`") == F.col("__kept"), "left_semi")
     return named.dropDuplicates([doc_id]).unionByName(docs.where(F.col(f"`{doc_id}`").isNull()))
 
