@@ -26,6 +26,13 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder; ``target`` must not exist yet."""
+    fs, p = _fs_and_path(spark, source)
+    if not fs.rename(p, _fs_and_path(spark, target)[1]):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, p = _fs_and_path(spark, path)
@@ -78,4 +85,5 @@ def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
         out.close()
     if fs.exists(p):
         fs.delete(p, False)
-    fs.rename(tmp, p)
+    if not fs.rename(tmp, p):
+        raise OSError(f"cannot write {path}")

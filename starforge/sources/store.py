@@ -121,16 +121,23 @@ class TableStore:
     def _manifest_dir(self, layer: str, name: str) -> str:
         return f"{self.table_dir(layer, name)}/_manifests"
 
-    def _manifest(self, layer: str, name: str) -> tuple[str | None, dict[str, str]]:
-        """(newest published version, its partition map); (None, {}) when none."""
+    def _manifest(self, layer: str, name: str, version: str | None = None) -> tuple[str | None, dict[str, str]]:
+        """(newest or given published version, its partition map); (None, {}) when none."""
+        if version is not None:
+            text = fs.read_text(self.spark, f"{self._manifest_dir(layer, name)}/{version}.json")
+            return version, json.loads(text)
         names = [f for f in fs.list_files(self.spark, self._manifest_dir(layer, name), ".json")]
         if not names:
             return None, {}
         newest = sorted(names)[-1]
         return newest.rsplit("/", 1)[1][: -len(".json")], json.loads(fs.read_text(self.spark, newest))
 
+    def partition_version(self, layer: str, name: str) -> str | None:
+        """The newest published version, or None."""
+        return self._manifest(layer, name)[0]
+
     def has_partitions(self, layer: str, name: str) -> bool:
-        return self._manifest(layer, name)[0] is not None
+        return self.partition_version(layer, name) is not None
 
     def partition_keys(self, layer: str, name: str) -> list[str]:
         return sorted(self._manifest(layer, name)[1])
@@ -162,9 +169,11 @@ class TableStore:
         fs.write_text_atomic(self.spark, f"{self._manifest_dir(layer, name)}/{version}.json", json.dumps(new_manifest))
         return self.read_partitions(layer, name)
 
-    def read_partitions(self, layer: str, name: str, keys: Sequence[str] | None = None) -> DataFrame:
-        """The published rows, or only those of the partitions with the given keys."""
-        version, manifest = self._manifest(layer, name)
+    def read_partitions(
+        self, layer: str, name: str, keys: Sequence[str] | None = None, version: str | None = None
+    ) -> DataFrame:
+        """The rows of the newest or given version, or only those of the partitions with the given keys."""
+        version, manifest = self._manifest(layer, name, version)
         if version is None:
             raise FileNotFoundError(f"no published version of {layer}.{name} under {self.root}")
         schema = StructType.fromJson(json.loads(fs.read_text(self.spark, self._schema_path(layer, name, version))))

@@ -1,9 +1,9 @@
 """Named streaming jobs over a folder of delivered tables.
 
-Each job streams ``<source_dir>/<table>*.parquet`` with a declared schema
-until it has caught up, then returns the table its sink maintains. Every job
-keeps its state, checkpoint and outputs below a fresh folder of the shared
-checkpoint location.
+Each job streams a delivered table in arrival order, in loads of a year, until
+it has caught up, then returns the table its sink maintains. Every job keeps
+its state, checkpoint and outputs below a fresh folder of the shared checkpoint
+location.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from starforge.plans import model
 from starforge.plans.model import read_source
 from starforge.session import new_work_dir
 from starforge.sources.store import TableStore
+from starforge.streaming.loads import stream_in_loads
 from starforge.streaming.sinks import (
     CHANGES_SCHEMA,
     RAW_SALES_SCHEMA,
@@ -23,8 +24,6 @@ from starforge.streaming.sinks import (
     MonthlyRestatementSink,
     SilverSalesSink,
     StoreStateTotalsSink,
-    read_stream,
-    run_until_caught_up,
 )
 
 
@@ -33,8 +32,8 @@ def _store(spark: SparkSession, label: str) -> TableStore:
 
 
 def _stream_sales(spark: SparkSession, source_dir: str, sink, store: TableStore) -> None:
-    stream = read_stream(spark, source_dir, RAW_SALES_SCHEMA, "raw_sales*.parquet")
-    run_until_caught_up(stream, sink, f"{store.root}/_checkpoint")
+    sales = spark.read.schema(RAW_SALES_SCHEMA).parquet(f"{source_dir}/raw_sales.parquet")
+    stream_in_loads(sales, "loaded_at", sink, f"{store.root}/_stream")
 
 
 def sales_stream_to_silver(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,8 +74,8 @@ def change_feed_stream_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     store = _store(spark, "stream-scd2")
     customers = model.silver_customers(read_source(spark, source_dir, "raw_customers"))
     sink = ChangeFeedSink(store, model.dim_customer_initial(customers))
-    stream = read_stream(spark, source_dir, CHANGES_SCHEMA, "customer_changes*.parquet")
-    run_until_caught_up(stream, sink, f"{store.root}/_checkpoint")
+    changes = spark.read.schema(CHANGES_SCHEMA).parquet(f"{source_dir}/customer_changes.parquet")
+    stream_in_loads(changes, "received_at", sink, f"{store.root}/_stream")
     return sink.finish()
 
 

@@ -3,10 +3,13 @@
 A batch of cleaned rows is merged into a stored table by key under the
 survivor rule (the latest delivery of a sale wins). The table is partitioned
 by a hash bucket of the key, so a key never changes partition and only the
-buckets the batch touches are rewritten. The merged buckets are first written
-to the shared checkpoint folder, so the rewrite never reads the files it
-replaces, and a replayed batch produces the same buckets again: the merge is
-idempotent and independent of batch order.
+buckets the batch touches are rewritten, as a new version that readers see
+whole or not at all.
+
+Before a batch publishes, the version it starts from is recorded under the
+batch's id. A batch replayed after a failure merges into that same version
+again, so it finds the same replaced rows as the first time, even if the
+first attempt had already published.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.dedup import first_per_key
 from starforge.session import materialise
+from starforge.sources import fs
 from starforge.sources.store import TableStore
 
 BUCKET = "bucket"
@@ -28,6 +32,18 @@ def with_bucket(df: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS) -> Data
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
 
 
+def _version_before(store: TableStore, layer: str, name: str, batch_id: int) -> str | None:
+    """The version that was current when this batch of this stream was first merged."""
+    # Spark keeps a stream's id in its checkpoint; another stream counts its batches anew.
+    stream = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
+    record = f"{store.table_dir(layer, name)}/_batches/{stream}-{batch_id}"
+    known = fs.read_text(store.spark, record)
+    if known is None:
+        known = store.partition_version(layer, name) or ""
+        fs.write_text_atomic(store.spark, record, known)
+    return known or None
+
+
 def merge_by_key(
     store: TableStore,
     layer: str,
@@ -35,27 +51,22 @@ def merge_by_key(
     updates: DataFrame,
     key: str,
     order: Sequence[Column],
+    batch_id: int,
     buckets: int = DEFAULT_BUCKETS,
 ) -> tuple[DataFrame, DataFrame]:
-    """Merge ``updates`` into the bucketed table ``layer.name``.
+    """Merge the batch ``updates`` into the bucketed table ``layer.name``.
 
-    Returns (the rows the merge replaced or kept for the batch's keys before
-    the merge, the batch's surviving rows after it); both are materialised.
+    Returns the stored rows of the batch's keys before and after the merge.
     """
-    updates = with_bucket(first_per_key(updates, [key], order), key, buckets)
-    if not store.exists(layer, name):
-        stored = store.publish(updates.repartition(BUCKET), layer, name, partition_by=[BUCKET])
-        empty = stored.limit(0)
-        return empty, stored
-    current = store.read(layer, name)
-    touched = [r[0] for r in updates.select(BUCKET).distinct().collect()]
-    in_touched = F.col(BUCKET).isin(touched)
-    before = materialise(
-        current.where(in_touched).join(updates.select(key), key, "left_semi"), f"before-{name}"
-    )
-    merged = first_per_key(current.where(in_touched).unionByName(updates.select(*current.columns)), [key], order)
-    staged = materialise(merged, f"merge-{name}")
-    store.replace_partitions(staged.repartition(BUCKET), layer, name, [BUCKET])
-    after = staged.join(updates.select(key), key, "left_semi")
+    base = _version_before(store, layer, name, batch_id)
+    updates = materialise(with_bucket(first_per_key(updates, [key], order), key, buckets), f"updates-{name}")
+    touched = [str(r[0]) for r in updates.select(BUCKET).distinct().collect()]
+    if base is None:
+        before, merged = updates.limit(0), updates
+    else:
+        current = store.read_partitions(layer, name, touched, base)
+        before = current.join(updates.select(key), key, "left_semi")
+        merged = first_per_key(current.unionByName(updates), [key], order)
+    store.publish_partitions(merged, layer, name, BUCKET)
+    after = store.read_partitions(layer, name, touched).join(updates.select(key), key, "left_semi")
     return before, after
-

@@ -59,8 +59,8 @@ CHANGES_SCHEMA = StructType(
 def read_stream(
     spark: SparkSession, folder: str, schema: StructType, glob: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Parquet files of ``folder`` whose names match ``glob``, as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    """Parquet files in ``folder`` and below whose names match ``glob``, as a stream."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
@@ -108,17 +108,17 @@ class SilverSalesSink:
         self.store = store
         self.buckets = buckets
 
-    def merge(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        cleaned = clean_sales_batch(batch)
+    def merge(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        cleaned, spec = clean_sales_batch(batch), retail.SALES
         return merge_by_key(
-            self.store, "silver", "sales", cleaned, retail.SALES.key, retail.SALES.survivor_order(), self.buckets
+            self.store, "silver", "sales", cleaned, spec.key, spec.survivor_order(), batch_id, self.buckets
         )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.merge(batch)
+        self.merge(batch, batch_id)
 
     def table(self) -> DataFrame:
-        return self.store.read("silver", "sales").drop(BUCKET)
+        return self.store.read_partitions("silver", "sales").drop(BUCKET)
 
 
 class _TouchedGroupsSink(SilverSalesSink):
@@ -134,7 +134,7 @@ class _TouchedGroupsSink(SilverSalesSink):
         raise NotImplementedError
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        before, after = self.merge(batch)
+        before, after = self.merge(batch, batch_id)
         self.side_output(batch, batch_id)
         touched = materialise(self.group_of(before).unionByName(self.group_of(after)).distinct(), "touched")
         state = self.group_of(self.table(), keep=True)
@@ -233,7 +233,7 @@ class HourlyLoadSink:
         self.store = store
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("load_month", F.trunc(F.to_date("loaded_at"), "month"))
+        rows = batch.select("sale_id", "sale_date", "loaded_at").withColumn("load_month", F.trunc(F.to_date("loaded_at"), "month"))
         rows = rows.withColumn("batch_id", F.lit(batch_id))
         self.store.replace_partitions(rows, "bronze", "raw_sales_loads", ["load_month", "batch_id"])
         hour = F.date_trunc("hour", "loaded_at")

@@ -15,11 +15,13 @@ import pyarrow.parquet as pq
 from starforge import retail
 from starforge.operators.clean import clean_table
 from starforge.sources.store import TableStore
+from starforge.streaming.loads import stream_in_loads
 from starforge.streaming.sinks import (
     RAW_SALES_SCHEMA,
     DailyOnTimeSink,
     MonthlyRestatementSink,
     SilverSalesSink,
+    StoreStateTotalsSink,
     read_stream,
     run_until_caught_up,
 )
@@ -92,3 +94,35 @@ def test_daily_on_time_and_monthly_restatement_match_a_batch_run(spark):
     _run(spark, landing, monthly, f"{root2}/_checkpoint")
     got = {r.month: (r.transactions, r.total_sales) for r in monthly.result().collect()}
     assert got == {dt.date(2025, 1, 1): (2, 54.5), dt.date(2025, 2, 1): (1, None)}
+
+
+def test_a_batch_replayed_after_its_merge_still_restates_the_month_a_sale_left(spark):
+    first = [(1, "2025-01-01", "C1", "P1", "S1", "2", "10.00", T(2025, 1, 2, tzinfo=UTC)),
+             (2, "2025-01-03", "C2", "P1", "S2", "1", "4.50", T(2025, 1, 4, tzinfo=UTC))]
+    moved = [(1, "2025-02-01", "C1", "P1", "S2", "2", "10.00", T(2025, 2, 2, tzinfo=UTC))]
+    first, moved = (spark.createDataFrame(rows, RAW_SALES_SCHEMA) for rows in (first, moved))
+    stores = spark.createDataFrame([("S1", "TX"), ("S2", "NY")], "store_id string, state string")
+
+    def stopped_and_replayed(sink):
+        for batch_id, batch in enumerate((first, moved)):
+            sink.merge(batch, batch_id)
+            for _ in range(2):
+                sink(batch, batch_id)
+        return {tuple(r) for r in sink.result().collect()}
+
+    monthly = MonthlyRestatementSink(TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp")))
+    assert stopped_and_replayed(monthly) == {(dt.date(2025, 1, 1), 1, 4.5), (dt.date(2025, 2, 1), 1, 20)}
+    states = StoreStateTotalsSink(TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp")), stores)
+    assert stopped_and_replayed(states) == {("NY", 2, 24.5)}
+
+
+def test_a_table_streams_in_loads_by_arrival(spark):
+    seen = []
+
+    def sink(batch, batch_id):
+        seen.append((batch_id, sorted(r.sale_id for r in batch.collect())))
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    late = spark.createDataFrame([(9, None, None, None, None, None, None, None)], RAW_SALES_SCHEMA)
+    stream_in_loads(_all_rows(spark).unionByName(late), "loaded_at", sink, folder, days=1)
+    assert seen == list(enumerate([[9], [1], [1], [2, 2], [1], [4], [3]]))
