@@ -1,6 +1,6 @@
 """Named streaming jobs over a folder of delivered tables.
 
-Each job streams a delivered table in arrival order, in loads of a year, until
+Each job streams a delivered table in arrival order, in loads of two years, until
 it has caught up, then returns the table its sink maintains. Every job keeps
 its state, checkpoint and outputs below a fresh folder of the shared checkpoint
 location.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starforge.sources import fs
 from starforge.streaming.sinks import read_stream, run_until_caught_up
 
-DAYS_PER_LOAD = 366
+DAYS_PER_LOAD = 730
 
 
 def stream_in_loads(table: DataFrame, arrived: str, sink, folder: str, days: int = DAYS_PER_LOAD) -> None:
