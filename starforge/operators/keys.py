@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.functions.parsing import clean_text
 from starforge.session import materialise
 
 _PART = "__key_part"
@@ -63,3 +64,16 @@ def assign_surrogate_keys(
     offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_PART) + 1) if offsets else F.lit(0)
     keyed = tagged.withColumn(name, (start_col.cast("long") + offset + local).cast("long"))
     return keyed.drop(_PART, _POS)
+
+
+def delivery_order_keys(delivered: DataFrame, key: str, name: str) -> DataFrame:
+    """Number the ids of delivered Parquet files 1, 2, … by the first row that carries each.
+
+    Files count in ascending order of path, rows in their stored order, however Spark splits the
+    files. Ids are trimmed; null and blank ones are skipped. Rows added at the end of a delivery
+    leave earlier keys as they are. Columns: ``key`` and ``name``.
+    """
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    rows = delivered.select(clean_text(key).alias(key), place.alias("place")).where(F.col(key).isNotNull())
+    first = rows.groupBy(key).agg(F.min("place").alias("place")).select(key, "place.*")
+    return assign_surrogate_keys(first, ["file", "row"], name).select(key, name)

@@ -254,3 +254,30 @@ def sales_as_was_vs_as_is(view: DataFrame, current_customers: DataFrame) -> Data
     return joined.select(
         F.coalesce(F.col("a.city"), F.col("b.city")).alias("city"), "as_was_sales", "as_is_sales"
     )
+
+
+def cohort_retention(view: DataFrame) -> DataFrame:
+    """Per month of first purchase and month since: customers who buy, and their revenue.
+
+    Sales are summed per customer and month before anything else, so a heavy buyer's rows meet
+    only as monthly totals. Every customer of a cohort buys in its first month, which gives its size.
+    """
+    rows = view.where(F.col("customer_id").isNotNull() & F.col("sale_date").isNotNull())
+    monthly = rows.groupBy("customer_id", F.trunc("sale_date", "month").alias("month")).agg(
+        F.sum("sales_amount").alias("__sales")
+    )
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    cells = (
+        monthly.withColumn("cohort_month", first)
+        .groupBy("cohort_month", since.alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("active_customers"), money_sum("__sales").alias("total_sales"))
+    )
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers")))
+    return cells.select(
+        "cohort_month",
+        "months_since",
+        size.over(Window.partitionBy("cohort_month")).alias("cohort_customers"),
+        "active_customers",
+        "total_sales",
+    )

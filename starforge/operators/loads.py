@@ -1,4 +1,4 @@
-"""Load monitoring: how late rows arrive and how much arrives per hour.
+"""Load monitoring: how late rows arrive, how much arrives per hour and what becomes of it.
 
 Times are compared in the session time zone, which should be UTC to match
 the delivered ``loaded_at`` instants.
@@ -6,11 +6,16 @@ the delivered ``loaded_at`` instants.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.parsing import clean_text, parse_date
 from starforge.operators.kpis import money_sum
+from starforge.spec import TableSpec
 
 # A sale is late when it arrives on or after the eighth day after its date.
 LATE_AFTER_DAYS = 8
@@ -46,3 +51,39 @@ def hourly_volume(raw_sales: DataFrame, late_days: int = 7) -> DataFrame:
         F.count_distinct("sale_id").alias("distinct_sales"),
         F.sum(late.cast("long")).alias("late_rows"),
     )
+
+
+def reconcile_loads(delivered: DataFrame, fact: DataFrame, spec: TableSpec, sks: Sequence[str]) -> DataFrame:
+    """Account for every delivered row by load day.
+
+    Each row is rejected (a required id is null), kept, repeated (as new as the kept row of its
+    key) or superseded by a later delivery. ``fact`` has one row per kept row, with its
+    ``loaded_at``, its surrogate keys ``sks`` (null when unmatched) and ``sales_amount``.
+    Copies are counted per key and load time first, so a key sent many times meets as few rows.
+    """
+    day = F.to_date("loaded_at").alias("load_date")
+    typed = delivered.select(*[spec.typed(c).alias(c) for c in {*spec.required, "loaded_at"}])
+    complete = reduce(and_, [F.col(c).isNotNull() for c in spec.required])
+    rejected = typed.where(~complete).groupBy(day).agg(F.count(F.lit(1)).alias("rejected_rows"))
+    sent = typed.where(complete).groupBy(spec.key, "loaded_at").agg(F.count(F.lit(1)).alias("n"))
+    newest = F.col("loaded_at").eqNullSafe(F.max("loaded_at").over(Window.partitionBy(spec.key)))
+    copies = sent.select(day, "n", newest.alias("newest")).groupBy("load_date").agg(
+        F.sum(F.when(F.col("newest"), F.col("n") - 1)).alias("repeated_rows"),
+        F.sum(F.when(~F.col("newest"), F.col("n"))).alias("superseded_rows"),
+    )
+    unmatched = reduce(or_, [F.col(k).isNull() for k in sks])
+    kept = fact.groupBy(day).agg(
+        F.count(F.lit(1)).alias("kept_rows"),
+        F.sum(unmatched.cast("long")).alias("unmatched_rows"),
+        money_sum("sales_amount").alias("kept_amount"),
+    )
+    parts = rejected.unionByName(copies, True).unionByName(kept, True)
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0))
+
+    received = total("rejected_rows") + total("superseded_rows") + total("repeated_rows") + total("kept_rows")
+    counts = ("rejected_rows", "superseded_rows", "repeated_rows", "kept_rows", "unmatched_rows")
+    return parts.groupBy("load_date").agg(
+        received.alias("received_rows"), *[total(c).alias(c) for c in counts], money_sum("kept_amount").alias("kept_amount")
+    )

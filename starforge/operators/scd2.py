@@ -73,12 +73,17 @@ def classify_changes(
     key: str,
     tracked: Sequence[str],
     date_col: str = "change_date",
+    on_missing: str = "ignore",
 ) -> DataFrame:
     """Label each counted change ``changed``, ``unchanged``, ``backdated`` or ``not_found``.
 
     ``changes`` holds one row per (key, date) with the tracked columns (see
     :func:`clean_change_feed`). Output: key, date, tracked columns, status.
+    With ``on_missing="insert"`` only an unknown entity's first change is ``not_found``: it
+    creates the entity, and later ones are judged against it.
     """
+    if on_missing not in ("ignore", "insert"):
+        raise ValueError(f"on_missing must be 'ignore' or 'insert', not {on_missing!r}")
     current = dim.where(F.col("is_current")).select(
         F.col(key),
         F.struct(*[F.col(c) for c in tracked]).alias("__cur"),
@@ -88,13 +93,15 @@ def classify_changes(
     joined = changes.join(current, key, "left")
     found = F.coalesce(F.col("__found"), F.lit(False))
     in_sequence = found & (F.col("__cur_from").isNull() | (F.col(date_col) >= F.col("__cur_from")))
+    if on_missing == "insert":
+        in_sequence = ~found | in_sequence
     joined = joined.withColumn("__in_seq", in_sequence).withColumn(
         "__new", F.struct(*[F.col(c) for c in tracked])
     )
     previous = F.lag("__new").over(Window.partitionBy(key, "__in_seq").orderBy(date_col))
     reference = F.when(F.col("__in_seq") & previous.isNotNull(), previous).otherwise(F.col("__cur"))
     status = (
-        F.when(~found, F.lit(NOT_FOUND))
+        F.when(~found & (previous.isNull() | F.lit(on_missing == "ignore")), F.lit(NOT_FOUND))
         .when(_same(F.col("__new"), reference, tracked), F.lit(UNCHANGED))
         .when(~F.col("__in_seq"), F.lit(BACKDATED))
         .otherwise(F.lit(CHANGED))
@@ -109,15 +116,18 @@ def apply_classified(
     sk: str,
     tracked: Sequence[str],
     date_col: str = "change_date",
+    on_missing: str = "ignore",
 ) -> DataFrame:
     """Expire changed current versions and add their successors.
 
     Every existing row keeps its key; only current rows of changed entities
     change (expiry set to the first change date, no longer current). Each
     change opens a version that copies the untracked attributes and expires at
-    the entity's next change, or never.
+    the entity's next change, or never. With ``on_missing="insert"`` a change that
+    found no entity opens the first version of a new one, without untracked attributes.
     """
-    changed = materialise(classified.where(F.col("status") == CHANGED).select(key, date_col, *tracked), "changed")
+    applied = [CHANGED, NOT_FOUND] if on_missing == "insert" else [CHANGED]
+    changed = materialise(classified.where(F.col("status").isin(applied)).select(key, date_col, *tracked), "changed")
     untracked = [
         c for c in dim.columns if c not in (sk, key, *tracked, "effective_date", "expiry_date", "is_current")
     ]
@@ -156,10 +166,11 @@ def apply_changes(
     sk: str,
     tracked: Sequence[str],
     date_col: str = "change_date",
+    on_missing: str = "ignore",
 ) -> tuple[DataFrame, DataFrame]:
     """Classify counted changes and apply them; returns (new dimension, statuses)."""
-    classified = classify_changes(dim, changes, key, tracked, date_col)
-    return apply_classified(dim, classified, key, sk, tracked, date_col), classified
+    classified = classify_changes(dim, changes, key, tracked, date_col, on_missing)
+    return apply_classified(dim, classified, key, sk, tracked, date_col, on_missing), classified
 
 
 def current_rows(dim: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ session's shared checkpoint location and return the stored rows read back.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,15 +18,19 @@ from starforge import retail
 from starforge.functions.parsing import clean_text, parse_date
 from starforge.operators import kpis, scd2
 from starforge.operators.approx import approx_distinct_by, approx_quantiles_by, heavy_hitters
+from starforge.operators.audit import changed_rows, column_inventory
+from starforge.operators.baskets import bought_together
 from starforge.operators.dedup import distinct_rows, first_per_key, survivor_order
 from starforge.operators.dimensions import extend_dimension
+from starforge.operators.facts import build_fact
 from starforge.operators.forecast import forecast_next_quarter
-from starforge.operators.keys import assign_surrogate_keys
-from starforge.operators.loads import late_arrivals
+from starforge.operators.keys import assign_surrogate_keys, delivery_order_keys as keys_in_delivery_order
+from starforge.operators.loads import late_arrivals, reconcile_loads
 from starforge.operators.quality import change_feed_checks, duplicate_keys, orphan_report, profile_tables, rejects
 from starforge.operators.segments import rfm_segments
 from starforge.operators.synth import synthesize_sales
 from starforge.plans import model
+from starforge.plans.catalog import register_tables
 from starforge.plans.model import Sources, Warehouse, read_source
 from starforge.plans.warehouse import MONTH, StopRun, WarehouseRun, ingest_bronze, merge_partitions
 from starforge.session import new_work_dir
@@ -118,6 +123,18 @@ def dim_customer_new_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.publish(extended, "gold", "dim_customer")
 
 
+def delivery_order_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers, products and stores numbered in the order in which their files deliver them."""
+    parts = []
+    for dimension, raw in (
+        ("customer", retail.RAW_CUSTOMERS), ("product", retail.RAW_PRODUCTS), ("store", retail.RAW_STORES)
+    ):
+        key = f"{dimension}_id"
+        keyed = keys_in_delivery_order(read_source(spark, source_dir, raw), key, "surrogate_key")
+        parts.append(keyed.select(F.lit(dimension).alias("dimension"), F.col(key).alias("natural_key"), "surrogate_key"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 # Facts ------------------------------------------------------------------------
 
 
@@ -170,6 +187,16 @@ def scd2_apply_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return _store(spark, "scd2").publish(dim, "gold", "dim_customer")
 
 
+def scd2_insert_unknown_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply the change feed so that a change for an unknown customer creates the customer."""
+    wh = _warehouse(spark, source_dir)
+    counted = model.counted_changes(wh.sources.changes)
+    dim, _ = scd2.apply_changes(
+        wh.dim_customer_initial, counted, "customer_id", "customer_sk", retail.CUSTOMER_TRACKED, on_missing="insert"
+    )
+    return _store(spark, "scd2-insert").publish(dim, "gold", "dim_customer")
+
+
 def scd2_replay_idempotent(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply the same feed to the already updated dimension; nothing changes."""
     sources = Sources.load(spark, source_dir)
@@ -272,6 +299,14 @@ def new_vs_returning_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.new_vs_returning_monthly(_view(spark, source_dir, CUSTOMER))
 
 
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return kpis.cohort_retention(_view(spark, source_dir, CUSTOMER))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return bought_together(_view(spark, source_dir, CUSTOMER + PRODUCT))
+
+
 def category_year_over_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.category_year_over_year(_view(spark, source_dir, PRODUCT))
 
@@ -334,6 +369,14 @@ def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_arrivals(model.silver_sales(read_source(spark, source_dir, retail.RAW_SALES)))
 
 
+def sales_load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What became of every delivered sale row, by load day."""
+    wh = _warehouse(spark, source_dir)
+    lookups = model.sales_lookups(wh.dim_customer_initial, wh.dim_product, wh.dim_store, versioned=False)
+    fact = build_fact(wh.silver_sales, lookups, [*retail.FACT_COLUMNS, "loaded_at"])
+    return reconcile_loads(wh.sources.sales, fact, retail.SALES, [lk.sk for lk in lookups])
+
+
 # Synthetic, approximate and modelled reports ------------------------------------
 
 SYNTHETIC_ROWS = 1_000_000
@@ -473,6 +516,53 @@ def warehouse_incremental_run(spark: SparkSession, source_dir: str) -> DataFrame
     return wh.fact()
 
 
+def warehouse_incremental_new_entities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A second load that brings new customers, products and stores; return the re-keyed fact."""
+    first = Sources.load(spark, source_dir)
+
+    def with_later(df: DataFrame, name: str) -> DataFrame:
+        return df.unionByName(read_source(spark, source_dir, name))
+
+    grown = replace(
+        first,
+        customers=with_later(first.customers, retail.LATER_CUSTOMERS),
+        products=with_later(first.products, retail.LATER_PRODUCTS),
+        stores=with_later(first.stores, retail.LATER_STORES),
+    )
+    wh = _run(spark, "warehouse-new-entities")
+    wh.run(first, loaded_before=INCREMENTAL_CUTOFF, judge_changes_once=True)
+    wh.run(grown, judge_changes_once=True)
+    return wh.fact()
+
+
+def warehouse_second_run_unchanged(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh twice over the same sources; count the rows that differ in each stored table."""
+    sources = Sources.load(spark, source_dir)
+    wh = _run(spark, "warehouse-twice")
+    wh.run(sources, full_refresh=True)
+    before = wh.tables()
+    wh.run(sources, full_refresh=True)
+    parts = [changed_rows(before[t], after, *t) for t, after in wh.tables().items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def warehouse_tables_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the warehouse, register its tables in SQL and list the columns read by name."""
+    wh = _run(spark, "warehouse-by-name")
+    wh.run(Sources.load(spark, source_dir), full_refresh=True)
+    parts = [
+        column_inventory(spark.table(f"{layer}.{name}"), layer, name)
+        for layer, name in register_tables(spark, wh.target)
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def warehouse_restart_after_failure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stop a run after the dimension step, restart it, and return the finished fact."""
     sources = Sources.load(spark, source_dir)

@@ -135,21 +135,22 @@ SURROGATE_KEYS = (
 )
 
 # Counted changes: trimmed, keyed, latest received row per (customer, date).
-_COUNTED_CHANGES = (
-    "SELECT customer_id, change_date, city, state FROM ("
-    f"SELECT {_clean('customer_id')} AS customer_id, {_clean('city')} AS city, {_clean('state')} AS state, "
-    "change_date, received_at, row_number() OVER (PARTITION BY " + _clean("customer_id") + ", change_date "
-    "ORDER BY received_at DESC, " + _clean("city") + " ASC NULLS LAST, " + _clean("state") + " ASC NULLS LAST) AS rn "
-    "FROM customer_changes) WHERE rn = 1 AND customer_id IS NOT NULL"
-)
+def _counted(changes: str) -> str:
+    return (
+        "SELECT customer_id, change_date, city, state FROM ("
+        f"SELECT {_clean('customer_id')} AS customer_id, {_clean('city')} AS city, {_clean('state')} AS state, "
+        "change_date, received_at, row_number() OVER (PARTITION BY " + _clean("customer_id") + ", change_date "
+        "ORDER BY received_at DESC, " + _clean("city") + " ASC NULLS LAST, " + _clean("state") + " ASC NULLS LAST) AS rn "
+        f"FROM {changes}) WHERE rn = 1 AND customer_id IS NOT NULL"
+    )
 
 
-def _replay(dim: str) -> str:
+def _replay(dim: str, changes: str = "customer_changes") -> str:
     """Changes judged date by date against the state left by earlier dates (recursive)."""
     return f"""
     WITH RECURSIVE
     dim AS ({dim}),
-    counted AS ({_COUNTED_CHANGES}),
+    counted AS ({_counted(changes)}),
     dates AS (SELECT change_date, row_number() OVER (ORDER BY change_date) AS i
               FROM (SELECT DISTINCT change_date FROM counted)),
     cur AS (SELECT customer_id, city, state, effective_date FROM dim WHERE is_current),
@@ -247,7 +248,9 @@ DIM_CUSTOMER_NEW_KEYS = (
 )
 
 
-def _fact(dim_customer: str, versioned: bool) -> str:
+def _fact(
+    dim_customer: str, versioned: bool, dim_product: str = DIM_PRODUCT, dim_store: str = DIM_STORE
+) -> str:
     if versioned:
         cond = (
             "c.customer_id = s.customer_id AND ((s.sale_date IS NULL AND c.is_current) OR (s.sale_date IS NOT NULL "
@@ -259,7 +262,7 @@ def _fact(dim_customer: str, versioned: bool) -> str:
         "WITH s AS (" + _SILVER_SALES + "), "
         "c AS (SELECT *, CASE WHEN customer_sk = min(customer_sk) OVER (PARTITION BY customer_id) THEN DATE '0001-01-01' "
         "ELSE effective_date END AS valid_from FROM (" + dim_customer + ")), "
-        "p AS (" + DIM_PRODUCT + "), st AS (" + DIM_STORE + ") "
+        "p AS (" + dim_product + "), st AS (" + dim_store + ") "
         "SELECT s.sale_id, s.sale_date, c.customer_sk, p.product_sk, st.store_sk, s.quantity, s.unit_price, "
         "s.sales_amount, c.customer_id AS c_id, c.customer_name, c.city AS customer_city, c.state AS customer_state, "
         "p.product_id AS p_id, p.product_name, p.category, st.store_id AS st_id, st.store_name, st.city AS store_city, "
@@ -590,3 +593,106 @@ DATA_QUALITY_PROFILE = " UNION ALL ".join(
                                       ("received_at", "timestamp", None)]),
     ]
 )
+
+_INSERTED = _replay(_DIM_CUSTOMER_INITIAL) + """, unknown AS (
+        SELECT *, lag(change_date) OVER w AS prev_date, lag(city) OVER w AS prev_city, lag(state) OVER w AS prev_state
+        FROM counted WHERE customer_id NOT IN (SELECT customer_id FROM cur)
+        WINDOW w AS (PARTITION BY customer_id ORDER BY change_date)
+    ),
+    events AS (
+        SELECT customer_id, change_date, city, state FROM changed
+        UNION ALL
+        SELECT customer_id, change_date, city, state FROM unknown
+        WHERE prev_date IS NULL OR city IS DISTINCT FROM prev_city OR state IS DISTINCT FROM prev_state
+    ),
+    numbered AS (
+        SELECT *, (SELECT max(customer_sk) FROM dim) + row_number() OVER (ORDER BY change_date, customer_id) AS sk,
+               lead(change_date) OVER (PARTITION BY customer_id ORDER BY change_date) AS next_change
+        FROM events
+    )
+    """
+#: Changes for unknown customers create them; keys follow change date, then id.
+SCD2_INSERT_UNKNOWN_CUSTOMERS = _INSERTED + (
+    "SELECT * FROM applied WHERE customer_sk <= (SELECT max(customer_sk) FROM dim) UNION ALL "
+    "SELECT CAST(n.sk AS BIGINT), n.customer_id, d.customer_name, d.email, n.city, n.state, n.change_date, "
+    "coalesce(n.next_change, DATE '9999-12-31'), n.next_change IS NULL "
+    "FROM numbered n LEFT JOIN dim d ON d.customer_id = n.customer_id"
+)
+
+#: Relies on rows being numbered in the order in which a file stores them.
+DELIVERY_ORDER_KEYS = " UNION ALL ".join(
+    f"SELECT '{d}' AS dimension, id AS natural_key, CAST(row_number() OVER (ORDER BY min(n)) AS BIGINT) AS surrogate_key "
+    f"FROM (SELECT {_clean(d + '_id')} AS id, row_number() OVER () AS n FROM raw_{d}s) WHERE id IS NOT NULL GROUP BY id"
+    for d in ("customer", "product", "store")
+)
+
+CUSTOMER_COHORT_RETENTION = (
+    "WITH r AS (SELECT customer_id, " + _month("sale_date") + " AS month, sales_amount FROM " + _V + " "
+    "WHERE customer_id IS NOT NULL AND sale_date IS NOT NULL), "
+    "f AS (SELECT customer_id, min(month) AS cohort_month FROM r GROUP BY customer_id), "
+    "n AS (SELECT cohort_month, count(*) AS cohort_customers FROM f GROUP BY cohort_month) "
+    "SELECT f.cohort_month, CAST(date_diff('month', f.cohort_month, r.month) AS INTEGER) AS months_since, "
+    "any_value(n.cohort_customers) AS cohort_customers, count(DISTINCT r.customer_id) AS active_customers, "
+    "CAST(sum(r.sales_amount) AS DECIMAL(38,2)) AS total_sales "
+    "FROM r JOIN f ON f.customer_id = r.customer_id JOIN n ON n.cohort_month = f.cohort_month GROUP BY 1, 2"
+)
+
+PRODUCTS_BOUGHT_TOGETHER = (
+    "WITH b AS (SELECT DISTINCT customer_id, sale_date, product_id FROM " + _V + " "
+    "WHERE customer_id IS NOT NULL AND sale_date IS NOT NULL AND product_id IS NOT NULL), "
+    "n AS (SELECT product_id, count(*) AS n FROM b GROUP BY product_id), "
+    "t AS (SELECT count(*) AS n FROM (SELECT DISTINCT customer_id, sale_date FROM b)) "
+    "SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS baskets, "
+    "CAST(count(*) AS DOUBLE) * any_value(t.n) / (CAST(any_value(p.n) AS DOUBLE) * any_value(q.n)) AS lift "
+    "FROM b x JOIN b y ON y.customer_id = x.customer_id AND y.sale_date = x.sale_date AND x.product_id < y.product_id "
+    "JOIN n p ON p.product_id = x.product_id JOIN n q ON q.product_id = y.product_id CROSS JOIN t GROUP BY 1, 2"
+)
+
+SALES_LOAD_RECONCILIATION = (
+    "WITH k AS (" + _SILVER_SALES + "), f AS (" + FACT_SALES + "), "
+    "r AS (SELECT *, sale_id IS NULL OR customer_id IS NULL OR product_id IS NULL OR store_id IS NULL AS bad "
+    "FROM (" + _TYPED_SALES + ")), "
+    f"d AS (SELECT CAST({_utc('r.loaded_at')} AS DATE) AS load_date, count(*) AS received, "
+    "count(*) FILTER (r.bad) AS rejected, count(*) FILTER (NOT r.bad AND k.loaded_at > r.loaded_at) AS superseded, "
+    "count(*) FILTER (NOT r.bad AND k.loaded_at = r.loaded_at) AS newest "
+    "FROM r LEFT JOIN k ON k.sale_id = r.sale_id GROUP BY 1), "
+    f"m AS (SELECT CAST({_utc('k.loaded_at')} AS DATE) AS load_date, count(*) AS kept, count(*) FILTER "
+    "(f.customer_sk IS NULL OR f.product_sk IS NULL OR f.store_sk IS NULL) AS unmatched, "
+    "CAST(sum(k.sales_amount) AS DECIMAL(38,2)) AS amount FROM k JOIN f ON f.sale_id = k.sale_id GROUP BY 1) "
+    "SELECT d.load_date, received, rejected, superseded, newest - coalesce(kept, 0), coalesce(kept, 0), "
+    "coalesce(unmatched, 0), amount FROM d LEFT JOIN m ON m.load_date = d.load_date"
+)
+
+WAREHOUSE_SECOND_RUN_UNCHANGED = (
+    f"SELECT *, CAST(0 AS BIGINT) AS added_rows, CAST(0 AS BIGINT) AS removed_rows FROM ({LAYER_ROW_COUNTS})"
+)
+
+
+def _extended(dim: str, first_silver: str, entity: str, sk: str, columns: str) -> str:
+    """A dimension and the entities that only the later delivery has, numbered after its highest key."""
+    silver = first_silver.replace(f"raw_{entity}s", f"later_{entity}s")
+    return (
+        f"WITH d AS ({dim}) SELECT * FROM d UNION ALL SELECT CAST((SELECT max({sk}) FROM d) + "
+        f"row_number() OVER (ORDER BY {entity}_id) AS BIGINT), {entity}_id, {columns} FROM ({silver}) "
+        f"WHERE {entity}_id NOT IN (SELECT {entity}_id FROM d)"
+    )
+
+
+_SECOND_LOAD = "TIMESTAMPTZ '2026-07-01 00:00:00+00'"
+_FIRST_CUSTOMERS = (
+    _replay(_DIM_CUSTOMER_INITIAL, f"(SELECT * FROM customer_changes WHERE received_at < {_SECOND_LOAD})")
+    + "SELECT * FROM applied"
+)
+_ALL_CUSTOMERS = (
+    _replay(
+        _extended(_FIRST_CUSTOMERS, _SILVER_CUSTOMERS, "customer", "customer_sk",
+                  "customer_name, email, city, state, signup_date, DATE '9999-12-31', TRUE"),
+        f"(SELECT * FROM customer_changes WHERE received_at >= {_SECOND_LOAD})",
+    )
+    + "SELECT * FROM applied"
+)
+_ALL_PRODUCTS = _extended(DIM_PRODUCT, _SILVER_PRODUCTS, "product", "product_sk", "product_name, category, price")
+_ALL_STORES = _extended(DIM_STORE, _SILVER_STORES, "store", "store_sk", "store_name, city, state")
+WAREHOUSE_INCREMENTAL_NEW_ENTITIES = (
+    f"SELECT {_FACT_COLS} FROM ({_fact(_ALL_CUSTOMERS, True, _ALL_PRODUCTS, _ALL_STORES)})"
+)

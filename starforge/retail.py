@@ -14,6 +14,10 @@ RAW_PRODUCTS = "raw_products"
 RAW_STORES = "raw_stores"
 RAW_SALES = "raw_sales"
 CUSTOMER_CHANGES = "customer_changes"
+# A second delivery of entities, laid out like the first.
+LATER_CUSTOMERS = "later_customers"
+LATER_PRODUCTS = "later_products"
+LATER_STORES = "later_stores"
 RAW_TABLES = (RAW_CUSTOMERS, RAW_PRODUCTS, RAW_STORES, RAW_SALES)
 
 CUSTOMERS = TableSpec(

@@ -116,6 +116,14 @@ class TableStore:
         )
         return self._read_version(layer, name, path)
 
+    def data_path(self, layer: str, name: str) -> str | None:
+        """A path or glob of exactly the current version's files, for SQL; None without files."""
+        folder = self.table_dir(layer, name)
+        parts = [p[len(folder) + 1 :] for p in sorted(self._manifest(layer, name)[1].values())]
+        if parts:
+            return f"{folder}/{{{','.join(parts)}}}"
+        return None if self.has_partitions(layer, name) else self.current_path(layer, name)
+
     # partition sets ------------------------------------------------------------
 
     def _manifest_dir(self, layer: str, name: str) -> str:

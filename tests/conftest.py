@@ -11,7 +11,10 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("raw_customers", "raw_products", "raw_stores", "raw_sales", "customer_changes")
+TABLES = (
+    "raw_customers", "raw_products", "raw_stores", "raw_sales", "customer_changes",
+    "later_customers", "later_products", "later_stores",
+)
 
 
 def data_dir(name: str) -> str:

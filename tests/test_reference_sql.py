@@ -73,6 +73,13 @@ PAIRS = {
     "warehouse_incremental_run": ref.WAREHOUSE_INCREMENTAL_RUN,
     "warehouse_restart_after_failure": ref.WAREHOUSE_RESTART_AFTER_FAILURE,
     "fact_sales_upsert": ref.FACT_SALES_UPSERT,
+    "scd2_insert_unknown_customers": ref.SCD2_INSERT_UNKNOWN_CUSTOMERS,
+    "delivery_order_keys": ref.DELIVERY_ORDER_KEYS,
+    "customer_cohort_retention": ref.CUSTOMER_COHORT_RETENTION,
+    "products_bought_together": ref.PRODUCTS_BOUGHT_TOGETHER,
+    "sales_load_reconciliation": ref.SALES_LOAD_RECONCILIATION,
+    "warehouse_second_run_unchanged": ref.WAREHOUSE_SECOND_RUN_UNCHANGED,
+    "warehouse_incremental_new_entities": ref.WAREHOUSE_INCREMENTAL_NEW_ENTITIES,
 }
 STREAMING = {
     "sales_stream_to_silver": ref.SALES_STREAM_TO_SILVER,

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starforge.operators import scd2
+from starforge.plans.catalog import register_tables
 from starforge.plans.model import Sources
 from starforge.plans.warehouse import StopRun, WarehouseRun
 from tests.conftest import assert_same_rows
@@ -152,3 +153,48 @@ def test_a_broken_dimension_fails_the_integrity_check(spark):
     )
     with pytest.raises(ValueError, match="not_one_current"):
         scd2.require_integrity(dim, "customer_id", "customer_sk")
+
+
+def test_a_later_session_reads_stored_tables_by_name(spark):
+    wh = WarehouseRun(spark, _target())
+    sources = _sources(spark, BASE_CUSTOMERS + [NEW_CUSTOMER])
+    wh.run(sources, loaded_before=T(2025, 7, 1))
+    wh.run(sources)  # months now lie in the folders of two versions
+    later = spark.newSession()
+    names = register_tables(later, wh.target)
+    assert ("gold", "sales_summary") in names and len(names) == 13
+    assert later.table("bronze.raw_sales").columns == SALES.names
+    assert_same_rows(later.sql("SELECT * FROM silver.sales").collect(), wh.silver_sales().collect(), "silver sales")
+    assert_same_rows(later.sql("SELECT * FROM gold.fact_sales").collect(), wh.fact().collect(), "fact")
+    assert_same_rows(later.sql("SELECT * FROM gold.sales_summary").collect(), wh.view().collect(), "view")
+    assert later.table("gold.sales_summary").columns == wh.view().columns
+
+
+def test_tables_without_rows_have_names_too(spark):
+    wh = WarehouseRun(spark, _target())
+    wh.run(_sources(spark, BASE_CUSTOMERS, sales=[]))
+    register_tables(spark, wh.target)
+    assert spark.table("gold.sales_summary").count() == 0
+    assert dict(spark.table("silver.sales").dtypes)["sales_amount"] == "decimal(18,2)"
+
+
+def test_changes_for_unknown_customers_create_them_once(spark):
+    dim = spark.createDataFrame(
+        [(1, "C1", "Al", "Rome", "Lazio", dt.date(2024, 1, 1), dt.date(9999, 12, 31), True)],
+        "customer_sk bigint, customer_id string, customer_name string, city string, state string, "
+        "effective_date date, expiry_date date, is_current boolean",
+    )
+    changes = spark.createDataFrame(
+        [("C9", dt.date(2024, 2, 1), "Nice", "Var"), ("C9", dt.date(2024, 3, 1), "Nice", "Var"),
+         ("C9", dt.date(2024, 4, 1), None, "Var"), ("C1", dt.date(2024, 2, 1), "Oslo", "Ost")],
+        "customer_id string, change_date date, city string, state string",
+    )
+    args = ("customer_id", "customer_sk", ["city", "state"])
+    once, _ = scd2.apply_changes(dim, changes, *args, on_missing="insert")
+    rows = {r.customer_sk: (r.customer_id, r.customer_name, r.city, r.is_current) for r in once.collect()}
+    assert rows == {1: ("C1", "Al", "Rome", False), 2: ("C1", "Al", "Oslo", True),
+                    3: ("C9", None, "Nice", False), 4: ("C9", None, None, True)}
+    twice, _ = scd2.apply_changes(once, changes, *args, on_missing="insert")
+    assert_same_rows(twice.collect(), once.collect(), "replayed changes")
+    with pytest.raises(ValueError, match="on_missing"):
+        scd2.apply_changes(dim, changes, *args, on_missing="drop")
