@@ -11,11 +11,14 @@ from sys import byteorder
 import regex
 
 _MOST_WORDS = 600_000
-#: White space that holds two plain spaces may be split differently inside a text.
-_WIDE_SPACE = re.compile(r" \s* ")
-#: How byte-level tokenizers split words: contractions, letters, digits, signs, white space.
-_ASCII_PIECES = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^ \t-\rA-Za-z0-9]+|[ \t-\r]+")
-_PIECES = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+")
+#: A plain space between white space, or after it at the end, belongs to the piece before it.
+_WIDE_SPACE = re.compile(r" (?!\S)(?<=\s )")
+#: How byte-level tokenizers split words: contractions, letters, digits, signs, white space. The
+#: last white-space character before a word is a piece of its own.
+_ASCII_PIECES = re.compile(
+    r"'(?:[stmd]|re|ve|ll)| ?[A-Za-z]+| ?[0-9]+| ?[^ \t-\rA-Za-z0-9]+|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+"
+)
+_PIECES = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Their vocabularies write each byte as one visible character: its own, or the next free from U+0100.
 _VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_NAMES = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
@@ -25,9 +28,9 @@ class WordEncoder:
     """Encodes texts word by word and keeps the ids of words and pieces it has seen.
 
     A byte-level tokenizer cuts its input before a space that follows a word, so the ids of a
-    text are those of its words, each with its leading space. A text with wider white space is
-    encoded in one piece. Strings of special tokens are ordinary text. The memory for seen words
-    is bounded; beyond it they are forgotten and encoded again.
+    text are those of its words, each with its leading space. A text with a space inside or at
+    the end of wider white space is encoded in one piece. Strings of special tokens are ordinary
+    text. The memory for seen words is bounded; beyond it they are forgotten and encoded again.
     """
 
     def __init__(self, path: str) -> None:

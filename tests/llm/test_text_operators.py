@@ -6,6 +6,7 @@ import hashlib
 import os
 import re
 import zlib
+from itertools import product
 
 import numpy as np
 import pytest
@@ -48,6 +49,14 @@ def test_word_encoder_equals_whole_text_encoding(spark, tokenizer):
         assert np.frombuffer(ids, "<u2").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_word_encoder_splits_white_space_like_the_tokenizer(tokenizer):
+    parts = ["a", "é", "'s", "7", "\n", " ", "\t"]
+    texts = ["".join(t) for n in range(1, 6) for t in product(parts, repeat=n)]
+    texts += ["a\n\nb", "a \nb", "a\n\n\nb c", "é\n\nb c", "a b\n\n ", "a\n \nb"]
+    for text, ids in zip(texts, WordEncoder(jobs.byte_tokenizer()).encode(texts)):
+        assert np.frombuffer(ids, "<u2").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_length_histogram_answers_every_limit(spark, tokenizer):
     docs = documents(spark, SMALL)
     lengths = [len(tokenizer.encode(r.text or "", add_special_tokens=False).ids) for r in docs.collect()]
