@@ -5,6 +5,7 @@ Every function takes (spark, folder) and reads ``<folder>/<table>.parquet`` whol
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,12 +16,15 @@ from starforge.llm import (
     decontamination,
     embedding_dedup,
     language_id,
+    language_model,
     licenses,
+    merkle_manifest,
     minhash_dedup,
     mixing,
     token_lengths,
     token_records,
     toxicity,
+    vector_codes,
 )
 from starforge.session import materialise, new_work_dir
 
@@ -126,3 +130,51 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.learn_languages(docs.where(~_held_out()))
     found = language_id.identify_languages(docs, model, ["doc_id"])
     return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle proof of every document, and whether it still leads to the root after some documents changed.
+
+    A seventh of the documents, picked by a checksum of their ids, has one more character counted.
+    """
+    docs = _table(spark, folder, "documents")
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+
+    def digest(n_chars: Column) -> Column:
+        return merkle_manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    rows = docs.select("lang", "doc_id", digest(F.col("n_chars")).alias("leaf"), digest(changed).alias("found_leaf"))
+    manifest = merkle_manifest.build_manifest(rows, "lang", ["doc_id"], "leaf")
+    folded = manifest.leaves.select(
+        "doc_id", "leaf", "subroot", F.lit(manifest.root).cast("string").alias("root"),
+        merkle_manifest.siblings_digest(F.col("proof")).alias("proof_sha256"),
+        merkle_manifest.fold_proof(F.col("found_leaf"), F.col("proof")).alias("folded_root"),
+    )
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding as one byte per part, with what the codes lose, also in total per label."""
+    rows = _table(spark, folder, "embeddings").select(
+        "vec_id", "label", vector_codes.whole_components(F.col("embedding")).alias("components")
+    )
+    rows = materialise(rows.where(F.col("components").isNotNull()), "vector-components")
+    books = vector_codes.learn_codebooks(rows, "vec_id", "components")
+    coded = materialise(vector_codes.encode_vectors(rows, "components", books).drop("components"), "vector-codes")
+    labels = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(labels, coded["label"].eqNullSafe(labels["of_label"])).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely a language model learned from six sevenths of the documents finds each document."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    model = language_model.learn_model(docs.where(~held_out), new_work_dir(spark, "language-model"))
+    scored = language_model.score_texts(docs, model, ["doc_id"])
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
+    )

@@ -92,9 +92,14 @@ def raw(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Folded bytes, start and end of every word, and the first word of every text (plus the total)."""
-    folded = np.frombuffer(data.tobytes().translate(WORD_BYTES), np.uint8)
+def words(
+    data: np.ndarray, offsets: np.ndarray, fold: bytes = WORD_BYTES
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Folded bytes, start and end of every word, and the first word of every text (plus the total).
+
+    ``fold`` maps each byte; words lie between plain spaces.
+    """
+    folded = np.frombuffer(data.tobytes().translate(fold), np.uint8)
     inside = np.zeros(len(folded) + 2, bool)
     inside[1:-1] = folded != 32
     border = np.zeros(len(folded) + 1, bool)

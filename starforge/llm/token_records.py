@@ -78,26 +78,46 @@ def write_records(
     Null and empty texts are records that hold only ``end_id``. Rows that share an id, repeated
     rows included, are records of their own in the order of their text's hash; a null id is
     written as the smallest 64-bit number. An empty table writes no record. ``file_bytes`` of text
-    make one file, whatever the size of the table.
+    make about one file, whatever the size of the table.
+
+    Texts are encoded where they are read, and only finished records are shuffled. Every file holds
+    a range of ids between two approximate quantiles, so no text is encoded twice to find ranges.
     """
     key = F.coalesce(F.col(f"`{doc_id}`").cast("long"), F.lit(-(1 << 63)).cast("long"))
     rows = docs.select(key.alias("doc_id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
-    ordered = rows.withColumn("tie", F.xxhash64("text"))
-    ordered = ordered.repartitionByRange(1 + size // file_bytes, "doc_id", "tie").sortWithinPartitions("doc_id", "tie")
+    files = 1 + size // file_bytes
+    cuts = [k / files for k in range(1, files)] or [0.5]
+    bounds = np.array(rows.agg(F.percentile_approx("doc_id", cuts, max(10_000, 8 * files))).first()[0] or [], np.int64)
+    bounds = bounds[: files - 1]
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
         end = end_id.to_bytes(encoder.width, "little")
         for batch in batches:
-            for part in slices(batch, 1):
-                encoded = encoder.encode(part.column(1).to_pylist())
-                made = [frame(k, ids + end, encoder.width) for k, ids in zip(part.column(0).to_pylist(), encoded)]
-                yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], names=["record"])
-
+            for part in slices(batch, 2):
+                ids, ties = part.column(0), part.column(1)
+                encoded = encoder.encode(part.column(2).to_pylist())
+                made = [frame(k, tokens + end, encoder.width) for k, tokens in zip(ids.to_pylist(), encoded)]
+                number = pa.array(_file_numbers(ids.to_numpy(), ties.to_numpy(), bounds), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [number, ids, ties, pa.array(made, pa.binary())], names=["number", "doc_id", "tie", "record"]
+                )
+            pa.default_memory_pool().release_unused()
+
+    framed = rows.select("doc_id", F.xxhash64("text").alias("tie"), "text").mapInArrow(
+        records, "number int, doc_id long, tie long, record binary"
+    )
+    ordered = framed.repartitionById(files, "number").sortWithinPartitions("doc_id", "tie")
     # Spark keeps the bytes of a binary value that is cast to text, and ends each with a line feed.
-    framed = ordered.select("doc_id", "text").mapInArrow(records, "record binary")
-    framed.select(F.col("record").cast("string")).write.text(folder)
+    ordered.select(F.col("record").cast("string")).write.text(folder)
+
+
+def _file_numbers(ids: np.ndarray, ties: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The file of each row; files follow (id, tie). An id that fills several files is spread by its ties."""
+    first, last = np.searchsorted(bounds, ids, "left"), np.searchsorted(bounds, ids, "right")
+    share = (ties >> 32) + (1 << 31)
+    return first + (share * (last - first + 1) >> 32)
 
 
 def index_records(spark: SparkSession, folder: str) -> DataFrame:
