@@ -281,3 +281,33 @@ def cohort_retention(view: DataFrame) -> DataFrame:
         "active_customers",
         "total_sales",
     )
+
+
+def monthly_buyers(view: DataFrame) -> DataFrame:
+    """A summary that answers how many customers bought in any span of months.
+
+    One row per month and ``previous`` month in which its buyers had bought before (null: never), with
+    their number. Its size depends on the calendar alone.
+    """
+    months = view.where(F.col("customer_id").isNotNull() & F.col("sale_date").isNotNull()).select(
+        "customer_id", F.trunc("sale_date", "month").alias("month")
+    ).distinct()
+    previous = F.lag("month").over(Window.partitionBy("customer_id").orderBy("month"))
+    return months.withColumn("previous", previous).groupBy("month", "previous").agg(
+        F.count(F.lit(1)).alias("buyers")
+    )
+
+
+def buyers_by_period(summary: DataFrame) -> DataFrame:
+    """Different buyers for every pair of first and last month, from :func:`monthly_buyers`.
+
+    A customer counts in the first month of a span in which they buy: that is the one whose
+    previous month lies before the span.
+    """
+    months = [r.month for r in summary.select("month").distinct().collect()]  # at most one per calendar month
+    starts = F.filter(F.array(*[F.lit(m) for m in months]).cast("array<date>"), lambda m: m <= F.col("month"))
+    spans = summary.withColumn("first_month", F.explode(starts))
+    new = F.col("previous").isNull() | (F.col("previous") < F.col("first_month"))
+    added = spans.groupBy("first_month", "month").agg(F.sum(F.when(new, F.col("buyers")).otherwise(0)).alias("n"))
+    upto = Window.partitionBy("first_month").orderBy("month")
+    return added.select("first_month", F.col("month").alias("last_month"), F.sum("n").over(upto).alias("buyers"))

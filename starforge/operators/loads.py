@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.parsing import clean_text, parse_date
+from starforge.operators.clean import typed_rows
+from starforge.operators.dedup import first_per_key
 from starforge.operators.kpis import money_sum
 from starforge.spec import TableSpec
 
@@ -87,3 +89,38 @@ def reconcile_loads(delivered: DataFrame, fact: DataFrame, spec: TableSpec, sks:
     return parts.groupBy("load_date").agg(
         received.alias("received_rows"), *[total(c).alias(c) for c in counts], money_sum("kept_amount").alias("kept_amount")
     )
+
+
+def sales_vintages(delivered: DataFrame, spec: TableSpec, event_date: str, amount: str, loaded: str) -> DataFrame:
+    """Each month's sales as they were known at the end of every later month.
+
+    A delivered row counts from the month it was loaded until a later delivery of the same key
+    replaces it. Both moments are changes to the totals of a month, so every state is a running
+    sum over a few changes, and no row is copied into the months in which it counts.
+    """
+    month = F.trunc(loaded, "month")
+    typed = typed_rows(delivered, spec).dropna(how="any", subset=list(spec.required)).withColumn("known_month", month)
+    best = first_per_key(typed, [spec.key, "known_month"], spec.survivor_order())
+    replaced = F.lead("known_month").over(Window.partitionBy(spec.key).orderBy("known_month"))
+    states = best.withColumn("__replaced", replaced).select(
+        F.trunc(event_date, "month").alias("sale_month"), F.col(amount).alias("amount"),
+        F.explode(F.array(
+            F.struct(F.col("known_month").alias("known_month"), F.lit(1).alias("sign")),
+            F.struct(F.col("__replaced").alias("known_month"), F.lit(-1).alias("sign")),
+        )).alias("change"),
+    ).where("change.known_month is not null and sale_month is not null")
+    changes = states.groupBy("sale_month", "change.known_month").agg(
+        F.sum("change.sign").alias("transactions"),
+        F.sum(F.col("change.sign") * F.col("amount").isNotNull().cast("int")).alias("priced"),
+        F.sum(F.col("change.sign") * F.col("amount")).cast("decimal(38,2)").alias("total_sales"),
+    )
+    first, last = delivered.agg(F.min(month), F.max(month)).first()
+    calendar = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("interval 1 month"))
+    months = changes.select("sale_month").distinct().withColumn("known_month", F.explode(calendar))
+    upto = Window.partitionBy("sale_month").orderBy("known_month")
+    known = months.join(changes, ["sale_month", "known_month"], "left").select(
+        "known_month", "sale_month",
+        *[F.sum(c).over(upto).alias(c) for c in ("transactions", "priced", "total_sales")],
+    )
+    total = F.when(F.col("priced") > 0, F.col("total_sales")).cast("decimal(38,2)")
+    return known.where("transactions > 0").select("known_month", "sale_month", "transactions", total.alias("total_sales"))

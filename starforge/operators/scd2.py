@@ -128,11 +128,17 @@ def apply_classified(
     """
     applied = [CHANGED, NOT_FOUND] if on_missing == "insert" else [CHANGED]
     changed = materialise(classified.where(F.col("status").isin(applied)).select(key, date_col, *tracked), "changed")
+    keyed = assign_surrogate_keys(changed, [date_col, key], sk, start=max_key(dim, sk) + 1)
+    return _open_versions(dim, keyed, key, sk, tracked, date_col)
+
+
+def _open_versions(
+    dim: DataFrame, keyed: DataFrame, key: str, sk: str, tracked: Sequence[str], date_col: str
+) -> DataFrame:
+    """``dim`` with one more version for each keyed change; fails if an entity has several current rows."""
     untracked = [
         c for c in dim.columns if c not in (sk, key, *tracked, "effective_date", "expiry_date", "is_current")
     ]
-    start = max_key(dim, sk) + 1
-    keyed = assign_surrogate_keys(changed, [date_col, key], sk, start=start)
     nxt = F.lead(date_col).over(Window.partitionBy(key).orderBy(date_col))
     versions = keyed.select(
         sk,
@@ -145,7 +151,7 @@ def apply_classified(
     current = dim.where(F.col("is_current"))
     successors = versions.join(current.select(key, *untracked), key, "left").select(*dim.columns)
     first_change = keyed.groupBy(key).agg(F.min(date_col).alias("__first_change"))
-    closed = current.join(first_change, key, "left").select(
+    closed = single_current(current, key).join(first_change, key, "left").select(
         *[
             F.coalesce(F.col("__first_change"), F.col("expiry_date")).alias(c)
             if c == "expiry_date"
@@ -159,6 +165,78 @@ def apply_classified(
     return history.unionByName(closed).unionByName(successors)
 
 
+def single_current(current: DataFrame, key: str) -> DataFrame:
+    """The given current rows; computing them fails if an entity has more than one.
+
+    The check is part of the plan, so a broken dimension stops the job that would publish its
+    successor, without a job of its own.
+    """
+    message = F.concat(F.lit(f"several current rows for {key} "), F.col(key))
+    checked = F.when(F.col("__rows") > 1, F.raise_error(message)).otherwise(F.lit(True))
+    return current.withColumn("__rows", F.count(F.lit(1)).over(Window.partitionBy(key))).where(checked).drop("__rows")
+
+
+def correct_history(
+    dim: DataFrame,
+    feed: DataFrame,
+    entities: DataFrame,
+    key: str,
+    sk: str,
+    tracked: Sequence[str],
+    date_col: str = "change_date",
+    received_col: str = "received_at",
+) -> DataFrame:
+    """The dimension after judging all changes of some ``entities`` again; every other row stays as it is.
+
+    ``feed`` holds every change delivered so far, early or late, as :func:`clean_change_feed`
+    takes it. The entities' versions become those that one run over the whole feed would give, so a
+    late change can split a version, correct one, or make a later one needless. Published keys stay:
+    an entity's first version keeps its own, and so does a version that a change of the same date had
+    begun. Other versions get keys after the highest one, by date and entity. Doing it again changes
+    nothing.
+    """
+    entities = entities.select(key).distinct()
+    delivered = feed.join(entities, clean_text(feed[key]) == entities[key], "left_semi")
+    known = dim.join(entities, key, "left_semi")
+    first = F.min(sk).over(Window.partitionBy(key))
+    known = materialise(known.withColumn("__first", F.col(sk) == first), "rejudged")
+    reopened = known.where("__first").select(
+        *[
+            F.lit(OPEN_END).alias(c) if c == "expiry_date" else F.lit(True).alias(c) if c == "is_current" else F.col(c)
+            for c in dim.columns
+        ]
+    )
+    counted = clean_change_feed(delivered, key, tracked, date_col, received_col)
+    classified = classify_changes(reopened, counted, key, tracked, date_col)
+    changed = classified.where(F.col("status") == CHANGED).select(key, date_col, *tracked)
+    published = known.where(~F.col("__first")).select(key, F.col("effective_date").alias(date_col), sk)
+    changed = materialise(changed.join(published, [key, date_col], "left"), "rejudged-changes")
+    fresh = changed.where(F.col(sk).isNull()).drop(sk)
+    keyed = changed.where(F.col(sk).isNotNull()).unionByName(
+        assign_surrogate_keys(fresh, [date_col, key], sk, start=max_key(dim, sk) + 1)
+    )
+    others = dim.join(entities, key, "left_anti")
+    checked = single_current(others.where("is_current"), key).unionByName(others.where("not is_current"))
+    still_one = single_current(known.where("is_current"), key).select(key)
+    corrected = _open_versions(reopened.join(still_one, key, "left_semi"), keyed, key, sk, tracked, date_col)
+    return checked.unionByName(corrected).select(*dim.columns)
+
+
+def changed_since(old: DataFrame, new: DataFrame, key: str, sk: str) -> DataFrame:
+    """Entities whose versions differ between two states of a dimension, and the first date (``since``) that differs."""
+
+    def periods(dim: DataFrame, name: str) -> DataFrame:
+        period = F.struct("valid_from", "expiry_date", "is_current")
+        return with_validity(dim, key, sk).select(key, sk, period.alias(name))
+
+    both = periods(old, "__old").join(periods(new, "__new"), [key, sk], "full")
+    kept = F.col("__old").isNotNull() & F.col("__new").isNotNull()
+    since = F.when(kept, F.least("__old.expiry_date", "__new.expiry_date")).otherwise(
+        F.coalesce("__new.valid_from", "__old.valid_from")
+    )
+    return both.where(~F.col("__old").eqNullSafe(F.col("__new"))).groupBy(key).agg(F.min(since).alias("since"))
+
+
 def apply_changes(
     dim: DataFrame,
     changes: DataFrame,
@@ -189,14 +267,8 @@ def history(dim: DataFrame, key: str, sk: str, min_versions: int = 2) -> DataFra
     return dim.withColumn("__versions", counts).where(F.col("__versions") >= min_versions).drop("__versions")
 
 
-def with_validity(dim: DataFrame, key: str, sk: str, skip_empty: bool = False) -> DataFrame:
-    """Add ``valid_from``: the effective date, or the beginning of time for an entity's first version.
-
-    With ``skip_empty`` zero-length versions (effective = expiry) are dropped
-    before the first version is determined.
-    """
-    if skip_empty:
-        dim = dim.where(~F.col("effective_date").eqNullSafe(F.col("expiry_date")))
+def with_validity(dim: DataFrame, key: str, sk: str) -> DataFrame:
+    """Add ``valid_from``: the effective date, or the beginning of time for an entity's first version."""
     first = F.min(sk).over(Window.partitionBy(key))
     return dim.withColumn(
         "valid_from",
@@ -205,14 +277,23 @@ def with_validity(dim: DataFrame, key: str, sk: str, skip_empty: bool = False) -
 
 
 def as_of(dim: DataFrame, key: str, sk: str, on_date) -> DataFrame:
-    """Each entity's version valid on ``on_date`` (half-open validity; zero-length never chosen)."""
+    """Each entity's version valid on ``on_date``, by the rule that links facts to versions.
+
+    A version ends the day before its expiry date, so one that a change replaced on its first day
+    is never valid, unless it is the entity's first: that counts from the beginning of time.
+    """
     t = F.lit(on_date).cast("date")
-    valid = with_validity(dim, key, sk, skip_empty=True)
+    valid = with_validity(dim, key, sk)
     return valid.where((F.col("valid_from") <= t) & (t < F.col("expiry_date"))).drop("valid_from")
 
 
-def integrity_checks(dim: DataFrame, key: str, sk: str) -> DataFrame:
-    """Four checks on a versioned dimension, each a count of failing entities (or keys)."""
+def integrity_checks(dim: DataFrame, key: str, sk: str, order: str | None = None) -> DataFrame:
+    """Four checks on a versioned dimension, each a count of failing entities (or keys).
+
+    Versions are chained in key order, or by ``order`` (``valid_from`` for a corrected history,
+    whose later keys may belong to earlier dates).
+    """
+    dim = with_validity(dim, key, sk)
     per_entity = dim.groupBy(key).agg(
         F.sum(F.col("is_current").cast("int")).alias("__current"),
         F.max(
@@ -220,7 +301,7 @@ def integrity_checks(dim: DataFrame, key: str, sk: str) -> DataFrame:
             | (~F.col("is_current") & (F.col("expiry_date") == F.lit(OPEN_END)))
         ).alias("__bad_expiry"),
     )
-    prev_expiry = F.lag("expiry_date").over(Window.partitionBy(key).orderBy(sk))
+    prev_expiry = F.lag("expiry_date").over(Window.partitionBy(key).orderBy(order or sk))
     breaks = (
         dim.select(key, (prev_expiry.isNotNull() & ~F.col("effective_date").eqNullSafe(prev_expiry)).alias("__b"))
         .where("__b")
@@ -245,9 +326,9 @@ def integrity_checks(dim: DataFrame, key: str, sk: str) -> DataFrame:
     )
 
 
-def require_integrity(dim: DataFrame, key: str, sk: str) -> DataFrame:
+def require_integrity(dim: DataFrame, key: str, sk: str, order: str | None = None) -> DataFrame:
     """The result of :func:`integrity_checks`; ValueError if any check counts a violation."""
-    checks = materialise(integrity_checks(dim, key, sk), "integrity")
+    checks = materialise(integrity_checks(dim, key, sk, order), "integrity")
     broken = {r.check_name: r.violations for r in checks.where("violations > 0").collect()}
     if broken:
         raise ValueError(f"the versioned dimension is broken: {broken}")

@@ -32,10 +32,10 @@ def register_tables(spark: SparkSession, target: str) -> list[tuple[str, str]]:
     warehouse = WarehouseRun(spark, target)
     for layer in LAYERS:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-    names = []
+    names, released = [], warehouse.released()
     for (layer, name), table in warehouse.tables().items():
         shown = [(c, t) for c, t in table.dtypes if c not in (MONTH, LOAD_MONTH)]
-        path = warehouse.store.data_path(layer, name)
+        path = warehouse.store.data_path(layer, name, released.get(name) if layer == "gold" else None)
         if path is None:
             source = "SELECT " + ", ".join(f"CAST(NULL AS {t}) AS `{c}`" for c, t in shown) + " WHERE false"
         else:

@@ -14,18 +14,19 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge import retail
+from starforge import retail, wholesale
 from starforge.functions.parsing import clean_text, parse_date
 from starforge.operators import kpis, scd2
 from starforge.operators.approx import approx_distinct_by, approx_quantiles_by, heavy_hitters
 from starforge.operators.audit import changed_rows, column_inventory
 from starforge.operators.baskets import bought_together
 from starforge.operators.dedup import distinct_rows, first_per_key, survivor_order
-from starforge.operators.dimensions import extend_dimension
-from starforge.operators.facts import build_fact
+from starforge.operators.dimensions import build_dimension, extend_dimension
+from starforge.operators.clean import clean_table
+from starforge.operators.facts import Lookup, build_fact, star_view
 from starforge.operators.forecast import forecast_next_quarter
 from starforge.operators.keys import assign_surrogate_keys, delivery_order_keys as keys_in_delivery_order
-from starforge.operators.loads import late_arrivals, reconcile_loads
+from starforge.operators.loads import late_arrivals, reconcile_loads, sales_vintages
 from starforge.operators.quality import change_feed_checks, duplicate_keys, orphan_report, profile_tables, rejects
 from starforge.operators.segments import rfm_segments
 from starforge.operators.synth import synthesize_sales
@@ -34,6 +35,7 @@ from starforge.plans.catalog import register_tables
 from starforge.plans.model import Sources, Warehouse, read_source
 from starforge.plans.warehouse import MONTH, StopRun, WarehouseRun, ingest_bronze, merge_partitions
 from starforge.session import new_work_dir
+from starforge.sources.lines import load_lines, read_lines
 from starforge.sources.store import TableStore
 from starforge.sources.tables import content_checksum, read_table, safe_null_token, write_table
 
@@ -206,6 +208,19 @@ def scd2_replay_idempotent(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.publish(twice, "gold", "dim_customer")
 
 
+def scd2_late_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correct the stored customer history when changes arrive after their effective date."""
+    wh = _warehouse(spark, source_dir)
+    store = _store(spark, "scd2-late")
+    published = store.publish(wh.dim_customer, "gold", "dim_customer")
+    late = read_source(spark, source_dir, retail.LATE_CHANGES)
+    named = late.select(clean_text("customer_id").alias("customer_id"))
+    corrected = scd2.correct_history(
+        published, wh.sources.changes.unionByName(late), named, "customer_id", "customer_sk", retail.CUSTOMER_TRACKED
+    )
+    return store.publish(corrected, "gold", "dim_customer")
+
+
 def scd2_current_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return scd2.current_rows(_changed_dimension(spark, source_dir))
 
@@ -299,6 +314,12 @@ def new_vs_returning_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.new_vs_returning_monthly(_view(spark, source_dir, CUSTOMER))
 
 
+def buyers_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Different buyers in every span of months, answered from a stored monthly summary."""
+    summary = kpis.monthly_buyers(_view(spark, source_dir, CUSTOMER))
+    return kpis.buyers_by_period(_store(spark, "monthly-buyers").publish(summary, "gold", "monthly_buyers"))
+
+
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.cohort_retention(_view(spark, source_dir, CUSTOMER))
 
@@ -369,6 +390,12 @@ def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_arrivals(model.silver_sales(read_source(spark, source_dir, retail.RAW_SALES)))
 
 
+def monthly_sales_vintages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's revenue as it was known at the end of every later month."""
+    raw = read_source(spark, source_dir, retail.RAW_SALES)
+    return sales_vintages(raw, retail.SALES, "sale_date", "sales_amount", "loaded_at")
+
+
 def sales_load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """What became of every delivered sale row, by load day."""
     wh = _warehouse(spark, source_dir)
@@ -443,6 +470,16 @@ def raw_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, path, "csv", schema=schema, null_token=token)
 
 
+SALES_FILE_FIELDS = [c for c in retail.SALES.column_names if c != "loaded_at"]
+
+
+def sales_files_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load sales delivered as lines of files; malformed lines go to a quarantine table with their text."""
+    lines = read_source(spark, source_dir, retail.SALES_FILES)
+    read = read_lines(lines, "line", SALES_FILE_FIELDS, keys=["sale_id"], keep=["file_name"])
+    return load_lines(_store(spark, "sales-files"), read, "sales_files", quarantine=True)
+
+
 def table_overwrite_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """Overwrite with one category, overwrite with another, then append a third."""
     products = model.silver_products(read_source(spark, source_dir, retail.RAW_PRODUCTS))
@@ -516,6 +553,15 @@ def warehouse_incremental_run(spark: SparkSession, source_dir: str) -> DataFrame
     return wh.fact()
 
 
+def warehouse_late_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load everything, then only address changes that arrived late; return the re-keyed fact."""
+    sources = Sources.load(spark, source_dir)
+    wh = _run(spark, "warehouse-late-changes")
+    wh.run(sources)
+    wh.run(replace(sources, changes=read_source(spark, source_dir, retail.LATE_CHANGES)))
+    return wh.fact()
+
+
 def warehouse_incremental_new_entities(spark: SparkSession, source_dir: str) -> DataFrame:
     """A second load that brings new customers, products and stores; return the re-keyed fact."""
     first = Sources.load(spark, source_dir)
@@ -593,3 +639,47 @@ def fact_sales_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     updates = model.fact_sales(late, *dims).withColumn(MONTH, month)
     merge_partitions(store, "gold", "fact_sales", updates, "sale_id", [F.col("sale_id")], MONTH, prefer_updates=True)
     return store.read_partitions("gold", "fact_sales").select(*retail.FACT_COLUMNS)
+
+
+# A second business ------------------------------------------------------------------
+
+
+def wholesale_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the wholesale star schema and return its sales view (named ``wholesale_sales``)."""
+    store = _store(spark, "wholesale")
+
+    def entities(spec) -> DataFrame:
+        return clean_table(read_source(spark, source_dir, spec.name), spec)
+
+    regions = entities(wholesale.REGIONS).select(F.col("r_regionkey").alias("n_regionkey"), F.col("r_name").alias("region"))
+    nations = entities(wholesale.NATIONS).join(regions, "n_regionkey", "left")
+
+    def dimension(spec, letter: str) -> DataFrame:
+        source, key = entities(spec), spec.key
+        attributes = [f"{letter}_name"]
+        if f"{letter}_nationkey" in source.columns:
+            places = nations.select(F.col("n_nationkey").alias(f"{letter}_nationkey"), F.col("n_name").alias("nation"), "region")
+            source, attributes = source.join(places, f"{letter}_nationkey", "left"), [*attributes, "nation", "region"]
+        return store.publish(build_dimension(source, key, f"{spec.name}_sk", attributes), "gold", f"dim_{spec.name}")
+
+    customers, parts, suppliers = (
+        dimension(spec, letter)
+        for spec, letter in ((wholesale.CUSTOMERS, "c"), (wholesale.PARTS, "p"), (wholesale.SUPPLIERS, "s"))
+    )
+    lines = distinct_rows(read_source(spark, source_dir, "lineitem")).dropna(subset=list(wholesale.LINE_KEYS))
+    sales = lines.join(entities(wholesale.ORDERS), F.col("l_orderkey") == F.col("o_orderkey"), "left").select(
+        F.col("l_orderkey").alias("order_key"), F.col("l_linenumber").alias("line_number"),
+        F.col("o_orderdate").cast("date").alias("order_date"), F.col("o_custkey").alias("c_custkey"),
+        F.col("l_partkey").alias("p_partkey"), F.col("l_suppkey").alias("s_suppkey"), F.col("l_quantity").alias("quantity"),
+        (F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("sales_amount"),
+    )
+    place = {"nation": "customer_nation", "region": "customer_region"}
+    lookups = [
+        Lookup(customers, "c_custkey", "customer_sk", attributes={"c_name": "customer_name", **place}),
+        Lookup(parts, "p_partkey", "part_sk", attributes={"p_name": "part_name"}),
+        Lookup(suppliers, "s_suppkey", "supplier_sk", attributes={"s_name": "supplier_name", "nation": "supplier_nation"}),
+    ]
+    keys = [replace(lookup, attributes={}) for lookup in lookups]
+    fact = store.publish(build_fact(sales, keys, wholesale.FACT_COLUMNS), "gold", "fact_order_lines")
+    star_view(fact, lookups, wholesale.VIEW_COLUMNS).createOrReplaceTempView("wholesale_sales")
+    return spark.table("wholesale_sales")

@@ -217,12 +217,25 @@ SCD2_CUSTOMER_HISTORY = (
     "GROUP BY customer_id HAVING count(*) >= 2) ORDER BY customer_id, customer_sk"
 )
 CUSTOMER_AS_OF_DATE = (
-    "WITH v AS (SELECT * FROM (" + SCD2_APPLY_CHANGES + ") WHERE effective_date IS DISTINCT FROM expiry_date), "
+    "WITH v AS (" + SCD2_APPLY_CHANGES + "), "
     "f AS (SELECT *, CASE WHEN customer_sk = min(customer_sk) OVER (PARTITION BY customer_id) "
     "THEN DATE '0001-01-01' ELSE effective_date END AS valid_from FROM v) "
     "SELECT customer_id, customer_sk, city, state FROM f "
     "WHERE valid_from <= DATE '2025-06-30' AND DATE '2025-06-30' < expiry_date"
 )
+# Both feeds judged together; versions that the early feed had begun keep their keys.
+SCD2_LATE_CHANGES = f"""
+WITH d1 AS (SELECT *, customer_sk = min(customer_sk) OVER (PARTITION BY customer_id) AS first FROM ({SCD2_APPLY_CHANGES})),
+whole AS (SELECT *, customer_sk = min(customer_sk) OVER (PARTITION BY customer_id) AS first FROM (
+    {_replay(_DIM_CUSTOMER_INITIAL, "(SELECT * FROM customer_changes UNION ALL SELECT * FROM late_changes)")}
+    SELECT * FROM applied)),
+kept AS (SELECT w.* EXCLUDE (customer_sk, first), d1.customer_sk FROM whole w LEFT JOIN d1 ON d1.customer_id = w.customer_id
+         AND d1.first = w.first AND (w.first OR d1.effective_date = w.effective_date))
+SELECT CAST(coalesce(customer_sk, (SELECT max(customer_sk) FROM d1)
+            + row_number() OVER (PARTITION BY customer_sk IS NULL ORDER BY effective_date, customer_id)) AS BIGINT) AS customer_sk,
+       customer_id, customer_name, email, city, state, effective_date, expiry_date, is_current
+FROM kept
+"""
 SCD2_INTEGRITY_CHECK = (
     "WITH d AS (" + SCD2_APPLY_CHANGES + "), "
     "c AS (SELECT 'not_one_current' AS check_name, count(*) AS violations FROM "
@@ -275,6 +288,7 @@ def _fact(
 _FACT_COLS = "sale_id, sale_date, customer_sk, product_sk, store_sk, quantity, unit_price, sales_amount"
 FACT_SALES = f"SELECT {_FACT_COLS} FROM ({_fact(_DIM_CUSTOMER_INITIAL, versioned=False)})"
 FACT_SALES_VERSIONED = f"SELECT {_FACT_COLS} FROM ({_fact(SCD2_APPLY_CHANGES, versioned=True)})"
+WAREHOUSE_LATE_CHANGES = f"SELECT {_FACT_COLS} FROM ({_fact(SCD2_LATE_CHANGES, versioned=True)})"
 SALES_SUMMARY_VIEW = (
     "SELECT sale_id, sale_date, c_id AS customer_id, customer_name, customer_city, customer_state, "
     "p_id AS product_id, product_name, category, st_id AS store_id, store_name, store_city, store_state, "
@@ -696,3 +710,35 @@ _ALL_STORES = _extended(DIM_STORE, _SILVER_STORES, "store", "store_sk", "store_n
 WAREHOUSE_INCREMENTAL_NEW_ENTITIES = (
     f"SELECT {_FACT_COLS} FROM ({_fact(_ALL_CUSTOMERS, True, _ALL_PRODUCTS, _ALL_STORES)})"
 )
+
+BUYERS_BY_PERIOD = f"""
+WITH b AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', sale_date) AS DATE) AS m FROM {_V}
+           WHERE customer_id IS NOT NULL AND sale_date IS NOT NULL),
+m AS (SELECT DISTINCT m FROM b)
+SELECT a.m AS first_month, z.m AS last_month, count(DISTINCT customer_id) AS buyers
+FROM m a JOIN m z ON a.m <= z.m JOIN b ON b.m BETWEEN a.m AND z.m GROUP BY ALL
+"""
+# Silver sales once per month's end, each from the rows loaded before it.
+MONTHLY_SALES_VINTAGES = f"""
+WITH k AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(loaded_at)), max(loaded_at), INTERVAL 1 MONTH)) AS DATE)
+           AS known_month FROM raw_sales),
+s AS (SELECT known_month, t.*, row_number() OVER (PARTITION BY known_month, sale_id ORDER BY loaded_at DESC, sale_date NULLS LAST, customer_id,
+      product_id, store_id, quantity NULLS LAST, unit_price NULLS LAST) AS rn
+      FROM ({_TYPED_SALES}) t JOIN k ON t.loaded_at < known_month + INTERVAL 1 MONTH
+      WHERE sale_id IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL AND store_id IS NOT NULL)
+SELECT known_month, CAST(date_trunc('month', sale_date) AS DATE) AS sale_month, count(*) AS transactions,
+       CAST(sum(try_cast(quantity * unit_price AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS total_sales
+FROM s WHERE rn = 1 AND sale_date IS NOT NULL GROUP BY ALL
+"""
+WHOLESALE_WAREHOUSE = """
+WITH c AS (SELECT *, row_number() OVER (ORDER BY c_custkey) AS sk FROM customer),
+p AS (SELECT *, row_number() OVER (ORDER BY p_partkey) AS sk FROM part),
+s AS (SELECT *, row_number() OVER (ORDER BY s_suppkey) AS sk FROM supplier),
+l AS (SELECT DISTINCT * FROM lineitem WHERE l_partkey IS NOT NULL AND l_suppkey IS NOT NULL)
+SELECT l_orderkey, l_linenumber, CAST(o_orderdate AS DATE), c.sk, nullif(trim(c_name, ' '), ''), nullif(trim(cn.n_name, ' '), ''),
+       nullif(trim(r_name, ' '), ''), p.sk, nullif(trim(p_name, ' '), ''), s.sk, nullif(trim(s_name, ' '), ''),
+       nullif(trim(sn.n_name, ' '), ''), l_quantity, l_extendedprice * (1 - l_discount)
+FROM l LEFT JOIN orders ON o_orderkey = l_orderkey LEFT JOIN c ON c_custkey = o_custkey LEFT JOIN p ON p_partkey = l_partkey
+LEFT JOIN s ON s_suppkey = l_suppkey LEFT JOIN nation cn ON cn.n_nationkey = c_nationkey
+LEFT JOIN region ON r_regionkey = cn.n_regionkey LEFT JOIN nation sn ON sn.n_nationkey = s_nationkey
+"""

@@ -14,6 +14,10 @@ RAW_PRODUCTS = "raw_products"
 RAW_STORES = "raw_stores"
 RAW_SALES = "raw_sales"
 CUSTOMER_CHANGES = "customer_changes"
+# Address changes that arrive after their effective date.
+LATE_CHANGES = "late_changes"
+# Sales of tills that were offline: lines of comma-separated files.
+SALES_FILES = "sales_files"
 # A second delivery of entities, laid out like the first.
 LATER_CUSTOMERS = "later_customers"
 LATER_PRODUCTS = "later_products"

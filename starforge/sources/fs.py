@@ -87,3 +87,16 @@ def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
         fs.delete(p, False)
     if not fs.rename(tmp, p):
         raise OSError(f"cannot write {path}")
+
+
+def newest_record(spark: SparkSession, folder: str) -> str | None:
+    """The last text that :func:`add_record` stored in ``folder``, or None."""
+    names = list_files(spark, folder, ".json")
+    return read_text(spark, names[-1]) if names else None
+
+
+def add_record(spark: SparkSession, folder: str, text: str) -> None:
+    """Store a small text under the next number; readers see the one before until it is complete."""
+    names = list_files(spark, folder, ".json")
+    number = int(names[-1].rsplit("/", 1)[1][: -len(".json")]) + 1 if names else 1
+    write_text_atomic(spark, f"{folder}/{number:09d}.json", text)

@@ -65,14 +65,20 @@ class TableStore:
                 return path
         return None
 
+    def version(self, layer: str, name: str) -> str | None:
+        """The newest complete version of a table or partition set, or None."""
+        path = self.current_path(layer, name)
+        return self.partition_version(layer, name) or (path and path.rsplit("/", 1)[1])
+
     def exists(self, layer: str, name: str) -> bool:
         return self.current_path(layer, name) is not None
 
     def _schema_path(self, layer: str, name: str, version: str) -> str:
         return f"{self.table_dir(layer, name)}/_schemas/{version}.json"
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        path = self.current_path(layer, name)
+    def read(self, layer: str, name: str, version: str | None = None) -> DataFrame:
+        """The newest committed version of a table, or the given one."""
+        path = f"{self.table_dir(layer, name)}/{version}" if version else self.current_path(layer, name)
         if path is None:
             raise FileNotFoundError(f"no committed version of {layer}.{name} under {self.root}")
         return self._read_version(layer, name, path)
@@ -116,13 +122,13 @@ class TableStore:
         )
         return self._read_version(layer, name, path)
 
-    def data_path(self, layer: str, name: str) -> str | None:
-        """A path or glob of exactly the current version's files, for SQL; None without files."""
+    def data_path(self, layer: str, name: str, version: str | None = None) -> str | None:
+        """A path or glob of exactly the files of the newest or given version, for SQL; None without files."""
         folder = self.table_dir(layer, name)
-        parts = [p[len(folder) + 1 :] for p in sorted(self._manifest(layer, name)[1].values())]
-        if parts:
-            return f"{folder}/{{{','.join(parts)}}}"
-        return None if self.has_partitions(layer, name) else self.current_path(layer, name)
+        if not self.has_partitions(layer, name):
+            return f"{folder}/{version}" if version else self.current_path(layer, name)
+        parts = [p[len(folder) + 1 :] for p in sorted(self._manifest(layer, name, version)[1].values())]
+        return f"{folder}/{{{','.join(parts)}}}" if parts else None
 
     # partition sets ------------------------------------------------------------
 

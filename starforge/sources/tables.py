@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starforge.session import materialise
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -27,6 +28,10 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+#: Spark otherwise parses only the columns that a query reads, and overlooks malformed lines.
+_EVERY_FIELD = {"columnPruning": "false"}
+_BAD_LINE = "__bad_line"
+
 
 def read_table(
     spark: SparkSession,
@@ -35,11 +40,14 @@ def read_table(
     schema: StructType | str | None = None,
     null_values: Sequence[str] = (),
     null_token: str = "",
+    multi_line: bool = True,
 ) -> DataFrame:
     """A headered CSV folder, a Parquet folder or a catalog table as a DataFrame.
 
     CSV is read with the declared ``schema`` (no inference when given); extra
-    ``null_values`` become null in text columns.
+    ``null_values`` become null in text columns. A line with too few or too many fields, or with
+    a value that its column's type cannot hold, fails the read (see :func:`read_with_rejects`).
+    Where no value holds a line break, ``multi_line=False`` lets several tasks read one file.
     """
     if format == "table":
         return spark.table(source)
@@ -48,7 +56,8 @@ def read_table(
         return reader.parquet(source)
     if format != "csv":
         raise ValueError(f"unknown format {format!r}")
-    reader = spark.read.options(**CSV_OPTIONS).option("nullValue", null_token)
+    reader = spark.read.options(**CSV_OPTIONS, **_EVERY_FIELD).option("nullValue", null_token)
+    reader = reader.option("mode", "FAILFAST").option("multiLine", multi_line)
     reader = reader.schema(schema).option("enforceSchema", "false") if schema is not None else reader.option(
         "inferSchema", "true"
     )
@@ -64,6 +73,25 @@ def read_table(
     return df
 
 
+def read_with_rejects(
+    spark: SparkSession, source: str, schema: StructType | str, null_token: str = "", multi_line: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """The well-formed rows of a CSV folder, and its malformed lines as ``file_name`` and ``bad_line``.
+
+    The files are parsed once; both results read the stored rows.
+    """
+    declared = spark.createDataFrame([], schema).schema
+    reader = spark.read.options(**CSV_OPTIONS, **_EVERY_FIELD).option("nullValue", null_token)
+    reader = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", _BAD_LINE).option("multiLine", multi_line)
+    rows = reader.schema(StructType([*declared, *StructType.fromDDL(f"{_BAD_LINE} string")])).csv(source)
+    stored = materialise(rows.withColumn("file_name", F.col("_metadata.file_name")), "csv-rows")
+    bad = F.col(_BAD_LINE).isNotNull()
+    return (
+        stored.where(~bad).select(*declared.names),
+        stored.where(bad).select("file_name", F.col(_BAD_LINE).alias("bad_line")),
+    )
+
+
 def write_table(
     df: DataFrame,
     target: str,

@@ -13,7 +13,8 @@ from pyspark.sql import SparkSession
 
 TABLES = (
     "raw_customers", "raw_products", "raw_stores", "raw_sales", "customer_changes",
-    "later_customers", "later_products", "later_stores",
+    "later_customers", "later_products", "later_stores", "late_changes",
+    "customer", "supplier", "part", "orders", "lineitem", "nation", "region",
 )
 
 

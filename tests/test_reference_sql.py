@@ -74,6 +74,11 @@ PAIRS = {
     "warehouse_restart_after_failure": ref.WAREHOUSE_RESTART_AFTER_FAILURE,
     "fact_sales_upsert": ref.FACT_SALES_UPSERT,
     "scd2_insert_unknown_customers": ref.SCD2_INSERT_UNKNOWN_CUSTOMERS,
+    "scd2_late_changes": ref.SCD2_LATE_CHANGES,
+    "warehouse_late_changes": ref.WAREHOUSE_LATE_CHANGES,
+    "buyers_by_period": ref.BUYERS_BY_PERIOD,
+    "monthly_sales_vintages": ref.MONTHLY_SALES_VINTAGES,
+    "wholesale_warehouse": ref.WHOLESALE_WAREHOUSE,
     "delivery_order_keys": ref.DELIVERY_ORDER_KEYS,
     "customer_cohort_retention": ref.CUSTOMER_COHORT_RETENTION,
     "products_bought_together": ref.PRODUCTS_BOUGHT_TOGETHER,

@@ -49,13 +49,13 @@ def _write(folder, name, schema, rows):
     pq.write_table(table, os.path.join(folder, f"{name}.parquet"))
 
 
-def _sources(spark, customers, sales=SALES_ROWS):
+def _sources(spark, customers, sales=SALES_ROWS, changes=CHANGE_ROWS):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _write(folder, "raw_customers", CUSTOMERS, customers)
     _write(folder, "raw_products", PRODUCTS, [("P1", "Lamp", "Home", "10.00")])
     _write(folder, "raw_stores", STORES, [("S1", "Main", "Rome", "Lazio")])
     _write(folder, "raw_sales", SALES, sales)
-    _write(folder, "customer_changes", CHANGES, CHANGE_ROWS)
+    _write(folder, "customer_changes", CHANGES, changes)
     return Sources.load(spark, folder)
 
 
@@ -155,6 +155,54 @@ def test_a_broken_dimension_fails_the_integrity_check(spark):
         scd2.require_integrity(dim, "customer_id", "customer_sk")
 
 
+def test_a_change_that_arrives_late_gives_the_history_of_one_full_run(spark):
+    september = ("C4", "Bergen", "Vest", dt.date(2025, 9, 1), T(2025, 8, 20, tzinfo=UTC))
+    repeated = ("C4", "Bergen", "Vest", dt.date(2025, 10, 1), T(2025, 9, 20, tzinfo=UTC))
+    august = ("C4", "Nice", "Var", dt.date(2025, 2, 1), T(2025, 9, 25, tzinfo=UTC))
+    undone = ("C4", "Oslo", "Ost", dt.date(2025, 9, 1), T(2025, 9, 26, tzinfo=UTC))
+    runs = [[september, repeated], [august], [undone]]
+    wh, keys = WarehouseRun(spark, _target()), {}
+    for n, new in enumerate(runs):
+        wh.run(_sources(spark, BASE_CUSTOMERS, changes=new))
+        full = WarehouseRun(spark, _target())
+        full.run(_sources(spark, BASE_CUSTOMERS, changes=[c for r in runs[: n + 1] for c in r]), full_refresh=True)
+        dims = [w.tables()[("gold", "dim_customer")] for w in (wh, full)]
+        assert_same_rows(*[d.drop("customer_sk").collect() for d in dims], "versions")
+        assert_same_rows(wh.view().collect(), full.view().collect(), "sales view")
+        found = {(r.customer_id, r.effective_date): r.customer_sk for r in dims[0].collect()}
+        assert all(found.get(version, key) == key for version, key in keys.items())
+        keys |= found
+
+
+def test_readers_see_new_dimensions_only_with_the_sales_keyed_to_them(spark):
+    wh = WarehouseRun(spark, _target())
+    wh.run(_sources(spark, BASE_CUSTOMERS, changes=[]))
+    before = wh.view().collect()
+    with pytest.raises(StopRun):
+        wh.run(_sources(spark, BASE_CUSTOMERS), run_id="r2", until="changes")
+    assert wh.store.read("gold", "dim_customer").count() == 3
+    assert wh.tables()[("gold", "dim_customer")].count() == 2
+    assert_same_rows(wh.view().collect(), before, "view before the release")
+    wh.run(_sources(spark, BASE_CUSTOMERS), run_id="r2")
+    assert {r.sale_id: r.customer_city for r in wh.view().collect()}[4] == "Bergen"
+
+
+def test_several_current_rows_stop_the_job_that_would_publish_their_successor(spark):
+    # Made up: customer C1 has two current rows.
+    rows = [(k, "C1", "Rome", "Lazio", dt.date(2025, k, 1), dt.date(9999, 12, 31), True) for k in (1, 2)]
+    dim = spark.createDataFrame(rows, "customer_sk long, customer_id string, city string, state string, "
+                                "effective_date date, expiry_date date, is_current boolean")
+    feed = spark.createDataFrame([("C2", "Oslo", "Ost", dt.date(2025, 3, 1), T(2025, 2, 1))],
+                                 "customer_id string, city string, state string, change_date date, received_at timestamp")
+    keys = ("customer_id", "customer_sk", ["city", "state"])
+    with pytest.raises(Exception, match="several current rows for customer_id C1"):
+        scd2.apply_changes(dim, scd2.clean_change_feed(feed, "customer_id", keys[2]), *keys)[0].collect()
+    for named in ("C1", "C2"):
+        entities = spark.createDataFrame([(named,)], "customer_id string")
+        with pytest.raises(Exception, match="several current rows for customer_id C1"):
+            scd2.correct_history(dim, feed, entities, *keys).collect()
+
+
 def test_a_later_session_reads_stored_tables_by_name(spark):
     wh = WarehouseRun(spark, _target())
     sources = _sources(spark, BASE_CUSTOMERS + [NEW_CUSTOMER])
