@@ -69,7 +69,7 @@ def duplicate_keys(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def column_profile(df: DataFrame, table_name: str, spec: TableSpec | None = None) -> DataFrame:
-    """Rows, nulls, blanks, invalid and distinct values for every column of a raw table."""
+    """Rows, nulls, blanks, invalid and distinct values for every column of a raw table, also an empty one."""
     dtypes = dict(df.dtypes)
     kinds = dict(spec.columns) if spec else {}
     entries = []
@@ -98,10 +98,11 @@ def column_profile(df: DataFrame, table_name: str, spec: TableSpec | None = None
         F.sum("invalid_n").alias("invalid"),
         F.count("value").alias("distinct_values"),
     )
-    return profile.select(
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    return names.join(profile, "column_name", "left").select(
         F.lit(table_name).alias("table_name"),
         "column_name",
-        *[F.col(c).cast("long").alias(c) for c in ("rows", "nulls", "blanks", "invalid", "distinct_values")],
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("rows", "nulls", "blanks", "invalid", "distinct_values")],
     )
 
 

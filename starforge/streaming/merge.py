@@ -32,18 +32,27 @@ def with_bucket(df: DataFrame, key: str, buckets: int = DEFAULT_BUCKETS) -> Data
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
 
 
-def _version_before(store: TableStore, layer: str, name: str, batch_id: int) -> str | None:
+def version_before(store: TableStore, layer: str, name: str, batch_id: int) -> str | None:
     """The version that was current when this batch of this stream was first merged."""
     # Spark keeps a stream's id in its checkpoint; another stream counts its batches anew.
     stream = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "direct"
     record = f"{store.table_dir(layer, name)}/_batches/{stream}-{batch_id}"
     known = fs.read_text(store.spark, record)
     if known is None:
-        known = store.partition_version(layer, name) or ""
+        known = store.version(layer, name) or ""
         fs.write_text_atomic(store.spark, record, known)
     return known or None
 
 
+def _buckets_of(store: TableStore, layer: str, name: str, buckets: int) -> int:
+    """The number of buckets that the table was created with; ``buckets`` creates it."""
+    folder = f"{store.table_dir(layer, name)}/_buckets"
+    known = fs.newest_record(store.spark, folder)
+    if known is None:
+        fs.add_record(store.spark, folder, str(buckets))
+    return int(known or buckets)
+
+
 def merge_by_key(
     store: TableStore,
     layer: str,
@@ -56,9 +65,11 @@ def merge_by_key(
 ) -> tuple[DataFrame, DataFrame]:
     """Merge the batch ``updates`` into the bucketed table ``layer.name``.
 
-    Returns the stored rows of the batch's keys before and after the merge.
+    Returns the stored rows of the batch's keys before and after the merge. ``buckets`` counts for
+    a new table; a table keeps the number it was created with.
     """
-    base = _version_before(store, layer, name, batch_id)
+    buckets = _buckets_of(store, layer, name, buckets)
+    base = version_before(store, layer, name, batch_id)
     updates = materialise(with_bucket(first_per_key(updates, [key], order), key, buckets), f"updates-{name}")
     touched = [str(r[0]) for r in updates.select(BUCKET).distinct().collect()]
     if base is None:

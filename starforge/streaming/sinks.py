@@ -3,14 +3,15 @@
 Each job reads a folder of Parquet files as a stream with a declared schema
 and processes micro-batches with ``foreachBatch``. Spark's checkpoint records
 the offsets of every batch, and each sink is idempotent: it merges the batch
-into a stored state under an order-independent rule and recomputes only the
-report rows the batch touches, so a batch replayed after a failure changes
+into a stored state under an order-independent rule and changes its report
+by the difference, so a batch replayed after a failure changes
 nothing, and the final tables do not depend on how the feed was split.
 """
 
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +27,11 @@ from pyspark.sql.types import (
 from starforge import retail
 from starforge.operators import scd2
 from starforge.operators.clean import typed_rows
-from starforge.operators.kpis import money_sum
 from starforge.operators.loads import hourly_volume, is_late
 from starforge.sources import fs
 from starforge.sources.store import TableStore
 from starforge.session import materialise
-from starforge.streaming.merge import BUCKET, DEFAULT_BUCKETS, merge_by_key
+from starforge.streaming.merge import BUCKET, DEFAULT_BUCKETS, merge_by_key, version_before
 
 RAW_SALES_SCHEMA = StructType(
     [
@@ -121,51 +121,58 @@ class SilverSalesSink:
         return self.store.read_partitions("silver", "sales").drop(BUCKET)
 
 
-class _TouchedGroupsSink(SilverSalesSink):
-    """Merge into silver sales, then recompute the report rows of the groups the batch touched."""
+class _TotalsSink(SilverSalesSink):
+    """Merge into silver sales, and keep totals per group current by what the merge changed.
 
-    report = "report"
+    The rows that a batch replaced are taken from the totals and the rows it stored are added, so
+    a batch reads neither other sales nor their groups. A batch starts from the totals of the
+    version recorded under its id; one that is replayed after a failure gives the same totals again.
+    """
 
-    def group_of(self, rows: DataFrame, keep: bool = False) -> DataFrame:
-        """The report group of each row as ``__group`` (all columns kept with ``keep``)."""
-        raise NotImplementedError
+    report: str
+    group: str
+    count: str
 
-    def compute(self, rows: DataFrame) -> DataFrame:
+    def group_of(self, rows: DataFrame) -> DataFrame:
+        """The rows that count, with their report group in the column ``group``."""
         raise NotImplementedError
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        base = version_before(self.store, "gold", self.report, batch_id)
         before, after = self.merge(batch, batch_id)
         self.side_output(batch, batch_id)
-        touched = materialise(self.group_of(before).unionByName(self.group_of(after)).distinct(), "touched")
-        state = self.group_of(self.table(), keep=True)
-        fresh = self.compute(_semi(state, touched, "__group", "__group"))
-        if self.store.exists("gold", self.report):
-            old = self.store.read("gold", self.report)
-            fresh = _anti(old, touched, self.group_column, "__group").unionByName(fresh)
-        self.store.publish(fresh, "gold", self.report)
+        parts = [self._signed(before, -1), self._signed(after, 1)]
+        if base is not None:
+            parts.append(self.store.read("gold", self.report, base))
+        totals = reduce(DataFrame.unionByName, parts).groupBy(self.group).agg(
+            F.sum(self.count).alias(self.count), F.sum("priced").alias("priced"),
+            F.sum("total_sales").cast("decimal(38,2)").alias("total_sales"),
+        )
+        self.store.publish(totals.where(F.col(self.count) > 0), "gold", self.report)
+
+    def _signed(self, rows: DataFrame, sign: int) -> DataFrame:
+        amount = F.coalesce(F.col("sales_amount"), F.lit(0)).cast("decimal(38,2)")
+        return self.group_of(rows).groupBy(self.group).agg(
+            (sign * F.count(F.lit(1))).alias(self.count), (sign * F.count("sales_amount")).alias("priced"),
+            (sign * F.sum(amount)).cast("decimal(38,2)").alias("total_sales"),
+        )
 
     def side_output(self, batch: DataFrame, batch_id: int) -> None:
         return None
 
     def result(self) -> DataFrame:
-        return self.store.read("gold", self.report)
+        """One row per group with a sale; the total is null where no sale has an amount."""
+        total = F.when(F.col("priced") > 0, F.col("total_sales")).alias("total_sales")
+        return self.store.read("gold", self.report).select(self.group, self.count, total)
 
 
-class DailyOnTimeSink(_TouchedGroupsSink):
+class DailyOnTimeSink(_TotalsSink):
     """Daily revenue of sales that arrived on time; later rows go to a side table."""
 
-    report = "daily_on_time_sales"
-    group_column = "sale_date"
-
-    def group_of(self, rows: DataFrame, keep: bool = False) -> DataFrame:
-        g = rows.withColumn("__group", F.col("sale_date"))
-        return g if keep else g.select("__group")
+    report, group, count = "daily_on_time_sales", "sale_date", "sales"
 
-    def compute(self, rows: DataFrame) -> DataFrame:
-        on_time = rows.where(~is_late(F.col("sale_date"), F.col("loaded_at")) & F.col("sale_date").isNotNull())
-        return on_time.groupBy("sale_date").agg(
-            F.count(F.lit(1)).alias("sales"), money_sum("sales_amount").alias("total_sales")
-        )
+    def group_of(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~is_late(F.col("sale_date"), F.col("loaded_at")) & F.col("sale_date").isNotNull())
 
     def side_output(self, batch: DataFrame, batch_id: int) -> None:
         cleaned = clean_sales_batch(batch)
@@ -176,45 +183,31 @@ class DailyOnTimeSink(_TouchedGroupsSink):
         return self.store.read("silver", "late_sales")
 
 
-class StoreStateTotalsSink(_TouchedGroupsSink):
-    """Running revenue per store state, one row per state, republished after every batch."""
+class StoreStateTotalsSink(_TotalsSink):
+    """Running revenue per store state."""
 
-    report = "store_state_totals"
-    group_column = "store_state"
+    report, group, count = "store_state_totals", "store_state", "transactions"
 
     def __init__(self, store: TableStore, stores: DataFrame, buckets: int = DEFAULT_BUCKETS):
         super().__init__(store, buckets)
         self.stores = stores.select("store_id", F.col("state").alias("store_state"))
 
-    def group_of(self, rows: DataFrame, keep: bool = False) -> DataFrame:
-        g = rows.join(self.stores, "store_id", "left").withColumn("__group", F.col("store_state"))
-        return g if keep else g.select("__group")
+    def group_of(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.stores, "store_id", "left")
 
-    def compute(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("store_state").agg(
-            F.count(F.lit(1)).alias("transactions"), money_sum("sales_amount").alias("total_sales")
-        )
 
+class MonthlyRestatementSink(_TotalsSink):
+    """Monthly sales, restated for the months that a load batch touches."""
 
-class MonthlyRestatementSink(_TouchedGroupsSink):
-    """Monthly sales restated only for the months a load batch touches."""
+    report, group, count = "monthly_sales", "month", "transactions"
 
-    report = "monthly_sales"
-    group_column = "month"
-
-    def group_of(self, rows: DataFrame, keep: bool = False) -> DataFrame:
-        g = rows.withColumn("__group", F.trunc("sale_date", "month"))
-        return g if keep else g.select("__group")
-
-    def compute(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(F.col("__group").alias("month")).agg(
-            F.count(F.lit(1)).alias("transactions"), money_sum("sales_amount").alias("total_sales")
-        )
+    def group_of(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("month", F.trunc("sale_date", "month"))
 
     def side_output(self, batch: DataFrame, batch_id: int) -> None:
         last = batch.agg(F.max("loaded_at")).first()[0]
         record = {"batch_id": batch_id, "loaded_until": last.isoformat() if last else None}
-        fs.write_text_atomic(self.store.spark, f"{self.store.root}/_state/last_batch.json", json.dumps(record))
+        fs.add_record(self.store.spark, f"{self.store.root}/_state/last_batch", json.dumps(record))
 
 
 class HourlyLoadSink:
@@ -272,10 +265,10 @@ class ChangeFeedSink:
 
     @property
     def _state_path(self) -> str:
-        return f"{self.store.root}/_state/changes.json"
+        return f"{self.store.root}/_state/changes"
 
     def _state(self) -> dict:
-        text = fs.read_text(self.spark, self._state_path)
+        text = fs.newest_record(self.spark, self._state_path)
         return json.loads(text) if text else {}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -284,7 +277,7 @@ class ChangeFeedSink:
         newest = batch.agg(F.max("received_at")).first()[0]
         seen = max([v for v in (state.get("received_until"), newest.isoformat() if newest else None) if v], default=None)
         state["received_until"] = seen
-        fs.write_text_atomic(self.spark, self._state_path, json.dumps(state))
+        fs.add_record(self.spark, self._state_path, json.dumps(state))
         if seen is not None:
             self._apply(until=seen)
 
@@ -303,7 +296,7 @@ class ChangeFeedSink:
         new_dim, _ = scd2.apply_changes(dim, counted, "customer_id", "customer_sk", retail.CUSTOMER_TRACKED)
         self.store.publish(new_dim, "gold", "dim_customer")
         state["applied_until"] = last.isoformat()
-        fs.write_text_atomic(self.spark, self._state_path, json.dumps(state))
+        fs.add_record(self.spark, self._state_path, json.dumps(state))
 
     def finish(self) -> DataFrame:
         """Apply every pending date (the feed is complete) and return the dimension."""

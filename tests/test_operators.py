@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starforge import retail
 from starforge.functions.parsing import clean_text, parse_date, parse_long, parse_money
+from starforge.operators.quality import column_profile
 from starforge.operators import kpis, scd2
 from starforge.operators.clean import clean_table, reject_reasons
 from starforge.operators.dimensions import build_dimension, extend_dimension
@@ -225,3 +226,9 @@ def test_clean_table_can_raise_on_bad_values(spark):
         clean_table(raw, retail.PRODUCTS, on_error="raise")
     lenient = {r.product_id: r.price for r in clean_table(raw, retail.PRODUCTS).collect()}
     assert lenient == {"P1": None, "P2": M("12.50")}
+
+
+def test_an_empty_table_has_a_profile(spark):
+    empty = spark.createDataFrame([], "a string, b long")
+    rows = column_profile(empty, "nothing").collect()
+    assert sorted(map(tuple, rows)) == [("nothing", "a", 0, 0, 0, 0, 0), ("nothing", "b", 0, 0, 0, 0, 0)]

@@ -116,6 +116,16 @@ def test_a_batch_replayed_after_its_merge_still_restates_the_month_a_sale_left(s
     assert stopped_and_replayed(states) == {("NY", 2, 24.5)}
 
 
+def test_a_restarted_stream_keeps_the_buckets_of_its_table(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    for batch_id, (rows, buckets) in enumerate(zip(BATCHES, (4, 64, 7))):
+        SilverSalesSink(store, buckets)(spark.createDataFrame(rows, RAW_SALES_SCHEMA), batch_id)
+    assert_same_rows(
+        SilverSalesSink(store).table().select("sale_id", "quantity").collect(),
+        clean_table(_all_rows(spark), retail.SALES).select("sale_id", "quantity").collect(), "silver",
+    )
+
+
 def test_a_table_streams_in_loads_by_arrival(spark):
     seen = []
 
