@@ -11,6 +11,7 @@ a bounded number of texts per language.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -34,7 +35,7 @@ _SCALE = 10.0
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
     """Lower-case code point of each letter, 32 for every other character."""
-    plain = [chr(c) for c in range(0x20000)]
+    plain = [chr(c) for c in range(sys.maxunicode + 1)]
     return np.array([ord(c.lower()[0]) if c.isalpha() else 32 for c in plain], np.uint32)
 
 

@@ -110,7 +110,8 @@ def _remove(spark: SparkSession, folder: str) -> None:
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` without near-duplicates: one document of each group stays.
 
-    Rows that repeat an id are one document, of which one row stays. Rows without an id all stay.
+    Of rows that repeat an id and its text one stays. Rows that share an id but not their text all
+    stay if one of them does, so no document is lost to another's number. Rows without an id all stay.
     Takes the options of ``near_duplicates``.
     """
     found, folder = _resolved(docs, doc_id, text, **options)
@@ -118,7 +119,8 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     kept = materialise(kept.distinct(), "kept")
     _remove(docs.sparkSession, folder)
     named = docs.join(kept.hint("merge"), F.col(f"`{doc_id}`") == F.col("__kept"), "left_semi")
-    return named.dropDuplicates([doc_id]).unionByName(docs.where(F.col(f"`{doc_id}`").isNull()))
+    single = named.withColumn("__text", F.xxhash64(F.col(f"`{text}`"))).dropDuplicates([doc_id, "__text"]).drop("__text")
+    return single.unionByName(docs.where(F.col(f"`{doc_id}`").isNull()))
 
 
 def _units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

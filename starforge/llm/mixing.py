@@ -3,7 +3,9 @@
 Sizes are summed per source, weights turn into a target per source, and each document is taken
 ``floor(rate)`` times plus once more with the probability of the remaining fraction. The coin is
 a hash of a seed, the document's id and its text, so a rerun or a retried task takes the same
-documents. Everything is built-in Spark functions.
+documents. A source of few or very uneven documents can miss its target by chance, so one pass adds
+up what each of several fixed seeds would take, and every source uses its best one. Everything is
+built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from starforge.session import materialise
 WEIGHTS = (5.0, 2.0, 1.0)
 VOLUME = 1.5
 MOST_REPEATS = 2.0
+SEEDS = 16
 
 
 def word_count(text: Column | str) -> Column:
@@ -78,15 +81,9 @@ def plan_copies(
     A null text has size 0 and a null source is a source of its own. Repeated rows share one coin,
     so all of them are taken equally often. An empty table gives no rows.
     """
-    sized = docs.select(
-        F.col(f"`{doc_id}`").alias("doc_id"),
-        F.col(f"`{source}`").alias("source"),
-        F.xxhash64(F.col(f"`{text}`")).alias("text_key"),
-        word_count(F.col(f"`{text}`")).alias("size"),
-    )
-    sized = materialise(sized, "sizes")
-    rates = _rates(sized, weights, volume, most_repeats)
-    copies = _copies(F.xxhash64(F.lit(seed), "doc_id", "text_key"))
+    sized = _sized(docs, doc_id, text, source)
+    rates = _rates(sized, weights, volume, most_repeats, seed)
+    copies = _copies(F.col("__seed"), F.col("doc_id"), F.col("text_key"))
     return sized.join(rates, F.col("source").eqNullSafe(F.col("__source"))).select(
         "doc_id", "text_key", "size", "source_size", "target", copies.cast("long").alias("copies")
     )
@@ -107,23 +104,40 @@ def mix(
     The rates of all sources are computed first; the rows then stream through one join with that
     small table.
     """
-    sized = docs.select(F.col(f"`{source}`").alias("source"), word_count(F.col(f"`{text}`")).alias("size"))
-    rates = _rates(sized, weights, volume, most_repeats).select("__source", "__rate")
-    coin = F.xxhash64(F.lit(seed), F.col(f"`{doc_id}`"), F.xxhash64(F.col(f"`{text}`")))
+    sized = _sized(docs, doc_id, text, source)
+    rates = _rates(sized, weights, volume, most_repeats, seed).select("__source", "__rate", "__seed")
+    copies = _copies(F.col("__seed"), F.col(f"`{doc_id}`"), F.xxhash64(F.col(f"`{text}`")))
     taken = docs.join(rates, F.col(f"`{source}`").eqNullSafe(F.col("__source")))
-    repeated = taken.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), _copies(coin))))
+    repeated = taken.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), copies)))
     return repeated.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
-def _rates(sized: DataFrame, weights: Sequence[float], volume: float, most_repeats: float) -> DataFrame:
-    """The targets as a stored table, with the rate at which each source's documents are taken."""
+def _sized(docs: DataFrame, doc_id: str, text: str, source: str) -> DataFrame:
+    sized = docs.select(
+        F.col(f"`{doc_id}`").alias("doc_id"),
+        F.col(f"`{source}`").alias("source"),
+        F.xxhash64(F.col(f"`{text}`")).alias("text_key"),
+        word_count(F.col(f"`{text}`")).alias("size"),
+    )
+    return materialise(sized, "sizes")
+
+
+def _rates(sized: DataFrame, weights: Sequence[float], volume: float, most_repeats: float, seed: int) -> DataFrame:
+    """The targets as a stored table, with the rate and the seed by which each source's documents are taken."""
     rate = F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(most_repeats))))
     targets = source_targets(sized, weights, volume, most_repeats).withColumnRenamed("source", "__source")
-    return materialise(targets.withColumn("__rate", F.coalesce(rate, F.lit(0.0))), "targets")
+    targets = materialise(targets.withColumn("__rate", F.coalesce(rate, F.lit(0.0))), "targets")
+    seeds = [F.lit(seed + k).cast("long") for k in range(SEEDS)]
+    taken = [F.sum(F.col("size") * _copies(s, F.col("doc_id"), F.col("text_key"))) for s in seeds]
+    tried = sized.join(targets, F.col("source").eqNullSafe(F.col("__source"))).groupBy(*targets.columns).agg(
+        F.array(*taken).alias("taken")
+    )
+    missed = [F.struct(F.abs(F.col("taken")[k] - F.col("target")).alias("by"), s.alias("seed")) for k, s in enumerate(seeds)]
+    return materialise(tried.withColumn("__seed", F.array_min(F.array(*missed))["seed"]).drop("taken"), "rates")
 
 
-def _copies(coin: Column) -> Column:
+def _copies(seed: Column, doc_id: Column, text_key: Column) -> Column:
     """``__rate`` rounded down, plus one if a hash falls into the remaining fraction."""
-    drawn = F.pmod(coin, F.lit(1 << 52)) / F.lit(float(1 << 52))
+    drawn = F.pmod(F.xxhash64(seed, doc_id, text_key), F.lit(1 << 52)) / F.lit(float(1 << 52))
     whole = F.floor("__rate")
     return (whole + (drawn < F.col("__rate") - whole).cast("long")).cast("int")

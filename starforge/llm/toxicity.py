@@ -13,9 +13,11 @@ texts reach the driver.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 from math import exp, log
 
 import pyarrow as pa
@@ -84,7 +86,10 @@ class Lexicon:
                 excused.append((end - size, end))
             else:
                 hits[end - size] = weight  # a longer entry of the same word comes later
-        total = sum(w for at, w in hits.items() if not any(a <= at < b for a, b in excused))
+        excused.sort()
+        starts, ends = [a for a, _ in excused], list(accumulate((b for _, b in excused), max))
+        # A hit counts unless the exceptions that start before it reach beyond it.
+        total = sum(w for at, w in hits.items() if not (k := bisect_right(starts, at)) or ends[k - 1] <= at)
         return total / log(3 + folded.count(" ")) if total else 0.0
 
     def probability(self, density: float) -> float:
@@ -130,6 +135,8 @@ def learn_lexicon(
     marks = marks.agg(F.min(f"`{label}`").alias("y"), F.max(f"`{label}`").alias("z")).where("y = z").drop("z")
     chosen = [marks.where(F.col("y") == y).orderBy(F.xxhash64("marked"), "marked").limit(per_class) for y in (0, 1)]
     chosen = materialise(chosen[0].unionByName(chosen[1]), "labels")
+    # What one sampled label stands for: the sample may hold another share of toxic texts than the table.
+    weight = {r.y: r["count"] / min(r["count"], per_class) for r in marks.groupBy("y").count().collect()}
     # At most 2 * per_class ids: small enough to send to every executor.
     sample = docs.select(F.col(f"`{doc_id}`").alias("marked"), F.col(f"`{text}`").alias("text")).join(
         F.broadcast(chosen), "marked"
@@ -146,7 +153,8 @@ def learn_lexicon(
     }
     odds = {e: w for e, w in odds.items() if w >= _LEAST_ODDS}
     settings = {r.entry: r.n for r in _settings(sample.where("y = 1"), frozenset(odds)).collect()}
-    enough = log(_CHANCE) / log((n.get(1, 0) + 1) / (sum(n.values()) + 2))
+    all_texts = {y: k * weight[y] for y, k in n.items()}
+    enough = log(_CHANCE) / log((all_texts.get(1, 0) + 1) / (sum(all_texts.values()) + 2))
     # Of the beginnings of one word, the longest that is about as frequent as the shortest.
     entries: dict[str, float] = {}
     covered: dict[str, int] = {}
@@ -157,7 +165,7 @@ def learn_lexicon(
         for k in range(_SHORTEST, len(entry)):
             covered[entry[:k]] = max(covered.get(entry[:k], 0), often)
     lexicon = Lexicon(entries, frozenset(fold(e).strip() for e in exceptions))
-    return _calibrated(_with_exceptions(lexicon, sample), sample)
+    return _calibrated(_with_exceptions(lexicon, sample), sample, weight)
 
 
 def _words(text: str) -> list[str]:
@@ -219,8 +227,11 @@ def _with_exceptions(lexicon: Lexicon, sample: DataFrame) -> Lexicon:
     return replace(lexicon, exceptions=lexicon.exceptions | {r.entry for r in harmless.collect()})
 
 
-def _calibrated(lexicon: Lexicon, sample: DataFrame) -> Lexicon:
-    """Fit the logistic curve to the sample's densities, with a small penalty on the slope."""
+def _calibrated(lexicon: Lexicon, sample: DataFrame, weight: dict[int, float]) -> Lexicon:
+    """Fit the logistic curve to the sample's densities, with a small penalty on the slope.
+
+    Each text counts by the ``weight`` of its class, so the scores fit the whole table.
+    """
 
     def densities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = lexicon.automaton()
@@ -229,15 +240,16 @@ def _calibrated(lexicon: Lexicon, sample: DataFrame) -> Lexicon:
             yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int32()), pa.array(x, pa.float64())], names=["y", "x"])
 
     points = sample.select("y", "text").mapInArrow(densities, "y int, x double").groupBy("x", "y").count().collect()
-    a, b, total = lexicon.slope, lexicon.intercept, sum(p["count"] for p in points)
+    points = [(p["x"], p["y"], p["count"] * weight[p["y"]]) for p in points]
+    a, b, total = lexicon.slope, lexicon.intercept, sum(n for _, _, n in points)
     if not total or not lexicon.weights:
         return lexicon
     for _ in range(50):
         ga, gb, haa, hab, hbb = 1e-3 * a * total, 0.0, 1e-3 * total, 0.0, 1e-6 * total
-        for p in points:
-            q = 1 / (1 + exp(-max(-500.0, min(500.0, a * p["x"] + b))))
-            g, h = p["count"] * (q - p["y"]), p["count"] * max(q * (1 - q), 1e-9)
-            ga, gb, haa, hab, hbb = ga + g * p["x"], gb + g, haa + h * p["x"] ** 2, hab + h * p["x"], hbb + h
+        for x, y, n in points:
+            q = 1 / (1 + exp(-max(-500.0, min(500.0, a * x + b))))
+            g, h = n * (q - y), n * max(q * (1 - q), 1e-9)
+            ga, gb, haa, hab, hbb = ga + g * x, gb + g, haa + h * x**2, hab + h * x, hbb + h
         det = haa * hbb - hab * hab
         step = ((hbb * ga - hab * gb) / det, (haa * gb - hab * ga) / det)
         size = max(1.0, abs(step[0]), abs(step[1]))

@@ -71,18 +71,21 @@ def test_source_mix(spark, folder):
     found = jobs.source_mix(spark, data_dir(folder)).collect()
     assert len(found) == len(docs)
     assert sorted(found) == sorted(jobs.source_mix(spark, data_dir(folder)).collect())
-    sizes, taken = Counter(), Counter()
+    sizes, taken, largest = Counter(), Counter(), Counter()
     for r in found:
         doc = docs[r.doc_id]
         assert r.size == len(re.findall(r"[^\x20\x09-\x0D]+", doc.text or ""))
         assert r.taken in (0, r.size, 2 * r.size)
         sizes[doc.source] += r.size
         taken[doc.source] += r.taken
+        largest[doc.source] = max(largest[doc.source], r.size)
     targets = plain_targets(dict(sizes))
     for r in found:
         assert r.source_size == sizes[docs[r.doc_id].source]
         assert r.target == pytest.approx(targets[docs[r.doc_id].source])
     assert sum(taken.values()) == pytest.approx(sum(targets.values()), rel=0.1)
+    for source, target in targets.items():
+        assert abs(taken[source] - target) <= 0.05 * target + largest[source] / 2
 
 
 def test_mix_repeats_rows_and_copes_with_odd_sources(spark):

@@ -199,6 +199,15 @@ def test_toxicity_of_held_out_documents(spark):
     assert sum(clean) <= 0.02 * len(clean)
 
 
+def test_toxicity_depends_little_on_the_size_of_the_sample(spark):
+    docs = documents(spark, SMALL)
+    labels = jobs.learning_labels(spark, data_dir(SMALL))
+    scores = [
+        toxicity.learn_lexicon(docs, labels, per_class=n).probability(0.0) for n in (toxicity.SAMPLE_PER_CLASS, 150)
+    ]
+    assert max(scores) < 0.1 and abs(scores[0] - scores[1]) < 0.05
+
+
 def test_lexicon_folds_disguises_and_heeds_exceptions(spark):
     # A made-up lexicon: disguised spellings count, exception phrases do not.
     lexicon = toxicity.Lexicon({toxicity.fold("idiot").strip(): 9.0, "foo": 5.0}, frozenset(["foo flghters"]), 2.0, -3.0)
