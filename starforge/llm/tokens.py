@@ -10,7 +10,7 @@ from sys import byteorder
 
 import regex
 
-_MOST_PIECES = 800_000
+_MOST_PIECES = 400_000
 #: How byte-level tokenizers split texts: contractions, letters, digits, signs, white space. The
 #: last white-space character before a word is a piece of its own.
 _PIECES = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
