@@ -27,6 +27,7 @@ from starforge.operators.facts import Lookup, build_fact, star_view
 from starforge.operators.forecast import forecast_next_quarter
 from starforge.operators.keys import assign_surrogate_keys, delivery_order_keys as keys_in_delivery_order
 from starforge.operators.loads import late_arrivals, reconcile_loads, sales_vintages
+from starforge.operators.propensity import purchase_probability
 from starforge.operators.quality import change_feed_checks, duplicate_keys, orphan_report, profile_tables, rejects
 from starforge.operators.segments import rfm_segments
 from starforge.operators.synth import synthesize_sales
@@ -444,6 +445,14 @@ def monthly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast_next_quarter(_view(spark, source_dir, PRODUCT))
 
 
+PROPENSITY_DATE = dt.date(2026, 7, 1)
+
+
+def purchase_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each customer is to buy within 90 days, from sales before that date."""
+    return purchase_probability(_view(spark, source_dir, CUSTOMER), PROPENSITY_DATE)
+
+
 # Sources and sinks --------------------------------------------------------------
 
 
