@@ -240,3 +240,31 @@ def test_license_wording_and_odd_rows(spark):
     assert texts[0][found[0].start : found[0].end].startswith("Permission is hereby")
     assert Counter(r.license for r in found[1:]) == {"MIT": 300, "CC-BY-NC-4.0": 300}
     assert licenses.find_notices(docs.limit(0)).count() == 0
+
+
+def test_license_names_are_right_or_absent():
+    # Made-up sentences around real licence names.
+    templates = tuple(licenses.NOTICES.items())
+    expected = {
+        "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
+        "Licensed under CC BY 4.0.": ["CC-BY-4.0"],
+        "Licensed under CC BY 2.5.": [],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.":
+            ["CC-BY-NC-4.0-text"],
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.":
+            ["CC-BY-ND-4.0-text"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This work is licensed under the GNU Lesser General Public License, version 3.": ["LGPL-3.0"],
+        "This work is licensed under the GNU Library General Public License, version 2.": [],
+        "Licensed under the Apache License, Version 1.1.": ["Apache-1.1"],
+        "Licensed under the Apache License, Version 1.0.": [],
+        "It is licensed under the BSD 3-Clause License.": ["BSD-3-Clause"],
+        "It is licensed under the ISC License.": ["ISC"],
+        "Released under the MIT License. Licensed under the Apache License, Version 2.0. Licensed under CC BY-SA 4.0.":
+            ["MIT", "Apache-2.0", "CC-BY-SA-4.0"],
+    }
+    found = {text: [n["license"] for n in licenses.notices(text, templates)] for text in expected}
+    assert found == expected
+    for name, text in templates:
+        around = f"The authors wrote this page in May. {text} The rest of the page follows here."
+        assert [(n["license"], n["n_different"]) for n in licenses.notices(around, templates)] == [(name, 0)]
