@@ -67,13 +67,18 @@ def assign_surrogate_keys(
 
 
 def delivery_order_keys(delivered: DataFrame, key: str, name: str) -> DataFrame:
-    """Number the ids of delivered Parquet files 1, 2, … by the first row that carries each.
+    """Number the ids of delivered CSV or Parquet files 1, 2, … by the first row that carries each.
 
     Files count in ascending order of path, rows in their stored order, however Spark splits the
     files. Ids are trimmed; null and blank ones are skipped. Rows added at the end of a delivery
     leave earlier keys as they are. Columns: ``key`` and ``name``.
     """
-    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    # A task reads each of its blocks from start to end, so within a block its row ids ascend.
+    place = F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+    )
     rows = delivered.select(clean_text(key).alias(key), place.alias("place")).where(F.col(key).isNotNull())
     first = rows.groupBy(key).agg(F.min("place").alias("place")).select(key, "place.*")
-    return assign_surrogate_keys(first, ["file", "row"], name).select(key, name)
+    return assign_surrogate_keys(first, ["file", "block", "row"], name).select(key, name)

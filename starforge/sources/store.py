@@ -22,14 +22,17 @@ becomes empty simply drops out of the manifest.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starforge.sources import fs
 
+log = logging.getLogger(__name__)
+
 SUCCESS = "_SUCCESS"
 PART = "__part"
 NULL_PART = "null"
@@ -101,17 +104,42 @@ class TableStore:
         # The schema is recorded first, so even a version without rows reads back typed.
         ordered = df.select(*[c for c in df.columns if c not in partition_by], *partition_by)
         fs.write_text_atomic(self.spark, self._schema_path(layer, name, version), ordered.schema.json())
-        writer = ordered.write.mode("errorifexists").option("compression", "snappy")
+        counted = Observation()
+        rows = ordered.observe(counted, F.count(F.lit(1)).alias("rows"))
+        writer = rows.write.mode("errorifexists").option("compression", "snappy")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        # Spark may report nothing where it finds while running that there is nothing to write.
+        n = counted.get.get("rows")
+        if n is not None:
+            fs.write_text_atomic(self.spark, self._count_path(layer, name, version), str(n))
+        log.info("%s.%s %s: %d rows", layer, name, version, n or 0)
         return self._read_version(layer, name, path)
 
+    def _count_path(self, layer: str, name: str, version: str) -> str:
+        return f"{self.table_dir(layer, name)}/_counts/{version}.txt"
+
+    def row_count(self, layer: str, name: str, version: str | None = None) -> int:
+        """Rows of the newest or given version of a table, as counted while it was written.
+
+        Versions whose partitions were replaced later, or whose count was not stored before a run
+        stopped, are counted now.
+        """
+        version = version or self.version(layer, name)
+        path = version and self._count_path(layer, name, version)
+        text = path and not fs.exists(self.spark, f"{path}.replaced") and fs.read_text(self.spark, path)
+        return int(text) if text else self.read(layer, name, version).count()
+
     def replace_partitions(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str]) -> DataFrame:
         """Overwrite, in the current version, exactly the partitions present in ``df``."""
         path = self.current_path(layer, name)
         if path is None:
             return self.publish(df, layer, name, partition_by)
+        # The stored count no longer holds, whether or not the write below completes.
+        replaced = self._count_path(layer, name, path.rsplit("/", 1)[1]) + ".replaced"
+        if not fs.exists(self.spark, replaced):
+            fs.write_text_atomic(self.spark, replaced, "")
         df = df.select(*[c for c in df.columns if c not in partition_by], *partition_by)
         (
             df.write.mode("overwrite")

@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 
+from starforge.operators.keys import delivery_order_keys
 from starforge.plans import jobs
 from starforge.session import new_work_dir
 from starforge.sources.lines import MalformedLines, load_lines, read_lines
@@ -86,3 +87,24 @@ def test_malformed_csv_fails_or_is_set_aside(spark, line):
         good, rejects = read_with_rejects(spark, folder, schema, multi_line=multi_line)
         assert sorted(map(tuple, good.collect())) == [(1, "a"), (2, "b")]
         assert [tuple(r) for r in rejects.collect()] == [("a.csv", line)]
+
+
+def test_keys_follow_the_order_of_csv_files(spark):
+    # Made-up ids, in two files that Spark splits into many blocks.
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ids = [f"C{k * 7919 % 5003}" for k in range(9000)]
+    ids[5] = " " + ids[3] + " "
+    ids[6] = "  "
+    for name, part in (("b.csv", ids[4000:]), ("a.csv", ids[:4000])):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write("customer_id,note\n" + "".join(f"{i},x\n" for i in part))
+    expected = {i: k for k, i in enumerate(dict.fromkeys(i.strip() for i in ids if i.strip()), 1)}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        delivered = read_table(spark, folder, "csv", "customer_id string, note string", multi_line=False)
+        assert delivered.rdd.getNumPartitions() > 10
+        keyed = delivery_order_keys(delivered, "customer_id", "customer_sk").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert {r.customer_id: r.customer_sk for r in keyed} == expected and len(keyed) == len(expected)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from starforge import retail
 from starforge.operators import keys
+from starforge.operators.audit import row_counts
 from starforge.operators.clean import clean_table
 from starforge.plans import jobs
 from starforge.plans.model import read_source
@@ -45,3 +46,9 @@ def test_a_report_reads_only_the_columns_it_needs(spark):
     scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
     assert any("loaded_at" in line for line in scans)
     assert all("customer_name" not in line and "category" not in line for line in scans)
+
+
+def test_row_counts_read_no_column(spark):
+    tables = {("bronze", name): read_source(spark, data_dir("sf0.001"), name) for name in retail.RAW_TABLES}
+    plan = _plan(row_counts(tables))
+    assert plan.count("ReadSchema: struct<>") == plan.count("FileScan parquet") == len(tables)

@@ -6,6 +6,7 @@ All ids and values below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import tempfile
 
 from pyspark.sql import functions as F
@@ -46,3 +47,21 @@ def test_partition_merge_moves_a_key_and_drops_an_emptied_partition(spark):
                    5: (D(2025, 2, 1), 50)}
     only_null = store.read_partitions("silver", "s", ["null"]).collect()
     assert [r.id for r in only_null] == [4]
+
+
+def test_rows_are_counted_while_a_table_is_written(spark, caplog, monkeypatch):
+    store = _store(spark)
+    rows = spark.range(1000).selectExpr("id", "id % 4 AS part")
+    with caplog.at_level(logging.INFO, logger="starforge.sources.store"):
+        store.publish(rows, "silver", "t")
+    assert "silver.t v000001: 1000 rows" in caplog.text
+    store.publish(rows.where("id < 0"), "silver", "t")
+    assert (store.row_count("silver", "t"), store.row_count("silver", "t", "v000001")) == (0, 1000)
+    store.publish(rows, "silver", "p", ["part"])
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "read", None)  # a stored count needs no table
+        assert store.row_count("silver", "p") == 1000
+    # Replacing partitions makes the stored count stale.
+    for _ in range(2):
+        store.replace_partitions(spark.createDataFrame([(1, 3)], "id long, part long"), "silver", "p", ["part"])
+    assert store.row_count("silver", "p") == 751
