@@ -1,15 +1,17 @@
 """Find passages of benchmark items in documents with one Aho-Corasick automaton.
 
 Items and documents are reduced to words: A-Z in lower case, digits and non-ASCII characters
-stay, everything else separates words. Every run of ``window`` words of an item is a pattern; an
-item with fewer words is one pattern. A document is read once, whatever the number of patterns.
-Matches are counted in words and mapped back to character offsets of the original text.
+stay, everything else separates words. Every run of ``window`` words of an item is a passage; an
+item with fewer words is one passage. The automaton holds each item once, cut into blocks of half a
+passage: every passage contains a whole block, so a block found in a document is extended word by
+word on both sides, and counts if it grows to a passage. A document is read once, whatever the
+number of items. Matches are counted in words and mapped back to character offsets of the original.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Sequence
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starforge.llm.texts import WORD_BYTES, map_texts, words
+from starforge.llm.texts import WORD_BYTES, map_texts, words, worker_model
 
 WINDOW = 13
-#: UTF-8 bytes of items in one automaton, which takes about 500 bytes of memory for each.
-BLOCK_BYTES = 256 << 10
+#: UTF-8 bytes of items in one automaton, which takes about 50 bytes of memory for each.
+BLOCK_BYTES = 4 << 20
 
 _SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
 FIELDS = [
@@ -46,9 +48,9 @@ def benchmark_hits(
 ) -> DataFrame:
     """The ``keep`` columns of every row of ``docs`` and what of it occurs in the benchmark.
 
-    New columns: n_words; n_hit, the words inside any occurrence of a pattern; hit_words and
+    New columns: n_words; n_hit, the words inside any occurrence of a passage; hit_words and
     hit_chars, the merged occurrences as half-open ranges of words and of characters; items, the
-    ids (as strings, sorted, each once) of the items that have an occurring pattern. Null, empty
+    ids (as strings, sorted, each once) of the items that have an occurring passage. Null, empty
     and wordless texts have no words and no hits. Items without words match nothing; items
     without an id count as hits and are not listed. Repeated rows are each answered.
 
@@ -57,12 +59,14 @@ def benchmark_hits(
     ranges that different passes found next to each other then stay separate.
     """
     items = benchmark.select(F.col(f"`{item_id}`").cast("string").alias("i"), F.col(f"`{item_text}`").alias("t"))
+    items = items.distinct()
     size = items.agg(F.sum(F.octet_length("t"))).first()[0] or 0
     blocks = 1 + size // block_bytes
     found = []
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("i", "t"), F.lit(blocks)) == block).where("t is not null").collect()
-        found.append(_scan(docs, tuple(sorted(((r.i, r.t) for r in rows), key=repr)), keep, text, window, blocks > 1))
+        rows = items.where(F.pmod(F.xxhash64("i", "t"), F.lit(blocks)) == block).where("t is not null")
+        rows = tuple(sorted(((r.i, r.t) for r in rows.collect()), key=repr))
+        found.append(_scan(docs, rows, keep, text, window, blocks > 1))
     return found[0] if blocks == 1 else _merge(found, keep)
 
 
@@ -72,10 +76,10 @@ def _scan(docs: DataFrame, items: tuple, keep: Sequence[str], text: str, window:
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def make():
-        automaton, names = _automaton(shared.value, window)
+        passages = worker_model(("passages", shared.value, window), lambda: Passages(shared.value, window))
 
         def scan(texts: pa.Array) -> list[pa.Array]:
-            rows = [_hits(x or b"", automaton, names) for x in texts.to_pylist()]
+            rows = [_hits(x or b"", passages) for x in texts.to_pylist()]
             n_words, n_hit, hit_words, hit_chars, ids = zip(*rows) if rows else ([],) * 5
             return [
                 pa.array(n_words, pa.int64()),
@@ -96,47 +100,94 @@ def _joined(text: bytes) -> tuple[str, int]:
     return (b" " + b" ".join(found) + b" ").decode("latin-1"), len(found)
 
 
-@lru_cache(maxsize=1)
-def _automaton(items: tuple, window: int):
-    """The automaton of all patterns (None without any), and the item ids of each pattern."""
-    import ahocorasick
-
-    patterns: dict[str, tuple[int, set]] = {}
-    for name, text in items:
-        own = text.encode().translate(WORD_BYTES).decode("latin-1").split(" ")
-        own = [w for w in own if w]
-        for k in range(max(1, len(own) - window + 1) if own else 0):
-            part = own[k : k + window]
-            patterns.setdefault(f" {' '.join(part)} ", (len(part), set()))[1].add(name)
-    automaton = ahocorasick.Automaton()
-    for k, (pattern, (n, _)) in enumerate(patterns.items()):
-        automaton.add_word(pattern, (k, n, len(pattern)))
-    automaton.make_automaton()
-    return automaton if patterns else None, [names for _, names in patterns.values()]
-
-
-def _hits(text: bytes, automaton, names: list[set]) -> tuple[int, int, list, list, list]:
+class Passages:
+    """Benchmark items as numbered words, and one automaton of their blocks."""
+
+    def __init__(self, items: Sequence[tuple[str | None, str]], window: int) -> None:
+        import ahocorasick
+
+        self.window, self.block = window, (window + 1) // 2
+        self.names: list[str | None] = []
+        self.numbers: dict[str, int] = {}
+        every, owners = array("i"), array("i")
+        blocks: dict[str, list[int]] = {}
+        reach = [0] * window  # between items, so that no extension leaves its item
+        for name, text in items:
+            joined, n = _joined(text.encode())
+            if not n:
+                continue
+            own = joined[1:-1].split(" ")
+            every.extend(reach)
+            owners.extend([len(self.names)] * (window + len(own)))
+            start, size = len(every), self.block if len(own) >= window else len(own)
+            for k in range(0, len(own) - size + 1, size):
+                blocks.setdefault(f" {' '.join(own[k : k + size])} ", []).append(start + k)
+            every.extend([self.numbers.setdefault(w, len(self.numbers) + 1) for w in own])
+            self.names.append(name)
+        every.extend(reach)
+        owners.extend(reach)
+        self.words, self.owners = np.frombuffer(every, np.int32), np.frombuffer(owners, np.int32)
+        self.automaton = ahocorasick.Automaton() if blocks else None
+        for block, places in blocks.items():
+            self.automaton.add_word(block, (len(block), block.count(" ") - 1, array("i", places)))
+        if blocks:
+            self.automaton.make_automaton()
+
+    def find(self, joined: str, n: int) -> tuple[np.ndarray, set]:
+        """Which of the ``n`` words of a joined text lie in passages, and the items these are from."""
+        found = list(self.automaton.iter(joined)) if self.automaton and n else []
+        change, ids = np.zeros(n + 1, np.int64), set()
+        if found:
+            # Words that no item has are -1, which also surrounds the text.
+            known = np.full(n + 2 * self.window, -1, np.int32)
+            known[self.window : -self.window] = [self.numbers.get(w, -1) for w in joined[1:-1].split(" ")]
+            spaces = np.flatnonzero(np.frombuffer(joined.encode("latin-1"), np.uint8) == 32)
+            first = np.searchsorted(spaces, [end - length + 1 for end, (length, _, _) in found])
+            for at, (_, (_, size, places)) in zip(first.tolist(), found):
+                low, high, owners = self._extend(known, at + self.window, size, np.frombuffer(places, np.int32))
+                if len(owners):
+                    np.add.at(change, at - low, 1)
+                    np.add.at(change, at + size + high, -1)
+                    ids.update(self.names[k] for k in np.unique(owners).tolist())
+        return np.cumsum(change[:-1]) > 0, ids
+
+    def _extend(self, known: np.ndarray, at: int, size: int, places: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Words by which a block grows to the left and right at each of its places, and their items.
+
+        Only places where it grows to a passage, or is a whole short item, are returned.
+        """
+        more = self.window - size
+        sides = []
+        for step, edge in ((-1, 0), (1, size - 1)):
+            same, grown = np.ones(len(places), bool), np.zeros(len(places), np.int64)
+            for k in range(1, more + 1):
+                same &= self.words[places + edge + step * k] == known[at + edge + step * k]
+                if not same.any():
+                    break
+                grown += same
+            sides.append(grown)
+        low, high = sides
+        whole = (self.words[places - 1] == 0) & (self.words[places + size] == 0)
+        low[whole], high[whole] = 0, 0
+        passage = whole | (low + size + high >= self.window)
+        return low[passage], high[passage], self.owners[places[passage]]
+
+
+def _hits(text: bytes, passages: Passages) -> tuple[int, int, list, list, list]:
     joined, n = _joined(text)
-    found = list(automaton.iter(joined)) if automaton and n else []
-    if not found:
+    inside, names = passages.find(joined, n)
+    if not inside.any():
         return n, 0, [], [], []
-    spaces = np.flatnonzero(np.frombuffer(joined.encode("latin-1"), np.uint8) == 32)
-    first = np.searchsorted(spaces, [end - size + 1 for end, (_, _, size) in found])
-    change = np.zeros(n + 1, np.int64)
-    np.add.at(change, first, 1)
-    np.add.at(change, first + [count for _, (_, count, _) in found], -1)
-    inside = np.cumsum(change[:-1]) > 0
     edges = np.flatnonzero(np.diff(np.r_[False, inside, False]))
     data = np.frombuffer(text, np.uint8)
     _, starts, ends, _ = words(data, np.array([0, len(data)]))
     chars = np.r_[0, np.cumsum((data & 0xC0) != 0x80)]  # characters before each byte
-    ids = set().union(*(names[k] for k in {value[0] for _, value in found})) - {None}
     return (
         n,
         int(inside.sum()),
         [{"start": int(a), "end": int(b)} for a, b in edges.reshape(-1, 2)],
         [{"start": int(chars[starts[a]]), "end": int(chars[ends[b - 1]])} for a, b in edges.reshape(-1, 2)],
-        sorted(ids),
+        sorted(names - {None}),
     )
 
 

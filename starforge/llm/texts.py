@@ -6,7 +6,8 @@ worker's memory follows the slice (or the longest single text) and not the parti
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_Model = TypeVar("_Model")
+_held: dict[Hashable, object] = {}
+
 SLICE_BYTES = 2 << 20
 _TEXT = "__text"
 
@@ -24,6 +28,23 @@ WORD_BYTES = bytes(
 )
 
 
+def worker_model(key: Hashable, build: Callable[[], _Model]) -> _Model:
+    """The model ``key`` of this worker process, built once for all its tasks.
+
+    Workers outlive the job that started them, so a worker holds one model only: the one before it
+    is released first.
+    """
+    if key not in _held:
+        release_model()
+        _held[key] = build()
+    return _held[key]
+
+
+def release_model() -> None:
+    """Free the memory of this worker's model."""
+    _held.clear()
+
+
 def map_texts(
     docs: DataFrame,
     text: str,

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from starforge.llm.texts import slices
+from starforge.llm.texts import release_model, slices
 from starforge.llm.tokens import word_encoder
 
 FILE_BYTES = 16 << 20
@@ -131,7 +131,7 @@ def index_records(spark: SparkSession, folder: str) -> DataFrame:
     names = [part.split()[0] for part in _INDEX.split(", ")]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_encoder.cache_clear()  # a worker that has written records needs its encoder no more
+        release_model()  # a worker that has written records needs its encoder no more
         for batch in batches:
             for path, content in zip(batch.column(0), batch.column(1)):
                 data, rows, at, before = memoryview(content.as_buffer()), [], 0, 0

@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Callable
-from functools import lru_cache
 from sys import byteorder
 
 import regex
 
+from starforge.llm.texts import worker_model
+
 _MOST_PIECES = 400_000
 #: How byte-level tokenizers split texts: contractions, letters, digits, signs, white space. The
 #: last white-space character before a word is a piece of its own.
@@ -93,7 +94,6 @@ class WordEncoder:
         return packed.tobytes()
 
 
-@lru_cache(maxsize=1)
 def word_encoder(path: str) -> WordEncoder:
     """The encoder of this worker process for a tokenizer's file."""
-    return WordEncoder(path)
+    return worker_model(("tokenizer", path), lambda: WordEncoder(path))

@@ -135,6 +135,40 @@ def test_contamination_offsets_blocks_and_odd_rows(spark):
     assert {r.n_hit for r in decontamination.benchmark_hits(docs, items.limit(0), ["doc_id"]).collect()} == {0}
 
 
+@pytest.mark.parametrize("window", [1, 2, 5, 8, 13])
+def test_passages_of_few_different_words_equal_word_by_word_search(window):
+    rng = np.random.default_rng(window)
+    line = lambda n: " ".join(rng.choice(["a", "b", "à", "Å"], n, p=[0.85, 0.05, 0.05, 0.05]))
+    items = [(str(k % 30), line(int(rng.integers(0, 3 * window)))) for k in range(40)]
+    passages = decontamination.Passages(items, window)
+    for _ in range(60):
+        words = line(int(rng.integers(1, 60))).split(" ")
+        hit, names = set(), set()
+        for name, text in items:
+            own = text.split()
+            for k in range(max(1, len(own) - window + 1) if own else 0):
+                part = own[k : k + window]
+                for at in range(len(words) - len(part) + 1):
+                    if words[at : at + len(part)] == part:
+                        hit |= set(range(at, at + len(part)))
+                        names.add(name)
+        joined, n = decontamination._joined(" ".join(words).encode())
+        inside, found = passages.find(joined, n)
+        assert (set(np.flatnonzero(inside).tolist()), found) == (hit, names)
+
+
+def test_large_benchmark_is_one_pass(spark):
+    items = spark.range(20_000).select(
+        F.col("id").alias("item_id"),
+        F.concat_ws(" ", *[F.hex(F.xxhash64("id", F.lit(k))) for k in range(12)]).alias("text"),
+    )
+    assert items.agg(F.sum(F.length("text"))).first()[0] > 3 << 20
+    docs = items.where("item_id % 1000 = 7").select(F.col("item_id").alias("doc_id"), F.concat(F.lit("So: "), "text").alias("text"))
+    found = decontamination.benchmark_hits(docs, items, ["doc_id"])
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert [(r.n_hit, r["items"]) for r in found.collect()] == [(12, [str(k)]) for k in range(7, 20_000, 1000)]
+
+
 def test_token_records_round_trip(spark, tokenizer):
     expected, start = {}, 0
     for doc in sorted(documents(spark, SMALL).collect(), key=lambda d: d.doc_id):
