@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,10 +39,47 @@ def checkpoint_root(spark: SparkSession) -> str:
     return configured or current
 
 
-def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh folder below the shared checkpoint folder for one job run."""
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+_removable: set[str] = set()
+
+
+def new_work_dir(spark: SparkSession, label: str, lasting: bool = False) -> str:
+    """A fresh folder below the shared checkpoint folder for one job run.
+
+    ``lasting`` marks a folder that is itself a result, which :func:`passing_work_dirs` leaves out.
+    """
     root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/work/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{root}/work/{label}-{uuid.uuid4().hex[:12]}"
+    passing = _passing.get()
+    if passing is not None and not lasting:
+        passing.append(path)
+        _removable.add(path)
+    return path
+
+
+@contextmanager
+def passing_work_dirs() -> Iterator[list[str]]:
+    """Collect the folders of intermediate tables that the enclosed code makes, oldest first."""
+    made: list[str] = []
+    token = _passing.set(made)
+    try:
+        yield made
+    finally:
+        _passing.reset(token)
+
+
+def remove_work_dirs(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Delete folders that :func:`passing_work_dirs` collected in this process, and no others.
+
+    Call it once nothing will read them again: lost executors recompute from these folders.
+    """
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in paths:
+        if path not in _removable:
+            raise ValueError(f"{path} is no intermediate table of this run")
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(conf).delete(folder, True)
+        _removable.discard(path)
 
 
 def materialise(df: DataFrame, label: str) -> DataFrame:

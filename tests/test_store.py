@@ -9,9 +9,12 @@ import datetime as dt
 import logging
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from starforge.plans.warehouse import merge_partitions
+from starforge.session import materialise, new_work_dir, passing_work_dirs, remove_work_dirs
+from starforge.sources import fs
 from starforge.sources.store import TableStore
 
 D = dt.date
@@ -65,3 +68,18 @@ def test_rows_are_counted_while_a_table_is_written(spark, caplog, monkeypatch):
     for _ in range(2):
         store.replace_partitions(spark.createDataFrame([(1, 3)], "id long, part long"), "silver", "p", ["part"])
     assert store.row_count("silver", "p") == 751
+
+
+def test_only_collected_intermediate_tables_are_removed(spark):
+    before = materialise(spark.range(3), "before")
+    with passing_work_dirs() as made:
+        lasting = new_work_dir(spark, "result", lasting=True)
+        spark.range(2).write.parquet(lasting)
+        materialise(spark.range(4), "inside")
+    materialise(spark.range(5), "after")
+    assert len(made) == 1 and fs.exists(spark, made[0])
+    remove_work_dirs(spark, made)
+    assert not fs.exists(spark, made[0]) and fs.exists(spark, lasting) and before.count() == 3
+    for path in (lasting, made[0]):
+        with pytest.raises(ValueError):
+            remove_work_dirs(spark, [path])
