@@ -1,8 +1,12 @@
 """Prepare a corpus for training: filter, deduplicate, decontaminate, mix and write token records.
 
 Each stage takes (spark, docs, folder) and works on all that the stage before it kept. Its result
-is stored as Parquet and read again as the next stage's documents, so a restart can begin at any
-stage and no lineage grows across stages.
+is stored as Parquet and read again as the next stage's documents, so no lineage grows across
+stages and a lost executor repeats only work of the current one.
+
+All stages accept null, empty and very long texts, null ids, repeated rows, empty tables and any
+further columns. Null and empty texts are neither toxic nor contaminated nor near-duplicates of
+others; each is written as a record that holds only the end token.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starforge.llm import decontamination, jobs, minhash_dedup, mixing, toxicity
 from starforge.llm.texts import filter_texts
-from starforge.session import materialise
+from starforge.session import materialise, passing_work_dirs, remove_work_dirs
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -60,8 +64,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of ``folder``; returns the last stage's result."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    """Apply all stages to the documents of ``folder``; returns the last stage's result.
+
+    Once a stage's result is stored, its input and its intermediate tables are deleted. The last
+    result and the files of token records remain.
+    """
+    docs, read = spark.read.parquet(f"{folder}/documents.parquet"), []
     for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, folder), name.replace(" ", "-"))
+        with passing_work_dirs() as made:
+            docs = materialise(stage(spark, docs, folder), name.replace(" ", "-"))
+        *passing, result = made
+        remove_work_dirs(spark, [*read, *passing])
+        read = [result]
     return docs

@@ -89,7 +89,7 @@ def token_record_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_and_index(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Write ``docs`` as token records in a new shared folder; return their stored index."""
-    target = new_work_dir(spark, "token-records")
+    target = new_work_dir(spark, "token-records", lasting=True)
     token_records.write_records(docs, target, byte_tokenizer(), END_OF_DOCUMENT)
     index = materialise(token_records.index_records(spark, target), "token-index")
     return token_records.with_global_starts(index)
