@@ -73,29 +73,29 @@ def column_profile(df: DataFrame, table_name: str, spec: TableSpec | None = None
     dtypes = dict(df.dtypes)
     kinds = dict(spec.columns) if spec else {}
     entries = []
-    for c in df.columns:
+    for position, c in enumerate(df.columns):
         is_text = dtypes[c] == "string"
         blank = (F.col(c).isNotNull() & (F.trim(F.col(c)) == "")) if is_text else F.lit(False)
         invalid = spec.invalid(c) if spec and c in kinds else F.lit(False)
         entries.append(
             F.struct(
-                F.lit(c).alias("column_name"),
+                (position * 4 + blank.cast("int") * 2 + F.coalesce(invalid, F.lit(False)).cast("int")).alias("code"),
                 F.col(c).cast("string").alias("value"),
-                blank.alias("blank"),
-                invalid.alias("invalid"),
             )
         )
     cells = df.select(F.explode(F.array(*entries)).alias("cell")).select("cell.*")
-    per_value = cells.groupBy("column_name", "value").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.col("blank").cast("long")).alias("blank_n"),
-        F.sum(F.col("invalid").cast("long")).alias("invalid_n"),
-    )
-    profile = per_value.groupBy("column_name").agg(
+    # A value fixes whether it is blank or invalid, so a task keeps one small code and one count per value.
+    per_value = cells.groupBy("code", "value").agg(F.count(F.lit(1)).alias("n"))
+
+    def rows_where(condition):
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    name = F.element_at(F.array(*[F.lit(c) for c in df.columns]), F.shiftright("code", 2) + 1)
+    profile = per_value.groupBy(name.alias("column_name")).agg(
         F.sum("n").alias("rows"),
-        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
-        F.sum("blank_n").alias("blanks"),
-        F.sum("invalid_n").alias("invalid"),
+        rows_where(F.col("value").isNull()).alias("nulls"),
+        rows_where(F.col("code").bitwiseAND(2) > 0).alias("blanks"),
+        rows_where(F.col("code").bitwiseAND(1) > 0).alias("invalid"),
         F.count("value").alias("distinct_values"),
     )
     names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")

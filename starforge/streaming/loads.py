@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.sources import fs
+from starforge.sources.store import open_writers
 from starforge.streaming.sinks import read_stream, run_until_caught_up
 
 DAYS_PER_LOAD = 730
@@ -22,7 +23,8 @@ def stream_in_loads(table: DataFrame, arrived: str, sink, folder: str, days: int
     day = F.unix_date(F.to_date(F.col(arrived)))
     load = F.coalesce(F.floor(day / days), F.lit(-1)).cast("int")
     staged, landing = f"{folder}/_staged", f"{folder}/_landing"
-    table.withColumn("load", load).write.partitionBy("load").parquet(staged)
+    with open_writers(spark):
+        table.withColumn("load", load).write.partitionBy("load").parquet(staged)
     fs.mkdirs(spark, landing)
     stream = read_stream(spark, landing, table.schema, "*.parquet")
     loads = [name for name in fs.list_dirs(spark, staged) if name.startswith("load=")]

@@ -6,6 +6,7 @@ from starforge import retail
 from starforge.operators import keys
 from starforge.operators.audit import row_counts
 from starforge.operators.clean import clean_table
+from starforge.operators.quality import column_profile
 from starforge.plans import jobs
 from starforge.plans.model import read_source
 from starforge.session import materialise
@@ -48,6 +49,17 @@ def test_a_report_reads_only_the_columns_it_needs(spark):
     assert all("customer_name" not in line and "category" not in line for line in scans)
 
 
+def test_the_sales_view_joins_the_customers_texts_after_the_products(spark):
+    plan = jobs.sales_summary_view(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("product_name") < plan.rindex("customer_name")
+
+
+def test_a_profile_keeps_one_number_per_value(spark):
+    plan = _plan(column_profile(read_source(spark, data_dir("sf0.001"), retail.RAW_SALES), "sales", retail.SALES))
+    per_value = [line for line in plan.split("\n") if "HashAggregate(keys=[" in line and "value#" in line.split("functions")[0]]
+    assert per_value and all(line.count("count(") == 1 and "sum(" not in line for line in per_value)
+
+
 def test_row_counts_read_no_column(spark):
     tables = {("bronze", name): read_source(spark, data_dir("sf0.001"), name) for name in retail.RAW_TABLES}
     plan = _plan(row_counts(tables))

@@ -12,10 +12,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from starforge.plans import warehouse
 from starforge.plans.warehouse import merge_partitions
 from starforge.session import materialise, new_work_dir, passing_work_dirs, remove_work_dirs
-from starforge.sources import fs
-from starforge.sources.store import TableStore
+from starforge.sources import fs, tables
+from starforge.sources.store import OPEN_WRITERS, TableStore
 
 D = dt.date
 
@@ -52,6 +53,42 @@ def test_partition_merge_moves_a_key_and_drops_an_emptied_partition(spark):
     assert [r.id for r in only_null] == [4]
 
 
+def test_partitions_are_written_by_the_tasks_that_hold_their_rows(spark):
+    store = _store(spark)
+    rows = spark.range(40, numPartitions=2).selectExpr("id", "id % 2 AS part")
+    before = spark.conf.get(OPEN_WRITERS)
+    store.publish_partitions(rows, "silver", "s", "part")
+    for part in ("0", "1"):
+        assert len(store.read_partitions("silver", "s", [part]).inputFiles()) == 2  # no shuffle gathered them
+    assert store.read_partitions("silver", "s").count() == 40 and spark.conf.get(OPEN_WRITERS) == before
+
+
+def test_a_merge_stores_only_the_updates_apart(spark, monkeypatch):
+    stored = []
+
+    def counted(df, label):
+        out = materialise(df, label)
+        stored.append(out.count())
+        return out
+
+    monkeypatch.setattr(warehouse, "materialise", counted)
+    store = _store(spark)
+    rows = spark.range(40).selectExpr("id", "id % 2 AS part", "0 AS amount")
+    store.publish_partitions(rows, "silver", "s", "part")
+    update = spark.createDataFrame([(1, 1, 7)], "id long, part long, amount int")
+    merge_partitions(store, "silver", "s", update, "id", [F.col("id")], "part", prefer_updates=True)
+    merged = store.read_partitions("silver", "s")
+    assert stored == [1] and merged.count() == 40 and merged.agg(F.sum("amount")).first()[0] == 7
+
+
+def test_a_csv_table_is_cut_into_files_that_one_task_can_read(spark, monkeypatch):
+    monkeypatch.setattr(tables, "RECORDS_PER_CSV_FILE", 2)
+    folder = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/csv"
+    tables.write_table(spark.range(5).coalesce(1).selectExpr("id", "'a\\nb' AS text"), folder, "csv")
+    back = tables.read_table(spark, folder, "csv", schema="id long, text string")
+    assert len(back.inputFiles()) == 3 and sorted(map(tuple, back.collect())) == [(n, "a\nb") for n in range(5)]
+
+
 def test_rows_are_counted_while_a_table_is_written(spark, caplog, monkeypatch):
     store = _store(spark)
     rows = spark.range(1000).selectExpr("id", "id % 4 AS part")
