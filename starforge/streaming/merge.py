@@ -70,14 +70,15 @@ def merge_by_key(
     """
     buckets = _buckets_of(store, layer, name, buckets)
     base = version_before(store, layer, name, batch_id)
-    updates = materialise(with_bucket(first_per_key(updates, [key], order), key, buckets), f"updates-{name}")
+    latest = first_per_key(updates, [key], order, few_copies=True)
+    updates = materialise(with_bucket(latest, key, buckets), f"updates-{name}")
     touched = [str(r[0]) for r in updates.select(BUCKET).distinct().collect()]
     if base is None:
         before, merged = updates.limit(0), updates
     else:
         current = store.read_partitions(layer, name, touched, base)
         before = current.join(updates.select(key), key, "left_semi")
-        merged = first_per_key(current.unionByName(updates), [key], order)
+        merged = first_per_key(current.unionByName(updates), [key], order, few_copies=True)
     store.publish_partitions(merged, layer, name, BUCKET)
     after = store.read_partitions(layer, name, touched).join(updates.select(key), key, "left_semi")
     return before, after

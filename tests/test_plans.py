@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from starforge import retail
 from starforge.operators import keys
 from starforge.operators.audit import row_counts
 from starforge.operators.clean import clean_table
+from starforge.operators.dedup import first_per_key
 from starforge.operators.quality import column_profile
 from starforge.plans import jobs
 from starforge.plans.model import read_source
@@ -38,8 +41,17 @@ def test_key_numbering_never_moves_all_rows_to_one_partition(spark, monkeypatch)
 
 def test_key_deduplication_limits_rows_before_the_shuffle(spark):
     raw = read_source(spark, data_dir("sf0.001"), retail.RAW_SALES)
-    plan = _plan(clean_table(raw, retail.SALES))
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+    plan = _plan(first_per_key(raw, ["store_id"], [F.col("sale_id")]))
+    assert "WindowGroupLimit" in plan and "Partial" in plan.split("Exchange hashpartitioning(store_id")[1]
+    # Few sales share an id, so cleaning limits them after the shuffle.
+    cleaned = _plan(clean_table(raw, retail.SALES)).split("Exchange hashpartitioning(sale_id")
+    assert "WindowGroupLimit" in cleaned[0] and "WindowGroupLimit" not in cleaned[1]
+
+
+def test_cleaned_rows_are_sorted_only_after_their_shuffle_and_travel_without_measures(spark):
+    raw = read_source(spark, data_dir("sf0.001"), retail.RAW_SALES)
+    before_shuffle = _plan(clean_table(raw, retail.SALES)).split("Exchange hashpartitioning(sale_id")[1]
+    assert "Sort [" not in before_shuffle and "sales_amount" not in before_shuffle
 
 
 def test_a_report_reads_only_the_columns_it_needs(spark):
