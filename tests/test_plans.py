@@ -11,7 +11,7 @@ from starforge.operators.clean import clean_table
 from starforge.operators.dedup import first_per_key
 from starforge.operators.quality import column_profile
 from starforge.plans import jobs
-from starforge.plans.model import read_source
+from starforge.plans.model import Sources, Warehouse, fact_sales, read_source
 from starforge.session import materialise
 from tests.conftest import data_dir
 
@@ -54,6 +54,14 @@ def test_cleaned_rows_are_sorted_only_after_their_shuffle_and_travel_without_mea
     assert "Sort [" not in before_shuffle and "sales_amount" not in before_shuffle
 
 
+def test_the_fact_replaces_store_ids_before_it_shuffles_sales(spark):
+    wh = Warehouse(Sources.load(spark, data_dir("sf0.001")))
+    dims = (wh.dim_customer_initial, wh.dim_product, wh.dim_store)
+    plan = fact_sales(wh.silver_sales, *dims, versioned=False)._jdf.queryExecution().optimizedPlan().toString()
+    stores, products, customers = (plan.index(f"Join LeftOuter, ({key}#") for key in ("store_id", "product_id", "customer_id"))
+    assert stores > products > customers
+
+
 def test_a_report_reads_only_the_columns_it_needs(spark):
     plan = _plan(jobs.kpi_by_store_state(spark, data_dir("sf0.001")))
     scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
