@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from starforge import retail
-from starforge.operators import keys
+from starforge.operators import dedup, keys
 from starforge.operators.audit import row_counts
 from starforge.operators.clean import clean_table
-from starforge.operators.dedup import first_per_key
+from starforge.operators.dedup import first_per_key, merge_rows
 from starforge.operators.quality import column_profile
 from starforge.plans import jobs
 from starforge.plans.model import Sources, Warehouse, fact_sales, read_source
@@ -62,6 +62,35 @@ def test_the_fact_replaces_store_ids_before_it_shuffles_sales(spark):
     assert stores > products > customers
 
 
+def test_the_fact_joins_sales_without_their_measures(spark):
+    wh = Warehouse(Sources.load(spark, data_dir("sf0.001")))
+    sales = materialise(wh.silver_sales, "sales")
+    fact = fact_sales(sales, wh.dim_customer_initial, wh.dim_product, wh.dim_store, versioned=False)
+    scans = [line for line in _plan(fact).split("\n") if "FileScan parquet" in line and "sale_id" in line]
+    assert scans and all("sales_amount" not in line for line in scans)
+    measured = [df.select("sale_id", "sales_amount") for df in (fact, sales)]
+    assert measured[0].exceptAll(measured[1]).count() == measured[1].exceptAll(measured[0]).count() == 0
+
+
+def test_a_merge_shuffles_only_the_rows_of_common_keys(spark, monkeypatch):
+    stored = spark.range(100).selectExpr("id", "0 AS amount", "1 AS place")
+    updates = spark.range(98, 103).selectExpr("id", "7 AS amount", "id % 2 * 2 AS place")
+    common = stored.select("id").join(updates.select("id"), "id", "left_semi")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        merged = merge_rows(stored, updates, "id", [F.col("place")], common, 2)
+        assert "LeftAnti, BuildRight" in _plan(merged)
+        few = sorted(map(tuple, merged.collect()))
+        monkeypatch.setattr(dedup, "FEW_KEYS", 1)
+        many = sorted(map(tuple, merge_rows(stored, updates, "id", [F.col("place")], common, 2).collect()))
+    finally:
+        spark.conf.set(threshold, before)
+    # Of the two common keys the update of 98 sorts first, and the stored row of 99.
+    assert few == many and [r[:2] for r in few[97:]] == [(97, 0), (98, 7), (99, 0), (100, 7), (101, 7), (102, 7)]
+
+
 def test_a_report_reads_only_the_columns_it_needs(spark):
     plan = _plan(jobs.kpi_by_store_state(spark, data_dir("sf0.001")))
     scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
