@@ -24,7 +24,7 @@ def stream_in_loads(table: DataFrame, arrived: str, sink, folder: str, days: int
     load = F.coalesce(F.floor(day / days), F.lit(-1)).cast("int")
     staged, landing = f"{folder}/_staged", f"{folder}/_landing"
     with open_writers(spark):
-        table.withColumn("load", load).write.partitionBy("load").parquet(staged)
+        table.withColumn("load", load).write.option("compression", "zstd").partitionBy("load").parquet(staged)
     fs.mkdirs(spark, landing)
     stream = read_stream(spark, landing, table.schema, "*.parquet")
     loads = [name for name in fs.list_dirs(spark, staged) if name.startswith("load=")]

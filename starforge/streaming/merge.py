@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.dedup import first_per_key
+from starforge.operators.dedup import first_per_key, key_lookup, merge_rows
 from starforge.session import materialise
 from starforge.sources import fs
 from starforge.sources.store import TableStore
@@ -74,11 +74,14 @@ def merge_by_key(
     updates = materialise(with_bucket(latest, key, buckets), f"updates-{name}")
     touched = [str(r[0]) for r in updates.select(BUCKET).distinct().collect()]
     if base is None:
-        before, merged = updates.limit(0), updates
-    else:
-        current = store.read_partitions(layer, name, touched, base)
-        before = current.join(updates.select(key), key, "left_semi")
-        merged = first_per_key(current.unionByName(updates), [key], order, few_copies=True)
-    store.publish_partitions(merged, layer, name, BUCKET)
-    after = store.read_partitions(layer, name, touched).join(updates.select(key), key, "left_semi")
-    return before, after
+        store.publish_partitions(updates, layer, name, BUCKET)
+        return updates.limit(0), updates
+    current = store.read_partitions(layer, name, touched, base)
+    common = materialise(current.select(key).join(updates.select(key), key, "left_semi"), f"common-{name}")
+    number = common.count()
+    store.publish_partitions(merge_rows(current, updates, key, order, common, number), layer, name, BUCKET)
+    common = key_lookup(common, number)
+    # Updates of new keys are stored as they are, so only the rows of common keys are looked up.
+    compared = store.read_partitions(layer, name, touched).join(common, key, "left_semi")
+    after = updates.join(common, key, "left_anti").unionByName(compared)
+    return current.join(common, key, "left_semi"), after
