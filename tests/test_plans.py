@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from starforge import retail
@@ -9,6 +11,7 @@ from starforge.operators import dedup, keys
 from starforge.operators.audit import row_counts
 from starforge.operators.clean import clean_table
 from starforge.operators.dedup import first_per_key, merge_rows
+from starforge.operators.facts import Lookup, build_fact
 from starforge.operators.quality import column_profile
 from starforge.plans import jobs
 from starforge.plans.model import Sources, Warehouse, fact_sales, read_source
@@ -113,3 +116,33 @@ def test_row_counts_read_no_column(spark):
     tables = {("bronze", name): read_source(spark, data_dir("sf0.001"), name) for name in retail.RAW_TABLES}
     plan = _plan(row_counts(tables))
     assert plan.count("ReadSchema: struct<>") == plan.count("FileScan parquet") == len(tables)
+
+
+def test_cleaning_sales_shuffles_only_keys_and_the_rows_of_repeated_keys(spark, monkeypatch):
+    raw = spark.createDataFrame(
+        [(n % 98, "2024-01-01", "C1", "P1", "S1", str(n), "1.00", dt.datetime(2024, 1, 1, 0, n % 60)) for n in range(100)],
+        "sale_id long, sale_date string, customer_id string, product_id string, store_id string, "
+        "quantity string, unit_price string, loaded_at timestamp",
+    )
+    cleaned = clean_table(materialise(raw, "raw"), retail.SALES)
+    # Only the branch of the repeated keys has a shuffle of rows.
+    assert "LeftAnti, BuildRight" in _plan(cleaned) and _plan(cleaned).count("Exchange hashpartitioning(sale_id") == 1
+    few = sorted(map(tuple, cleaned.collect()))
+    monkeypatch.setattr(dedup, "FEW_KEYS", 1)
+    many = sorted(map(tuple, clean_table(raw, retail.SALES).collect()))
+    # Sales 0 and 1 came again at minutes 38 and 39, later than at 0 and 1.
+    assert few == many and len(few) == 98 and [r[5] for r in few[:3]] == [98, 99, 2]
+
+
+def test_the_fact_keeps_sales_in_place_when_it_looks_up_products(spark):
+    sales = spark.range(10).selectExpr("id AS sale_id", "concat('P', id % 3) AS product_id")
+    products = spark.createDataFrame([("P0", 1), ("P1", 2)], "product_id string, product_sk long")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        fact = build_fact(sales, [Lookup(products, "product_id", "product_sk")], ["sale_id", "product_sk"])
+        assert "SortMergeJoin" not in _plan(fact)
+        assert sorted(map(tuple, fact.collect()))[:3] == [(0, 1), (1, 2), (2, None)]
+    finally:
+        spark.conf.set(threshold, before)
