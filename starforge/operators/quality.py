@@ -2,20 +2,24 @@
 
 All of them are aggregates: the profile unpivots a table into (column,
 value) pairs and aggregates those, so each distinct value of each column
-ships once per map task however often it repeats.
+ships once per map task however often it repeats. Keys and load times, which
+seldom repeat, are counted only after their shuffle: a map task would hold
+nearly all of its rows in memory to save nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.parsing import clean_text
 from starforge.operators.clean import reject_reasons
+from starforge.operators.dedup import spread
 from starforge.operators.kpis import money_sum
-from starforge.spec import TableSpec
+from starforge.spec import KEEP, TableSpec
 
 
 def orphan_report(sales: DataFrame, roles: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
@@ -72,20 +76,26 @@ def column_profile(df: DataFrame, table_name: str, spec: TableSpec | None = None
     """Rows, nulls, blanks, invalid and distinct values for every column of a raw table, also an empty one."""
     dtypes = dict(df.dtypes)
     kinds = dict(spec.columns) if spec else {}
-    entries = []
+    often, seldom = [], []
     for position, c in enumerate(df.columns):
         is_text = dtypes[c] == "string"
         blank = (F.col(c).isNotNull() & (F.trim(F.col(c)) == "")) if is_text else F.lit(False)
         invalid = spec.invalid(c) if spec and c in kinds else F.lit(False)
-        entries.append(
+        repeats_seldom = c in kinds and (c == spec.key or kinds[c] == KEEP)
+        (seldom if repeats_seldom else often).append(
             F.struct(
                 (position * 4 + blank.cast("int") * 2 + F.coalesce(invalid, F.lit(False)).cast("int")).alias("code"),
                 F.col(c).cast("string").alias("value"),
             )
         )
-    cells = df.select(F.explode(F.array(*entries)).alias("cell")).select("cell.*")
+    parts = []
+    if often:
+        parts.append(df.select(F.explode(F.array(*often)).alias("cell")).select("cell.*"))
+    if seldom:
+        parts.append(spread(df.select(F.explode(F.array(*seldom)).alias("cell")).select("cell.*"), "code", "value"))
     # A value fixes whether it is blank or invalid, so a task keeps one small code and one count per value.
-    per_value = cells.groupBy("code", "value").agg(F.count(F.lit(1)).alias("n"))
+    counted = [cells.groupBy("code", "value").agg(F.count(F.lit(1)).alias("n")) for cells in parts]
+    per_value = reduce(DataFrame.unionByName, counted)
 
     def rows_where(condition):
         return F.sum(F.when(condition, F.col("n")).otherwise(0))

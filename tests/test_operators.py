@@ -232,3 +232,13 @@ def test_an_empty_table_has_a_profile(spark):
     empty = spark.createDataFrame([], "a string, b long")
     rows = column_profile(empty, "nothing").collect()
     assert sorted(map(tuple, rows)) == [("nothing", "a", 0, 0, 0, 0, 0), ("nothing", "b", 0, 0, 0, 0, 0)]
+
+
+def test_a_profile_counts_keys_only_after_their_shuffle(spark):
+    sales = spark.createDataFrame(
+        [(1, "2024-01-01"), (1, "x"), (2, None), (None, " ")], "sale_id long, sale_date string"
+    )
+    profile = column_profile(sales, "sales", retail.SALES)
+    plan = profile._jdf.queryExecution().executedPlan().toString().split("REPARTITION_BY_NUM")
+    assert len(plan) == 2 and "HashAggregate" not in plan[1]
+    assert {tuple(r)[1:] for r in profile.collect()} == {("sale_id", 4, 1, 0, 0, 2), ("sale_date", 4, 1, 1, 1, 3)}
