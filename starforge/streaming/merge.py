@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.dedup import first_per_key, key_lookup, merge_rows
+from starforge.operators.dedup import first_of_few_copies, key_lookup, merge_rows
 from starforge.session import materialise
 from starforge.sources import fs
 from starforge.sources.store import TableStore
@@ -70,7 +70,7 @@ def merge_by_key(
     """
     buckets = _buckets_of(store, layer, name, buckets)
     base = version_before(store, layer, name, batch_id)
-    latest = first_per_key(updates, [key], order, few_copies=True)
+    latest = first_of_few_copies(updates, key, order)
     updates = materialise(with_bucket(latest, key, buckets), f"updates-{name}")
     touched = [str(r[0]) for r in updates.select(BUCKET).distinct().collect()]
     if base is None:
