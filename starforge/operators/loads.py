@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.parsing import clean_text, parse_date
 from starforge.operators.clean import typed_rows
-from starforge.operators.dedup import first_per_key
+from starforge.operators.dedup import first_per_key, spread
 from starforge.operators.kpis import money_sum
 from starforge.spec import TableSpec
 
@@ -45,13 +45,19 @@ def late_arrivals(sales: DataFrame) -> DataFrame:
 
 
 def hourly_volume(raw_sales: DataFrame, late_days: int = 7) -> DataFrame:
-    """Raw rows, distinct sales and late rows per clock hour of arrival."""
+    """Raw rows, distinct sales and late rows per clock hour of arrival.
+
+    Few sales are sent twice in an hour, so rows are counted per hour and sale only after their shuffle.
+    """
     sale_date = parse_date(clean_text("sale_date"))
     late = sale_date.isNotNull() & (F.datediff(F.to_date("loaded_at"), sale_date) > late_days)
-    return raw_sales.groupBy(F.date_trunc("hour", "loaded_at").alias("window_start")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("sale_id").alias("distinct_sales"),
-        F.sum(late.cast("long")).alias("late_rows"),
+    hour = F.date_trunc("hour", "loaded_at").alias("window_start")
+    sent = spread(raw_sales.select(hour, "sale_id", late.cast("long").alias("late")), "window_start", "sale_id")
+    per_sale = sent.groupBy("window_start", "sale_id").agg(F.count(F.lit(1)).alias("rows"), F.sum("late").alias("late"))
+    return per_sale.groupBy("window_start").agg(
+        F.sum("rows").alias("rows"),
+        F.count("sale_id").alias("distinct_sales"),
+        F.sum("late").alias("late_rows"),
     )
 
 

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 
 from starforge import retail
 from starforge.operators.clean import clean_table
+from starforge.operators.loads import hourly_volume
 from starforge.sources.store import TableStore
 from starforge.streaming.loads import stream_in_loads
 from starforge.streaming.sinks import (
@@ -136,3 +137,13 @@ def test_a_table_streams_in_loads_by_arrival(spark):
     late = spark.createDataFrame([(9, None, None, None, None, None, None, None)], RAW_SALES_SCHEMA)
     stream_in_loads(_all_rows(spark).unionByName(late), "loaded_at", sink, folder, days=1)
     assert seen == list(enumerate([[9], [1], [1], [2, 2], [1], [4], [3]]))
+
+
+def test_hourly_volume_counts_sales_only_after_their_shuffle(spark):
+    sent = spark.createDataFrame(
+        [(1, "2024-01-01", 5), (1, "2023-01-01", 6), (2, "x", 7), (None, None, 8)], "sale_id long, sale_date string, minute int"
+    ).selectExpr("sale_id", "sale_date", "make_timestamp(2024, 1, 2, 3, minute, 0) AS loaded_at")
+    volume = hourly_volume(sent)
+    plan = volume._jdf.queryExecution().executedPlan().toString().split("REPARTITION_BY_NUM")
+    assert len(plan) == 2 and "HashAggregate" not in plan[1]
+    assert [tuple(r)[1:] for r in volume.collect()] == [(4, 2, 1)]
