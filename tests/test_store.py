@@ -120,3 +120,21 @@ def test_only_collected_intermediate_tables_are_removed(spark):
     for path in (lasting, made[0]):
         with pytest.raises(ValueError):
             remove_work_dirs(spark, [path])
+
+
+def test_a_conversion_bounds_what_one_task_reads(spark, monkeypatch, tmp_path):
+    spark.range(6).repartition(6).write.option("header", "true").csv(f"{tmp_path}/csv")
+    packing = {"maxPartitionBytes": "1g", "openCostInBytes": "0", "minPartitionNum": "1"}
+    before = {k: spark.conf.get(f"spark.sql.files.{k}", None) for k in packing}
+    for k, v in packing.items():
+        spark.conf.set(f"spark.sql.files.{k}", v)
+    monkeypatch.setattr(tables, "BYTES_PER_TASK", 1)
+    try:
+        ids = tables.convert_to_parquet(spark, f"{tmp_path}/csv", f"{tmp_path}/out", "ids", "id long")
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+        files, read = len(ids.inputFiles()), sorted(r[0] for r in ids.collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(f"spark.sql.files.{k}") if v is None else spark.conf.set(f"spark.sql.files.{k}", v)
+    # The session would read all files in one task.
+    assert files > 1 and read == list(range(6))
